@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 def round_half_away(value, scale: int = 0) -> Column:
     """Round a number or numeric string half away from zero; null when it is not a number."""
     value = F.col(value) if isinstance(value, str) else value
-    as_decimal = F.try_cast(value.cast("string"), "decimal(38,10)")
+    as_decimal = value.cast("string").try_cast("decimal(38,10)")
     return F.round(as_decimal, scale)
 
 
 def to_long_rounded(value) -> Column:
-    return F.try_cast(round_half_away(value, 0), "long")
+    return round_half_away(value, 0).try_cast("long")
 
 
 def money(text) -> Column:
     """Parse money text such as ``$1,234.56`` into ``decimal(10,2)``; null when it is not a number."""
     text = F.col(text) if isinstance(text, str) else text
     cleaned = F.regexp_replace(F.regexp_replace(text, r"[,\s]", ""), r"^\$", "")
-    return F.try_cast(cleaned, "decimal(10,2)")
+    return cleaned.try_cast("decimal(10,2)")
 
 
 def micro_units(value) -> Column:
