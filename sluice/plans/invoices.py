@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sluice.functions.numbers import money
 from sluice.functions.pdf import pdf_text as decode_pdf
 from sluice.operators.ordering import top_rows, with_position
+from sluice.session import ship_package
 from sluice.sources.tables import read_table
 
 HEADER_COLUMNS = ["invoice_number", "balance_due", "invoice_from", "invoice_date"]
@@ -41,6 +42,7 @@ def _decode(content: pd.Series) -> pd.DataFrame:
 
 def decode_files(files: DataFrame) -> DataFrame:
     """Add ``parsed_text``, ``status`` and ``content_sha256``; drop the file bytes."""
+    ship_package(files.sparkSession)
     decoded = files.withColumns({"_d": _decode(F.col("content")), "content_sha256": F.sha2(F.col("content"), 256)})
     return decoded.select(*[c for c in files.columns if c != "content"], "content_sha256",
                           F.col("_d.parsed_text").alias("parsed_text"), F.col("_d.status").alias("status"))

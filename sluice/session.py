@@ -54,3 +54,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers of the given session (once per session).
+
+    Jobs with a Python step (pandas UDF, ``mapInPandas``) call this, because the session may
+    come from a caller whose executors do not have the package installed.
+    """
+    import shutil
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="sluice-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "sluice"), "zip", os.path.dirname(package_dir), "sluice")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
