@@ -176,9 +176,14 @@ def landing_count_as_of(spark: SparkSession, base: str, now: str = "2026-03-15 1
 
 
 def ad_message_dedup(spark: SparkSession, base: str) -> DataFrame:
-    """One landed row per broker record, the earliest landed copy, with the number of copies."""
+    """One landed row per broker record, the earliest landed copy, with the number of copies.
+
+    Copies landed at the same instant are told apart by create time, then a null key first, then
+    value, so the choice is deterministic.
+    """
     msgs = messages(spark, base)
-    kept = F.min_by(F.struct("create_time", "msg_key", "value", "ingest_ts"), F.col("ingest_ts"))
+    kept = F.min(F.struct("ingest_ts", "create_time", F.col("msg_key").isNotNull().alias("has_key"), "msg_key",
+                          "value"))
     return (msgs.groupBy(*RECORD_KEY).agg(kept.alias("k"), F.count(F.lit(1)).alias("copies"))
             .select(*RECORD_KEY, "k.create_time", "k.msg_key", "k.value", "k.ingest_ts", "copies"))
 
@@ -398,10 +403,13 @@ FROM o
 """
 
 AD_MESSAGE_DEDUP_SQL = """
-SELECT topic, "partition", "offset", arg_min(create_time, ingest_ts) AS create_time,
-       arg_min(msg_key, ingest_ts) AS msg_key, arg_min(value, ingest_ts) AS value,
-       min(ingest_ts) AS ingest_ts, count(*)::BIGINT AS copies
-FROM ad_messages GROUP BY 1, 2, 3
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset"
+                               ORDER BY ingest_ts, create_time, msg_key ASC NULLS FIRST, value) AS k,
+         count(*) OVER (PARTITION BY topic, "partition", "offset") AS copies
+  FROM ad_messages
+)
+SELECT topic, "partition", "offset", create_time, msg_key, value, ingest_ts, copies::BIGINT AS copies FROM r WHERE k = 1
 """
 
 COST_PER_CLICK_DAILY_SQL = f"""

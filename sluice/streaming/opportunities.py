@@ -2,7 +2,10 @@
 
 ``start_opp_file_load`` polls the landed file listing (every minute, or until caught up) and
 loads each new file version once: a ledger of loaded (path, modification time) pairs is kept
-next to the raw table, and a replayed micro-batch rewrites only its own folders.
+next to the raw table, and a replayed micro-batch rewrites only its own folders. Each load
+batch lands as one file sorted by version, so a downstream stream that takes files one at a time
+still sees whole versions in arrival order (a poll's worth of drops is small enough for one
+writer).
 
 ``start_opportunity_upsert`` reads the raw table as a stream and merges every micro-batch into
 the target with the keyed rules. Each merge writes a new target generation and then a commit
@@ -45,7 +48,8 @@ def start_opp_file_load(spark: SparkSession, base: str, store: str, trigger: dic
         ledger = _read_or_empty(spark, f"{store}/ledger", LEDGER_SCHEMA, exclude=batch_id)
         versions = opp.loaded_versions(df).join(ledger, opp.VERSION, "left_anti")
         records = opp.typed_records(opp.split_csv(versions)).persist()
-        write_batch(records.filter(F.col("reason").isNull()).select(*opp.RAW_COLUMNS), f"{store}/raw", batch_id)
+        valid = records.filter(F.col("reason").isNull()).select(*opp.RAW_COLUMNS)
+        write_batch(valid.coalesce(1).sortWithinPartitions(*opp.VERSION, "row_number"), f"{store}/raw", batch_id)
         write_batch(records.filter(F.col("reason").isNotNull())
                     .select("path", "modification_time", "row_number", "reason", "raw"), f"{store}/rejects", batch_id)
         write_batch(versions.select(*opp.VERSION), f"{store}/ledger", batch_id)
