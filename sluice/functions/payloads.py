@@ -52,22 +52,24 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     seconds = F.when(ts_ok, F.try_variant_get(v, "$.timestamp", "decimal(38,6)"))
     micros = (seconds * F.lit(1_000_000)).cast("long")
     cost_ok = _is_number(cost_type) | F.coalesce(cost_type == "STRING", F.lit(False))
+    typed = F.struct(
+        is_object.alias("is_object"),
+        ts_ok.alias("has_timestamp"),
+        F.when(~is_object, F.lit("not_json")).when(~ad_ok, F.lit("no_ad_id"))
+         .when(~ts_ok, F.lit("no_timestamp")).alias("reason"),
+        F.when(ad_ok, F.try_variant_get(v, "$.ad_id", "long")).alias("ad_id"),
+        F.when(is_object & cost_ok, F.try_variant_get(v, "$.cost", "double")).alias("cost"),
+        F.when(is_object, F.try_variant_get(v, "$.channel", "string")).alias("channel"),
+        F.when(is_object & _is_integer(click_type), F.try_variant_get(v, "$.click", "long")).alias("click"),
+        seconds.alias("event_seconds"),
+        micros.alias("event_micros"),
+    )
+    # The fields are produced by a one-row generator: a filter on them (such as "valid only")
+    # then stays above it instead of being pushed down with the parse inlined into it, so each
+    # message is parsed exactly once, after any redistribution of the rows.
     return (
-        parsed.withColumns({
-            "is_object": is_object,
-            "has_timestamp": ts_ok,
-            "reason": F.when(~is_object, F.lit("not_json"))
-                       .when(~ad_ok, F.lit("no_ad_id"))
-                       .when(~ts_ok, F.lit("no_timestamp")),
-            "ad_id": F.when(ad_ok, F.try_variant_get(v, "$.ad_id", "long")),
-            "cost": F.when(is_object & cost_ok, F.try_variant_get(v, "$.cost", "double")),
-            "channel": F.when(is_object, F.try_variant_get(v, "$.channel", "string")),
-            "click": F.when(is_object & _is_integer(click_type), F.try_variant_get(v, "$.click", "long")),
-            "event_seconds": seconds,
-            "event_micros": micros,
-        })
+        parsed.select(*messages.columns, F.inline(F.array(typed)))
         .withColumn("orig_ts", shift_hours(from_epoch_micros(F.col("event_micros")), EVENT_SHIFT_HOURS))
-        .drop("_v")
     )
 
 

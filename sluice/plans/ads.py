@@ -26,7 +26,7 @@ AS_OF_OFFSETS = [0, 30, 60, 120, 300, 3600, 86400]
 
 
 def messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "ad_messages")
+    return read_table(spark, base, "ad_messages", spread_rows=True)
 
 
 def campaigns(spark: SparkSession, base: str) -> DataFrame:

@@ -103,7 +103,7 @@ def all_items(headers: DataFrame) -> DataFrame:
 
 
 def _decoded(spark: SparkSession, base: str) -> DataFrame:
-    return decode_files(read_table(spark, base, "invoice_files"))
+    return decode_files(read_table(spark, base, "invoice_files", spread_rows=True))
 
 
 def _headers(spark: SparkSession, base: str) -> DataFrame:

@@ -92,7 +92,7 @@ def load_records(files: DataFrame) -> DataFrame:
 
 
 def _files(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "opp_files")
+    return read_table(spark, base, "opp_files", spread_rows=True)
 
 
 def opp_csv_load(spark: SparkSession, base: str) -> DataFrame:

@@ -22,7 +22,7 @@ def _duration_micros() -> F.Column:
 
 def log_tail(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The newest log records (repeats included), newest first."""
-    log = read_table(spark, base, "event_log")
+    log = read_table(spark, base, "event_log", spread_rows=True)
     order = [F.col("ts").desc(), F.col("observed_ts").desc(), F.col("value").asc()]
     return top_rows(log, order, k).select("position", "scope", "record_type", "value",
                                           "resource_attributes", "ts")
@@ -34,7 +34,7 @@ def log_error_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     Repeats are removed with ``distinct``, whose map-side partial aggregation collapses copies
     before the shuffle, so even a record repeated millions of times costs one row per task.
     """
-    log = read_table(spark, base, "event_log").filter(F.col("record_type") == "LOG").distinct()
+    log = read_table(spark, base, "event_log", spread_rows=True).filter(F.col("record_type") == "LOG").distinct()
     scope_name = F.try_variant_get(F.try_parse_json("scope"), "$.name", "string")
     hour = from_epoch_micros(floor_div(epoch_micros("ts"), 3600 * MICROS_PER_SECOND)
                              * F.lit(3600 * MICROS_PER_SECOND))

@@ -43,7 +43,7 @@ def customer_rows(classified: DataFrame) -> DataFrame:
 
 
 def _replies(spark: SparkSession, base: str) -> DataFrame:
-    return classify_remote_replies(read_table(spark, base, "remote_replies"))
+    return classify_remote_replies(read_table(spark, base, "remote_replies", spread_rows=True))
 
 
 def remote_customers(spark: SparkSession, base: str) -> DataFrame:

@@ -67,7 +67,7 @@ def latest_usable_per_url(classified: DataFrame) -> DataFrame:
 
 
 def _replies(spark: SparkSession, base: str) -> DataFrame:
-    return classify_replies(read_table(spark, base, "standings_replies"))
+    return classify_replies(read_table(spark, base, "standings_replies", spread_rows=True))
 
 
 def standings_flatten(spark: SparkSession, base: str) -> DataFrame:

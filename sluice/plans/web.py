@@ -39,7 +39,7 @@ def cells_of(pages: DataFrame) -> DataFrame:
 
 def html_table_cells(spark: SparkSession, base: str) -> DataFrame:
     """Every filled grid slot of every table of every page."""
-    return cells_of(read_table(spark, base, "web_pages"))
+    return cells_of(read_table(spark, base, "web_pages", spread_rows=True))
 
 
 def first_table_rows(cells: DataFrame) -> DataFrame:

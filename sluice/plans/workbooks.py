@@ -55,11 +55,11 @@ def load_excel_table(files: DataFrame, target: str, sheet: str = "boats", table_
 
 def excel_table(spark: SparkSession, base: str) -> DataFrame:
     """Table 1 of sheet ``boats`` with the original call's parameters (no gap, no skipped rows)."""
-    rows = stacked_rows(read_table(spark, base, "workbooks"), "boats", 1, 0, 0)
+    rows = stacked_rows(read_table(spark, base, "workbooks", spread_rows=True), "boats", 1, 0, 0)
     return rows.filter(F.col("status") == "ok").drop("status")
 
 
 def excel_second_table(spark: SparkSession, base: str) -> DataFrame:
     """Table 2 of sheet ``boats``, one blank row between the stacked tables."""
-    rows = stacked_rows(read_table(spark, base, "workbooks"), "boats", 2, 1, 0)
+    rows = stacked_rows(read_table(spark, base, "workbooks", spread_rows=True), "boats", 2, 1, 0)
     return rows.filter(F.col("status") == "ok").drop("status")

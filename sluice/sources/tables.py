@@ -9,9 +9,23 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work (JSON, decoding).
+
+    A scan yields one partition per file split, and a Parquet row group cannot be split, so a
+    small table stored as one row group would be parsed by a single task. Only then are its rows
+    redistributed; a large input already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = False) -> DataFrame:
     """Batch read of ``<base>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df) if spread_rows else df
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
@@ -23,7 +37,8 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     """Read a landed table as an append-only stream of new files.
 
     The table may be a folder of part files or a single Parquet file. A streaming file source
-    watches a folder, so a single file is watched through its parent folder with a name filter.
+    watches a folder, so a single file is watched through its parent folder with a name filter;
+    its rows are then spread over the cores, as ``spread`` does for batch reads.
     The schema is declared up front from the current data, as file streams require.
     """
     path = table_path(base, name)
@@ -32,5 +47,6 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_single_file(spark, path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)

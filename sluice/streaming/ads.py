@@ -18,7 +18,7 @@ from sluice.functions.payloads import EVENT_COLUMNS, EVENT_SHIFT_HOURS, QUARANTI
 from sluice.functions.timefns import shift_hours
 from sluice.plans import ads as batch
 from sluice.session import new_run_dir
-from sluice.sources.tables import stream_table
+from sluice.sources.tables import spread, stream_table
 from sluice.streaming.common import CATCH_UP_TRIGGER, CONTINUOUS_TRIGGER, run, write_batch
 
 ROLLUP_VALUES = ["total_clicks", "cost_micros", "ads_served"]
@@ -34,7 +34,7 @@ def start_ad_events_ingest(spark: SparkSession, base: str, store: str, trigger:
     source = stream_table(spark, base, "ad_messages", max_files_per_trigger)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(df).persist()
+        parsed = parse_messages(spread(df)).persist()
         valid = parsed.filter(F.col("reason").isNull()).withColumn("last_ts", shift_hours("ingest_ts", EVENT_SHIFT_HOURS))
         write_batch(valid.select(*EVENT_COLUMNS), f"{store}/events", batch_id)
         write_batch(parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), f"{store}/quarantine", batch_id)

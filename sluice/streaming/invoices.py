@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans.invoices import decode_files
 from sluice.session import new_run_dir
-from sluice.sources.tables import read_table, stream_table, table_path
+from sluice.sources.tables import read_table, spread, stream_table, table_path
 from sluice.streaming.common import CATCH_UP_TRIGGER, run, write_batch
 
 PARSED_SCHEMA = "relative_path string, file_url string, parsed_text string"
@@ -51,7 +51,7 @@ def start_invoice_stream(spark: SparkSession, base: str, store: str, trigger: di
     locator = table_path(base, "invoice_files")
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        _append_new(spark, df, store, batch_id, locator)
+        _append_new(spark, spread(df), store, batch_id, locator)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{store}/_checkpoint")
     return writer.trigger(**(trigger or {"processingTime": "15 seconds"})).start()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans import opportunities as opp
 from sluice.session import new_run_dir
-from sluice.sources.tables import stream_table
+from sluice.sources.tables import spread, stream_table
 from sluice.streaming.common import CATCH_UP_TRIGGER, batch_path, run, write_batch
 
 RAW_SCHEMA = ("path string, modification_time timestamp_ntz, row_number long, opp_id long, company_name string, "
@@ -46,7 +46,7 @@ def start_opp_file_load(spark: SparkSession, base: str, store: str, trigger: dic
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         ledger = _read_or_empty(spark, f"{store}/ledger", LEDGER_SCHEMA, exclude=batch_id)
-        versions = opp.loaded_versions(df).join(ledger, opp.VERSION, "left_anti")
+        versions = opp.loaded_versions(spread(df)).join(ledger, opp.VERSION, "left_anti")
         records = opp.typed_records(opp.split_csv(versions)).persist()
         valid = records.filter(F.col("reason").isNull()).select(*opp.RAW_COLUMNS)
         write_batch(valid.coalesce(1).sortWithinPartitions(*opp.VERSION, "row_number"), f"{store}/raw", batch_id)
