@@ -1,8 +1,7 @@
 """Exact numeric conversions.
 
-Scale-0 conversions round half away from zero (0.625 -> 1, -0.5 -> -1), as a cast to a whole
-number does in the warehouse the jobs were first written for; Spark's cast to an integer would
-truncate instead, so values go through ``round`` on a decimal first.
+Scale-0 conversions round half away from zero (0.625 -> 1, -0.5 -> -1). Spark's cast to an
+integer would truncate instead, so values go through ``round`` on a decimal first.
 """
 
 from __future__ import annotations

@@ -80,7 +80,7 @@ def item_fields(line: F.Column) -> dict[str, F.Column]:
 
 
 def three_line_items(headers: DataFrame) -> DataFrame:
-    """The original rule: exactly the three lines after the first line ending in ``Amount``."""
+    """The three-line rule: exactly the three lines after the first line ending in ``Amount``."""
     t = _lf(F.col("parsed_text"))
     block = r"(?d)Amount\n(.*)\n(.*)\n(.*)"
     lines = F.when(t.rlike(block), F.array(*[F.regexp_extract(t, block, i) for i in (1, 2, 3)]))
@@ -136,7 +136,7 @@ def item_quantities(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_items_by_spend(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """The item names with the highest spend; null totals sort first, as in the original."""
+    """The item names with the highest spend; null totals sort first (descending order puts nulls first)."""
     totals = invoice_lines(spark, base).groupBy("item_name").agg(F.sum("item_total_cost").alias("total_cost"))
     ranked = top_rows(totals, [F.col("total_cost").desc_nulls_first(), F.col("item_name").asc_nulls_last()], k)
     return ranked.select("position", "item_name", "total_cost")

@@ -204,7 +204,7 @@ def opportunity_amount_by_stage(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- literal upsert
 
 def literal_merge_batch(target: DataFrame, source: DataFrame, stamp) -> tuple[DataFrame, bool]:
-    """Apply one batch with the original MERGE semantics; returns (new target, failed).
+    """Apply one batch with literal MERGE semantics; returns (new target, failed).
 
     A source row matches a target row when the keys are equal and at least one tracked value is
     unequal (a comparison with null is not unequal). Matched target rows take the source values;
@@ -254,6 +254,6 @@ def literal_upsert(spark: SparkSession, raw: DataFrame, work_dir: str) -> tuple[
 
 
 def opportunity_upsert_literal(spark: SparkSession, base: str) -> DataFrame:
-    """The final target of the original merge, duplicates included."""
+    """The final target of the literal merge, duplicates included."""
     target, _ = literal_upsert(spark, opp_csv_load(spark, base), new_run_dir(spark, "opp-literal"))
     return target.select(*TARGET_COLUMNS)

@@ -54,7 +54,7 @@ def load_excel_table(files: DataFrame, target: str, sheet: str = "boats", table_
 
 
 def excel_table(spark: SparkSession, base: str) -> DataFrame:
-    """Table 1 of sheet ``boats`` with the original call's parameters (no gap, no skipped rows)."""
+    """Table 1 of sheet ``boats`` with the default parameters (no gap, no skipped rows)."""
     rows = stacked_rows(read_table(spark, base, "workbooks", spread_rows=True), "boats", 1, 0, 0)
     return rows.filter(F.col("status") == "ok").drop("status")
 
