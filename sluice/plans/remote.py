@@ -19,9 +19,11 @@ CUSTOMER_COLUMNS = ["c_custkey", "c_name", "c_address", "c_nationkey", "c_phone"
 
 
 def classify_remote_replies(replies: DataFrame) -> DataFrame:
-    v = doc("body")
-    return replies.withColumn("_doc", v).withColumn(
-        "has_data", is_object(F.col("_doc")) & is_array_at(F.col("_doc"), "$.data"))
+    with_doc = replies.withColumn("_doc", doc("body"))
+    v = F.col("_doc")
+    # A one-row generator keeps filters on these columns above it, so the body is parsed once.
+    flags = F.struct(v.alias("_parsed"), (is_object(v) & is_array_at(v, "$.data")).alias("has_data"))
+    return with_doc.select(*replies.columns, F.inline(F.array(flags))).withColumnRenamed("_parsed", "_doc")
 
 
 def customer_rows(classified: DataFrame) -> DataFrame:

@@ -23,19 +23,20 @@ DIVISIONS = ["Metropolitan", "Atlantic", "Central", "Pacific"]
 
 def classify_replies(replies: DataFrame) -> DataFrame:
     """Add ``league``, ``date``, the parsed body ``_doc`` and ``reason`` (null when usable)."""
-    v = doc("body")
-    with_doc = replies.withColumn("_doc", v)
+    with_doc = replies.withColumn("_doc", doc("body"))
     v = F.col("_doc")
     teams = elements(v, "$.standings")
     reason = (F.when(F.col("status") != 200, F.lit("http_status"))
               .when(~is_object(v), F.lit("not_json"))
               .when(~is_array_at(v, "$.standings"), F.lit("no_standings"))
               .when(F.size(teams) == 0, F.lit("empty")))
-    return with_doc.withColumns({
-        "league": F.nullif(F.regexp_extract("url", r"/v1/([^/]+)", 1), F.lit("")),
-        "date": F.try_to_date(F.regexp_extract("url", r"([^/]+)/*$", 1), "yyyy-MM-dd"),
-        "reason": reason,
-    })
+    # A one-row generator keeps filters on these columns above it, so the body is parsed once.
+    flags = F.struct(v.alias("_parsed"), reason.alias("reason"))
+    return with_doc.select(
+        *replies.columns, F.inline(F.array(flags)),
+        F.nullif(F.regexp_extract("url", r"/v1/([^/]+)", 1), F.lit("")).alias("league"),
+        F.try_to_date(F.regexp_extract("url", r"([^/]+)/*$", 1), "yyyy-MM-dd").alias("date"),
+    ).withColumnRenamed("_parsed", "_doc")
 
 
 def team_rows(classified: DataFrame) -> DataFrame:

@@ -20,3 +20,10 @@ def test_rollup_plan_broadcasts_dimension_without_python(spark, sf001):
     plan = ads.campaign_spend_daily(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_each_message_and_reply_is_parsed_once(spark, sf001):
+    from sluice.plans import remote, standings
+    for job in (ads.campaign_spend_daily, ads.late_events_daily, standings.standings_flatten, remote.remote_customers):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 1, job.__name__
