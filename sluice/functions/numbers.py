@@ -17,10 +17,6 @@ def round_half_away(value, scale: int = 0) -> Column:
     return F.round(as_decimal, scale)
 
 
-def to_long_rounded(value) -> Column:
-    return round_half_away(value, 0).try_cast("long")
-
-
 def money(text) -> Column:
     """Parse money text such as ``$1,234.56`` into ``decimal(10,2)``; null when it is not a number."""
     text = F.col(text) if isinstance(text, str) else text

@@ -85,8 +85,3 @@ def typed_events(messages: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNull())
         .withColumn("last_ts", shift_hours("ingest_ts", EVENT_SHIFT_HOURS))
     )
-
-
-def quarantined_messages(messages: DataFrame) -> DataFrame:
-    """Landed rows that cannot become typed events, with the first failing rule as reason."""
-    return parse_messages(messages).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)

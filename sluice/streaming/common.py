@@ -1,11 +1,9 @@
-"""Helpers shared by the streaming jobs: batch folders, reading them back, running to completion."""
+"""Helpers shared by the streaming jobs: per-batch output folders and running to completion."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 CONTINUOUS_TRIGGER = {"processingTime": "15 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
@@ -20,19 +18,6 @@ def write_batch(df: DataFrame, table: str, batch_id) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType, exclude=None) -> DataFrame:
-    """All committed batch folders of a table (``batch_id`` dropped); empty if none exist yet."""
-    try:
-        df = spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    if exclude is not None:
-        df = df.filter(F.col("batch_id").cast("string") != F.lit(str(exclude)))
-    return df.select(*[F.col(f.name) for f in schema.fields])
-
-
 def run(query: StreamingQuery) -> None:
     """Wait for a query started with the catch-up trigger and surface its failure, if any."""
     query.awaitTermination()
