@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,6 +56,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep its rows in the shared folder, where a lost executor cannot take them.
+
+    The result reads those files, so later steps see the same rows however often they run.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 _SHIPPED: set[int] = set()
 
 
