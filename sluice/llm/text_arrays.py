@@ -16,7 +16,7 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
 @cache
-def _lowered() -> np.ndarray:
+def lowered_bytes() -> np.ndarray:
     """Per byte: 0 outside words, else the lower-case byte. Bytes of non-ASCII letters are word bytes."""
     table = np.zeros(256, np.uint64)
     for byte in [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]:
@@ -76,7 +76,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """Case-blind 64-bit hashes of all words (runs of letters and digits), and each one's row."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    values = _lowered()[data]
+    values = lowered_bytes()[data]
     inside = values > 0
     row_start = np.zeros(len(data) + 1, bool)
     row_start[offsets] = True
