@@ -163,8 +163,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width:
     of fewer than ``width`` words is one shingle. Documents whose text is null or has no words are
     alone: their class has their own id. Repeated rows are copies. Other columns are not read.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("node"), "text")
     idf = damped_idf(*document_frequencies(docs, width))
     sampled = materialise(band_table(docs, idf, width))
@@ -175,24 +174,27 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width:
     members = materialise(buckets.join(crowded, "bucket"))
     texts = materialise(docs.join(members.select("doc_id", "node").distinct(), ["doc_id", "node"])
                         .dropDuplicates(["node"]).select("node", "text"))
-    empty = spark.createDataFrame([], "a long, b long")
-    labels, links, tried, round_no = spark.createDataFrame([], "node long, component long"), empty, empty, 0
+    tried, round_no = None, 0
+    labels = materialise(members.select("node", F.col("node").alias("component")).distinct())
     while True:
-        placed = (members.join(labels, "node", "left")
-                  .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+        placed = members.join(labels, "node")
         groups = placed.groupBy("bucket", "component").agg(
             F.count("*").alias("n"), F.max_by("node", F.xxhash64("node", F.lit(round_no))).alias("pivot"))
         largest = (groups.groupBy("bucket").agg(F.max(F.struct("n", "component", "pivot")).alias("main"),
                                                 F.count("*").alias("components")).filter("components > 1"))
-        pairs = materialise(placed.join(largest, "bucket").filter("component <> main.component")
-                            .select(F.col("node").alias("a"), F.col("main.pivot").alias("b")).distinct()
-                            .join(tried, ["a", "b"], "left_anti"))
-        found = materialise(verified(pairs, texts, idf, threshold, width))
-        tried = tried.union(pairs)
-        if found.isEmpty() and round_no:
+        pairs = (placed.join(largest, "bucket").filter("component <> main.component")
+                 .select(F.col("node").alias("a"), F.col("main.pivot").alias("b")).distinct())
+        pairs = materialise(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        found = verified(pairs, texts, idf, threshold, width)
+        of = lambda end: labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+        links = materialise(found.join(of("a"), "a").join(of("b"), "b").select(
+            F.col("a_component").alias("a"), F.col("b_component").alias("b")).distinct())
+        if links.isEmpty() and round_no:
             break
-        links = links.union(found)
-        labels, round_no = connected_components(links), round_no + 1
+        merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("_merged"))
+        labels = materialise(labels.join(merged, "component", "left").select(
+            "node", F.coalesce("_merged", "component").alias("component")))
+        tried, round_no = pairs if tried is None else tried.union(pairs), round_no + 1
     classed = (sampled.join(labels, "node", "left")
                .select("doc_id", "node", "bands", F.coalesce("component", "node").alias("component")))
     sizes = classed.filter("bands is not null").groupBy("component").agg(
