@@ -59,10 +59,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows in the shared folder, where a lost executor cannot take them.
 
-    The result reads those files, so later steps see the same rows however often they run.
+    The result reads those files, so later steps see the same rows however often they run, and their
+    plans stay small. The files stay until the owner of ``spark.checkpoint.dir`` clears it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    path = new_run_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[int] = set()
