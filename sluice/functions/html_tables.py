@@ -12,11 +12,14 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 
+MOST_COLUMNS = 1000  # the HTML standard's own limit of a colspan
+
+
 def _span(attrs, name: str) -> int:
     for k, v in attrs:
         if k == name:
             try:
-                return max(1, min(int(str(v).strip()), 1000))
+                return max(1, int(str(v).strip()))
             except ValueError:
                 return 1
     return 1
@@ -27,8 +30,8 @@ class _Table:
         self.index = index
         self.row = -1
         self.col = 0
-        self.taken: dict[tuple[int, int], bool] = {}
-        self.cells: list[tuple[int, int, bool, str | None]] = []
+        self.busy_until: dict[int, int] = {}  # by column: the first row that no cell above reaches
+        self.cells: list[tuple[int, int, int, int, bool, str | None]] = []
         self.rows_seen = 0
 
 
@@ -64,7 +67,8 @@ class _Parser(HTMLParser):
             self._close_cell(t)
             if t.row < 0:
                 t.row, t.rows_seen = 0, 1
-            self.cells.append(_Cell(t, tag == "th", _span(attrs, "rowspan"), _span(attrs, "colspan")))
+            self.cells.append(_Cell(t, tag == "th", _span(attrs, "rowspan"),
+                                    min(_span(attrs, "colspan"), MOST_COLUMNS)))
 
     def handle_endtag(self, tag):
         if tag in ("td", "th") and self.stack:
@@ -81,12 +85,11 @@ class _Parser(HTMLParser):
         if self.cells and self.cells[-1].table is table:
             c = self.cells.pop()
             text = " ".join("".join(c.parts).split()) or None
-            while (table.row, table.col) in table.taken:
+            while table.busy_until.get(table.col, 0) > table.row:
                 table.col += 1
-            for dr in range(c.rowspan):
-                for dc in range(c.colspan):
-                    table.taken[(table.row + dr, table.col + dc)] = True
-                    table.cells.append((table.row + dr, table.col + dc, c.is_header, text))
+            for col in range(table.col, table.col + c.colspan):
+                table.busy_until[col] = max(table.busy_until.get(col, 0), table.row + c.rowspan)
+            table.cells.append((table.row, table.col, c.rowspan, c.colspan, c.is_header, text))
             table.col += c.colspan
 
 
@@ -101,7 +104,7 @@ def table_cells(html: str | None) -> list[tuple[int, int, int, bool, str | None]
         p._close_cell(t)
     out = []
     for t in p.done:
-        for row, col, is_header, text in t.cells:
-            if row < t.rows_seen:
-                out.append((t.index, row, col, is_header, text))
+        for row, col, rowspan, colspan, is_header, text in t.cells:
+            for r in range(row, min(row + rowspan, t.rows_seen)):
+                out += [(t.index, r, c, is_header, text) for c in range(col, col + colspan)]
     return out

@@ -8,9 +8,20 @@ from pyspark.sql import functions as F
 from sluice.functions.numbers import round_half_away
 
 
+_END = "end of the document"
+
+
 def doc(text) -> Column:
-    """Parse text as JSON; null when it is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """Parse text as one JSON value; null when it is anything else, such as a value with text after it.
+
+    The parser stops after the first value. So the text is read as the first of two list members, and
+    the second has to be found in its place. An object that names a key twice is not valid.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    first = F.transform(F.array(listed), lambda both: F.when(
+        F.try_variant_get(both, "$[1]", "string") == _END, F.variant_get(both, "$[0]", "variant")))
+    return F.get(first, F.lit(0))
 
 
 def json_kind(v: Column, path: str = "$") -> Column:

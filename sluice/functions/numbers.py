@@ -24,12 +24,7 @@ def money(text) -> Column:
     return cleaned.try_cast("decimal(10,2)")
 
 
-def micro_units(value) -> Column:
-    """A double amount as an exact count of millionths, so sums are exact and order-free."""
+def exact_amount(value) -> Column:
+    """A double amount as a decimal, so sums are exact and order-free; null if it isn't a finite amount."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.round(value * F.lit(1_000_000)).cast("long")
-
-
-def from_micro_units(total) -> Column:
-    total = F.col(total) if isinstance(total, str) else total
-    return total / F.lit(1_000_000.0)
+    return value.try_cast("decimal(38,12)")

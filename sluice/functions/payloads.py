@@ -5,7 +5,7 @@ A message is valid when ``value`` parses as a JSON object whose ``ad_id`` is an
 number or a numeric string, ``click`` when it is an integer, and ``channel`` exactly as sent.
 
 Everything is done with Spark's variant functions, so parsing stays inside generated JVM code:
-``try_parse_json`` parses once, ``schema_of_variant`` of a field gives its JSON type (integers
+``doc`` parses once, ``schema_of_variant`` of a field gives its JSON type (integers
 report ``BIGINT``, fractions ``DECIMAL(p,s)`` or ``DOUBLE``, text ``STRING``, JSON null ``VOID``).
 """
 
@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.json_fields import doc
 from sluice.functions.timefns import from_epoch_micros, shift_hours
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 EVENT_SHIFT_HOURS = -8
+LAST_SECOND = 253_402_300_800
 
 
 def _field_type(v: Column, field: str) -> Column:
@@ -39,7 +41,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``click``, ``event_seconds`` (decimal epoch seconds), ``event_micros`` and ``orig_ts``
     (event wall-clock time shifted by ``EVENT_SHIFT_HOURS``).
     """
-    v = F.try_parse_json(F.col("value"))
+    v = doc("value")
     parsed = messages.withColumn("_v", v)
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -50,7 +52,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ad_ok = is_object & _is_integer(ad_type)
     ts_ok = is_object & _is_number(ts_type)
     seconds = F.when(ts_ok, F.try_variant_get(v, "$.timestamp", "decimal(38,6)"))
+    # A timestamp beyond the year 9999 is no date, such as one in microseconds.
+    seconds = F.when(F.abs(seconds) < LAST_SECOND, seconds)
+    ts_ok = ts_ok & seconds.isNotNull()
     micros = (seconds * F.lit(1_000_000)).cast("long")
+    cost = F.try_variant_get(v, "$.cost", "double")
     cost_ok = _is_number(cost_type) | F.coalesce(cost_type == "STRING", F.lit(False))
     typed = F.struct(
         is_object.alias("is_object"),
@@ -58,7 +64,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         F.when(~is_object, F.lit("not_json")).when(~ad_ok, F.lit("no_ad_id"))
          .when(~ts_ok, F.lit("no_timestamp")).alias("reason"),
         F.when(ad_ok, F.try_variant_get(v, "$.ad_id", "long")).alias("ad_id"),
-        F.when(is_object & cost_ok, F.try_variant_get(v, "$.cost", "double")).alias("cost"),
+        F.when(is_object & cost_ok & (F.abs(cost) < float("inf")), cost).alias("cost"),
         F.when(is_object, F.try_variant_get(v, "$.channel", "string")).alias("channel"),
         F.when(is_object & _is_integer(click_type), F.try_variant_get(v, "$.click", "long")).alias("click"),
         seconds.alias("event_seconds"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -49,7 +50,8 @@ def sheet_cells(content: bytes, sheet: str) -> dict[tuple[int, int], str] | None
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.iter(f"{{{_NS['m']}}}si")]
         root = ET.fromstring(z.read(path))
-    except (zipfile.BadZipFile, KeyError, StopIteration, ET.ParseError, OSError, EOFError):
+    except (zipfile.BadZipFile, KeyError, StopIteration, ET.ParseError, OSError, EOFError, ValueError, zlib.error,
+            NotImplementedError, RuntimeError):
         return None
     cells: dict[tuple[int, int], str] = {}
     for row_pos, row in enumerate(root.iter(f"{{{_NS['m']}}}row")):

@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import materialise
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in the lower 33 bits
 
 
 def with_position(df: DataFrame, order: list, name: str = "position", dtype: str = "long") -> DataFrame:
-    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # Numbers and counts must come from one run of the sort: a second one may cut the rows elsewhere.
+    ids = materialise(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     ids = ids.withColumns({"_part": F.shiftright("_mid", _ROW_BITS),
                            "_local": F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))})
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

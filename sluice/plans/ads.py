@@ -4,16 +4,16 @@ All jobs read ``ad_messages`` (one row per delivered message, redeliveries inclu
 campaigns matter, the small ``ad_campaigns`` dimension. The dimension join is left to the
 planner: its file statistics put it far under the broadcast threshold, so it is broadcast and
 the fact side is never shuffled for the join; if it ever grew past the threshold the planner
-falls back to a shuffled join on ``ad_id``. Money is summed as exact integer millionths so that
+falls back to a shuffled join on ``ad_id``. Money is summed as exact decimals so that
 results do not depend on partitioning or batch splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.numbers import from_micro_units, micro_units
+from sluice.functions.numbers import exact_amount
 from sluice.functions.payloads import EVENT_SHIFT_HOURS, QUARANTINE_COLUMNS, parse_messages, typed_events
 from sluice.functions.timefns import (MICROS_PER_SECOND, boundaries_between, epoch_micros, floor_div,
                                       from_epoch_micros, ntz, shift_hours)
@@ -35,28 +35,31 @@ def campaigns(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reusable transforms
 
-def rollup_micros(events: DataFrame, campaign_map: DataFrame) -> DataFrame:
+def event_totals() -> list[Column]:
+    return [F.sum("click").alias("total_clicks"), F.try_sum(exact_amount("cost")).alias("exact_cost"),
+            F.count(F.lit(1)).alias("ads_served")]
+
+
+def exact_rollup(events: DataFrame, campaign_map: DataFrame) -> DataFrame:
     """Join events to campaigns and total them per (campaign, channel, ad_date).
 
-    Cost stays in integer millionths (``cost_micros``) for exact downstream sums. An ad listed
+    Cost stays an exact decimal (``exact_cost``) for exact downstream sums. An ad listed
     twice in the dimension counts its events twice, as an inner join does.
     """
     joined = events.select("ad_id", "channel", "click", "cost", "orig_ts").join(campaign_map, "ad_id", "inner")
     return (
         joined.groupBy("campaign", "channel", F.to_date("orig_ts").alias("ad_date"))
-        .agg(F.sum("click").alias("total_clicks"),
-             F.sum(micro_units("cost")).alias("cost_micros"),
-             F.count(F.lit(1)).alias("ads_served"))
+        .agg(*event_totals())
     )
 
 
 def finish_rollup(rollup: DataFrame) -> DataFrame:
-    return rollup.select(*ROLLUP_KEY, "total_clicks", from_micro_units("cost_micros").alias("total_cost"),
+    return rollup.select(*ROLLUP_KEY, "total_clicks", F.col("exact_cost").cast("double").alias("total_cost"),
                          "ads_served")
 
 
 def campaign_rollup(events: DataFrame, campaign_map: DataFrame) -> DataFrame:
-    return finish_rollup(rollup_micros(events, campaign_map))
+    return finish_rollup(exact_rollup(events, campaign_map))
 
 
 def latency_ms(parsed: DataFrame) -> DataFrame:
@@ -99,7 +102,7 @@ def campaign_spend_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def ads_served_total(spark: SparkSession, base: str) -> DataFrame:
     """Sum of ads served over every rollup row; null when no event joins a campaign."""
-    rollup = rollup_micros(typed_events(messages(spark, base)), campaigns(spark, base))
+    rollup = exact_rollup(typed_events(messages(spark, base)), campaigns(spark, base))
     return rollup.agg(F.sum("ads_served").cast("long").alias("ads_served"))
 
 
@@ -202,7 +205,7 @@ def unmapped_ad_activity(spark: SparkSession, base: str) -> DataFrame:
     unmapped = events.join(campaigns(spark, base).select("ad_id"), "ad_id", "left_anti")
     return unmapped.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("events"),
-        from_micro_units(F.sum(micro_units("cost"))).alias("total_cost"),
+        F.try_sum(exact_amount("cost")).cast("double").alias("total_cost"),
         F.min("create_time").alias("first_seen"),
         F.max("create_time").alias("last_seen"))
 
@@ -244,24 +247,24 @@ def broker_latency_quantiles(spark: SparkSession, base: str, accuracy: int = 100
                     F.col("q")[2].alias("p99")))
 
 
-def daily_active_ads_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct ads per channel and day (HyperLogLog++, mergeable partial sketches)."""
+def daily_active_ads_approx(spark: SparkSession, base: str, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct ads per channel and day, from mergeable sketches of 2**``sketch_bits`` registers."""
     events = typed_events(messages(spark, base))
     return events.groupBy("channel", F.to_date("orig_ts").alias("ad_date")).agg(
-        F.approx_count_distinct("ad_id", rsd).cast("long").alias("active_ads"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("ad_id", sketch_bits)).cast("long").alias("active_ads"))
 
 
 def top_campaigns_daily(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
     """The campaigns with the highest spend on each day (after pre-aggregation to one row per
     campaign and day, so the ranking window only sees days x campaigns rows)."""
-    rollup = rollup_micros(typed_events(messages(spark, base)), campaigns(spark, base))
+    rollup = exact_rollup(typed_events(messages(spark, base)), campaigns(spark, base))
     per_day = (rollup.filter(F.col("campaign").isNotNull())
-               .groupBy("campaign", "ad_date").agg(F.sum("cost_micros").alias("cost_micros"))
-               .filter(F.col("cost_micros").isNotNull()))
-    order = Window.partitionBy("ad_date").orderBy(F.col("cost_micros").desc(), F.col("campaign").asc())
+               .groupBy("campaign", "ad_date").agg(F.sum("exact_cost").alias("exact_cost"))
+               .filter(F.col("exact_cost").isNotNull()))
+    order = Window.partitionBy("ad_date").orderBy(F.col("exact_cost").desc(), F.col("campaign").asc())
     ranked = per_day.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     return ranked.select("ad_date", F.col("rank").cast("int"), "campaign",
-                         from_micro_units("cost_micros").alias("cost"))
+                         F.col("exact_cost").cast("double").alias("cost"))
 
 
 def channel_click_rate_weekly(spark: SparkSession, base: str) -> DataFrame:
@@ -315,7 +318,7 @@ _ROLLUP_MICROS = """
 rollup AS (
   SELECT c.campaign, e.channel, CAST(e.orig_ts AS DATE) AS ad_date,
          sum(e.click)::BIGINT AS total_clicks,
-         sum(round(e.cost * 1000000)::BIGINT) AS cost_micros,
+         sum(TRY_CAST(e.cost AS DECIMAL(38,12))) AS exact_cost,
          count(*)::BIGINT AS ads_served
   FROM events e JOIN ad_campaigns c ON c.ad_id = e.ad_id
   GROUP BY 1, 2, 3
@@ -334,7 +337,7 @@ SELECT topic, "partition", "offset", create_time, ad_id, cost, channel, click, o
 
 CAMPAIGN_SPEND_DAILY_SQL = f"""
 WITH {TYPED_MESSAGES_CTE}, {_ROLLUP_MICROS}
-SELECT campaign, channel, ad_date, total_clicks, cost_micros::DOUBLE / 1000000.0 AS total_cost, ads_served
+SELECT campaign, channel, ad_date, total_clicks, exact_cost::DOUBLE AS total_cost, ads_served
 FROM rollup
 """
 
@@ -414,9 +417,9 @@ SELECT topic, "partition", "offset", create_time, msg_key, value, ingest_ts, cop
 
 COST_PER_CLICK_DAILY_SQL = f"""
 WITH {TYPED_MESSAGES_CTE}, {_ROLLUP_MICROS}
-SELECT campaign, channel, ad_date, total_clicks, cost_micros::DOUBLE / 1000000.0 AS total_cost,
-       CASE WHEN total_clicks > 0 AND cost_micros IS NOT NULL
-            THEN (cost_micros::DOUBLE / 1000000.0) / total_clicks END AS cpc
+SELECT campaign, channel, ad_date, total_clicks, exact_cost::DOUBLE AS total_cost,
+       CASE WHEN total_clicks > 0 AND exact_cost IS NOT NULL
+            THEN (exact_cost::DOUBLE) / total_clicks END AS cpc
 FROM rollup
 """
 
@@ -449,11 +452,11 @@ FROM ad_messages GROUP BY 1
 TOP_CAMPAIGNS_DAILY_SQL = f"""
 WITH {TYPED_MESSAGES_CTE}, {_ROLLUP_MICROS},
 d AS (
-  SELECT campaign, ad_date, sum(cost_micros) AS cost_micros FROM rollup
-  WHERE campaign IS NOT NULL GROUP BY 1, 2 HAVING sum(cost_micros) IS NOT NULL
+  SELECT campaign, ad_date, sum(exact_cost) AS exact_cost FROM rollup
+  WHERE campaign IS NOT NULL GROUP BY 1, 2 HAVING sum(exact_cost) IS NOT NULL
 ),
-r AS (SELECT *, row_number() OVER (PARTITION BY ad_date ORDER BY cost_micros DESC, campaign ASC) AS rank FROM d)
-SELECT ad_date, rank::INTEGER AS rank, campaign, cost_micros::DOUBLE / 1000000.0 AS cost FROM r WHERE rank <= 3
+r AS (SELECT *, row_number() OVER (PARTITION BY ad_date ORDER BY exact_cost DESC, campaign ASC) AS rank FROM d)
+SELECT ad_date, rank::INTEGER AS rank, campaign, exact_cost::DOUBLE AS cost FROM r WHERE rank <= 3
 """
 
 CHANNEL_CLICK_RATE_WEEKLY_SQL = f"""

@@ -203,12 +203,13 @@ def opportunity_amount_by_stage(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- literal upsert
 
-def literal_merge_batch(target: DataFrame, source: DataFrame, stamp) -> tuple[DataFrame, bool]:
-    """Apply one batch with literal MERGE semantics; returns (new target, failed).
+def literal_merge_batch(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply one batch with literal MERGE semantics; returns the new target and the keys in conflict.
 
     A source row matches a target row when the keys are equal and at least one tracked value is
     unequal (a comparison with null is not unequal). Matched target rows take the source values;
-    unmatched source rows are inserted. If a target row matches two source rows the batch fails.
+    unmatched source rows are inserted. If a target row matches two source rows the batch fails,
+    and the new target does not count.
     """
     t, s = target.alias("t"), source.alias("s")
     unequal = None
@@ -216,44 +217,56 @@ def literal_merge_batch(target: DataFrame, source: DataFrame, stamp) -> tuple[Da
         term = F.coalesce(F.col(f"t.{c}") != F.col(f"s.{c}"), F.lit(False))
         unequal = term if unequal is None else (unequal | term)
     matches = t.join(s, (F.col("t.opp_id") == F.col("s.opp_id")) & unequal, "inner")
-    if matches.groupBy("t._tid").count().filter(F.col("count") > 1).limit(1).count() > 0:
-        return target, True
+    conflicts = (matches.groupBy("t._tid").agg(F.count(F.lit(1)).alias("n"), F.first("t.opp_id").alias("opp_id"))
+                 .filter("n > 1").select("opp_id").distinct())
     updated = matches.select(
         "t._tid", "t.opp_id", "t.company_name", "s.close_date", "s.opp_stage", "t.opp_name", "s.opp_desc",
-        "s.opp_amount", "s.prob", F.lit(stamp).cast("timestamp_ntz").alias("last_updated"),
+        "s.opp_amount", "s.prob", F.col("s.modification_time").alias("last_updated"),
         F.lit(UPDATE_TAG).alias("last_updated_by"))
     inserted = s.join(matches.select(F.col("s._sid").alias("_sid")), "_sid", "left_anti").select(
-        F.col("_sid").alias("_tid"), *FIELDS, F.lit(stamp).cast("timestamp_ntz").alias("last_updated"),
+        F.col("_sid").alias("_tid"), *FIELDS, F.col("modification_time").alias("last_updated"),
         F.lit(INSERT_TAG).alias("last_updated_by"))
     kept = target.join(matches.select(F.col("t._tid").alias("_tid")), "_tid", "left_anti")
-    return kept.unionByName(updated).unionByName(inserted), False
+    return kept.unionByName(updated).unionByName(inserted), conflicts
 
 
-def literal_upsert(spark: SparkSession, raw: DataFrame, work_dir: str) -> tuple[DataFrame, list]:
-    """Apply every batch in order; each new target is written out before the next batch.
+def literal_upsert(spark: SparkSession, raw: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Apply every batch in order of modification time, then path.
 
-    Returns the final target and the list of failed batches as (path, modification_time).
+    The raw rows are decoded once and stored by batch; each new target is written out before the next
+    batch. Returns the final target and one row per failed batch.
     """
-    versions = raw.select(*VERSION).distinct().orderBy(*VERSION).collect()
-    schema = raw.select(F.lit("").alias("_tid"), *FIELDS, F.lit(None).cast("timestamp_ntz").alias("last_updated"),
-                        F.lit("").alias("last_updated_by")).schema
-    target = spark.createDataFrame([], schema)
+    order = Window.orderBy("modification_time", "path")  # one row per file version
+    versions = raw.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("records")).withColumn(
+        "batch", F.row_number().over(order).cast("long"))
+    versions.write.parquet(f"{work_dir}/versions")
+    versions = spark.read.parquet(f"{work_dir}/versions")
+    (raw.join(versions.select(*VERSION, "batch"), VERSION)
+     .withColumn("_sid", F.concat_ws("#", "batch", "row_number"))
+     .write.partitionBy("batch").parquet(f"{work_dir}/raw"))
+    stored = spark.read.parquet(f"{work_dir}/raw")
+    target = stored.select(F.col("_sid").alias("_tid"), *FIELDS, F.col("modification_time").alias("last_updated"),
+                           F.lit("").alias("last_updated_by")).limit(0)
     failed = []
-    for k, v in enumerate(versions):
-        batch = raw.filter((F.col("path") == v.path) & (F.col("modification_time") == v.modification_time))
-        batch = batch.withColumn("_sid", F.concat_ws("#", "path", F.col("modification_time").cast("string"),
-                                                     F.col("row_number").cast("string")))
-        merged, bad = literal_merge_batch(target, batch, v.modification_time)
-        if bad:
-            failed.append((v.path, v.modification_time))
+    for batch in range(1, versions.count() + 1):
+        merged, conflicts = literal_merge_batch(target, stored.filter(F.col("batch") == batch))
+        keys, first = conflicts.agg(F.count(F.lit(1)), F.min("opp_id")).first()
+        if keys:
+            failed.append((batch, keys, first))
             continue
-        step = f"{work_dir}/target-{k:06d}"
-        merged.write.mode("overwrite").parquet(step)
+        step = f"{work_dir}/target-{batch:06d}"
+        merged.write.parquet(step)
         target = spark.read.parquet(step)
-    return target, failed
+    report = spark.createDataFrame(failed, "batch long, conflicting_keys long, first_key long")
+    return target, versions.join(report, "batch").select(*VERSION, "batch", "records", "conflicting_keys", "first_key")
 
 
 def opportunity_upsert_literal(spark: SparkSession, base: str) -> DataFrame:
     """The final target of the literal merge, duplicates included."""
     target, _ = literal_upsert(spark, opp_csv_load(spark, base), new_run_dir(spark, "opp-literal"))
     return target.select(*TARGET_COLUMNS)
+
+
+def opp_failed_batches(spark: SparkSession, base: str) -> DataFrame:
+    """File versions that the literal merge rejects, with the keys that match more than once."""
+    return literal_upsert(spark, opp_csv_load(spark, base), new_run_dir(spark, "opp-literal"))[1]

@@ -19,9 +19,14 @@ from sluice.functions.timefns import shift_hours
 from sluice.plans import ads as batch
 from sluice.session import new_run_dir
 from sluice.sources.tables import spread, stream_table
-from sluice.streaming.common import CATCH_UP_TRIGGER, CONTINUOUS_TRIGGER, run, write_batch
+from sluice.streaming.common import (CATCH_UP_TRIGGER, CONTINUOUS_TRIGGER, batch_path, create_table, read_batches, run,
+                                     write_batch)
 
-ROLLUP_VALUES = ["total_clicks", "cost_micros", "ads_served"]
+ROLLUP_VALUES = ["total_clicks", "exact_cost", "ads_served"]
+TOTALS_KEY = ["ad_id", "channel", "ad_date"]
+_VALUES = "total_clicks long, exact_cost decimal(38,12), ads_served long"
+TOTALS_SCHEMA = f"ad_id long, channel string, ad_date date, {_VALUES}"
+ROLLUP_SCHEMA = f"campaign string, channel string, ad_date date, {_VALUES}"
 
 
 def _trigger(writer, trigger: dict):
@@ -65,57 +70,48 @@ def ad_events_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def start_campaign_rollup(spark: SparkSession, base: str, store: str, trigger: dict | None = None,
                           max_files_per_trigger: int | None = None):
-    """Maintain the daily campaign rollup from the landing stream (at most a minute behind)."""
-    events = typed_events(stream_table(spark, base, "ad_messages", max_files_per_trigger))
-    rollup = batch.rollup_micros(events, batch.campaigns(spark, base))
-
-    def upsert_changed(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{store}/changes", batch_id)
+    """Maintain the daily campaign rollup from the landing stream (at most a minute behind).
 
-    writer = (rollup.writeStream.outputMode("update").foreachBatch(upsert_changed)
+    The stream keeps totals per ad, which no change of the campaign dimension touches. Each batch merges
+    them into one stored table and joins the dimension as it is then.
+    """
+    events = typed_events(stream_table(spark, base, "ad_messages", max_files_per_trigger))
+    totals = events.groupBy("ad_id", "channel", F.to_date("orig_ts").alias("ad_date")).agg(*batch.event_totals())
+    create_table(spark, f"{store}/totals", TOTALS_SCHEMA)
+    create_table(spark, f"{store}/rollup", ROLLUP_SCHEMA)
+
+    def merge_changed(df: DataFrame, batch_id: int) -> None:
+        before = spark.read.schema(TOTALS_SCHEMA).parquet(batch_path(f"{store}/totals", batch_id - 1))
+        versions = before.withColumn("_v", F.lit(0)).unionByName(df.withColumn("_v", F.lit(1)))
+        latest = versions.groupBy(*TOTALS_KEY).agg(F.max_by(F.struct(*ROLLUP_VALUES), "_v").alias("r"))
+        write_batch(latest.select(*TOTALS_KEY, "r.*"), f"{store}/totals", batch_id)
+        refresh_campaign_rollup(spark, base, store, batch_id)
+
+    writer = (totals.writeStream.outputMode("update").foreachBatch(merge_changed)
               .option("checkpointLocation", f"{store}/_checkpoint/rollup"))
     return _trigger(writer, trigger or {"processingTime": "1 minute"}).start()
 
 
+def _newest(spark: SparkSession, table: str, schema: str) -> int:
+    newest = read_batches(spark, table, schema).agg(F.max(F.col("batch_id").cast("long"))).first()[0]
+    return -1 if newest is None else newest
+
+
+def refresh_campaign_rollup(spark: SparkSession, base: str, store: str, batch_id: int | None = None) -> None:
+    """Recompute every group from the stored totals with the current dimension."""
+    if batch_id is None:
+        batch_id = _newest(spark, f"{store}/totals", TOTALS_SCHEMA)
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(batch_path(f"{store}/totals", batch_id))
+    joined = totals.join(batch.campaigns(spark, base), "ad_id")
+    write_batch(joined.groupBy(*batch.ROLLUP_KEY).agg(
+        F.sum("total_clicks").alias("total_clicks"), F.try_sum("exact_cost").alias("exact_cost"),
+        F.sum("ads_served").alias("ads_served")), f"{store}/rollup", batch_id)
+
+
 def current_rollup(spark: SparkSession, store: str) -> DataFrame:
-    """The stored rollup: for each group, its newest version (a full refresh, then later changes)."""
-    schema = "campaign string, channel string, ad_date date, total_clicks long, cost_micros long, ads_served long"
-    versions = spark.read.option("basePath", f"{store}/changes").parquet(f"{store}/changes/batch_id=*") \
-        if _exists(spark, f"{store}/changes") else None
-    if versions is None:
-        return batch.finish_rollup(spark.createDataFrame([], schema))
-    versions = versions.select(*batch.ROLLUP_KEY, *ROLLUP_VALUES, F.col("batch_id").cast("long").alias("_v"))
-    snapshot = _snapshot(spark, store)
-    if snapshot is not None:
-        after = snapshot.select(F.max("after_batch")).first()[0]
-        versions = versions.filter(F.col("_v") > F.lit(after if after is not None else -1)).unionByName(
-            snapshot.select(*batch.ROLLUP_KEY, *ROLLUP_VALUES, F.lit(-1).cast("long").alias("_v")))
-    latest = versions.groupBy(*batch.ROLLUP_KEY).agg(F.max_by(F.struct(*ROLLUP_VALUES), F.col("_v")).alias("r"))
-    return batch.finish_rollup(latest.select(*batch.ROLLUP_KEY, *[F.col(f"r.{c}").alias(c) for c in ROLLUP_VALUES]))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
-
-
-def _snapshot(spark: SparkSession, store: str):
-    if not _exists(spark, f"{store}/snapshot"):
-        return None
-    return spark.read.parquet(f"{store}/snapshot")
-
-
-def refresh_campaign_rollup(spark: SparkSession, base: str, store: str) -> None:
-    """Full refresh: recompute every group from all events with the current dimension."""
-    full = batch.rollup_micros(typed_events(batch.messages(spark, base)), batch.campaigns(spark, base))
-    done = 0
-    if _exists(spark, f"{store}/changes"):
-        done = spark.read.option("basePath", f"{store}/changes").parquet(f"{store}/changes/batch_id=*") \
-            .select(F.max(F.col("batch_id").cast("long"))).first()[0]
-    full.withColumn("after_batch", F.lit(done).cast("long")).write.mode("overwrite").parquet(f"{store}/snapshot")
+    """The stored rollup as of its last refresh."""
+    newest = _newest(spark, f"{store}/rollup", ROLLUP_SCHEMA)
+    return batch.finish_rollup(spark.read.schema(ROLLUP_SCHEMA).parquet(batch_path(f"{store}/rollup", newest)))
 
 
 def campaign_spend_daily_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -14,19 +14,13 @@ from pyspark.sql import functions as F
 from sluice.plans.invoices import decode_files
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table, spread, stream_table, table_path
-from sluice.streaming.common import CATCH_UP_TRIGGER, run, write_batch
+from sluice.streaming.common import CATCH_UP_TRIGGER, create_table, read_batches, run, write_batch
 
 PARSED_SCHEMA = "relative_path string, file_url string, parsed_text string"
 
 
 def _stored(spark: SparkSession, store: str, exclude=None) -> DataFrame:
-    try:
-        df = spark.read.option("basePath", store).parquet(f"{store}/batch_id=*")
-    except Exception:
-        return spark.createDataFrame([], PARSED_SCHEMA)
-    if exclude is not None:
-        df = df.filter(F.col("batch_id").cast("string") != F.lit(str(exclude)))
-    return df.select("relative_path", "file_url", "parsed_text")
+    return read_batches(spark, store, PARSED_SCHEMA, exclude).drop("batch_id")
 
 
 def _parsed(files: DataFrame, locator: str) -> DataFrame:
@@ -42,6 +36,7 @@ def _append_new(spark: SparkSession, files: DataFrame, store: str, batch_id, loc
 
 
 def initial_load(spark: SparkSession, base: str, store: str) -> None:
+    create_table(spark, store, PARSED_SCHEMA)
     _append_new(spark, read_table(spark, base, "invoice_files"), store, "initial", table_path(base, "invoice_files"))
 
 
@@ -49,6 +44,7 @@ def start_invoice_stream(spark: SparkSession, base: str, store: str, trigger: di
                          max_files_per_trigger: int | None = None):
     source = stream_table(spark, base, "invoice_files", max_files_per_trigger)
     locator = table_path(base, "invoice_files")
+    create_table(spark, store, PARSED_SCHEMA)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         _append_new(spark, spread(df), store, batch_id, locator)

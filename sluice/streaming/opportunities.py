@@ -22,30 +22,22 @@ from pyspark.sql import functions as F
 from sluice.plans import opportunities as opp
 from sluice.session import new_run_dir
 from sluice.sources.tables import spread, stream_table
-from sluice.streaming.common import CATCH_UP_TRIGGER, batch_path, run, write_batch
+from sluice.streaming.common import CATCH_UP_TRIGGER, batch_path, create_table, read_batches, run, write_batch
 
 RAW_SCHEMA = ("path string, modification_time timestamp_ntz, row_number long, opp_id long, company_name string, "
               "close_date date, opp_stage string, opp_name string, opp_desc string, opp_amount long, prob decimal(4,0)")
 LEDGER_SCHEMA = "path string, modification_time timestamp_ntz"
-
-
-def _read_or_empty(spark: SparkSession, table: str, schema: str, exclude=None) -> DataFrame:
-    empty = spark.createDataFrame([], schema)
-    try:
-        df = spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
-    except Exception:
-        return empty
-    if exclude is not None:
-        df = df.filter(F.col("batch_id").cast("string") != F.lit(str(exclude)))
-    return df.select(*empty.columns)
+REJECT_SCHEMA = "path string, modification_time timestamp_ntz, row_number long, reason string, raw string"
 
 
 def start_opp_file_load(spark: SparkSession, base: str, store: str, trigger: dict | None = None,
                         max_files_per_trigger: int | None = None):
     source = stream_table(spark, base, "opp_files", max_files_per_trigger)
+    for table, schema in (("ledger", LEDGER_SCHEMA), ("raw", RAW_SCHEMA), ("rejects", REJECT_SCHEMA)):
+        create_table(spark, f"{store}/{table}", schema)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        ledger = _read_or_empty(spark, f"{store}/ledger", LEDGER_SCHEMA, exclude=batch_id)
+        ledger = read_batches(spark, f"{store}/ledger", LEDGER_SCHEMA, exclude=batch_id).drop("batch_id")
         versions = opp.loaded_versions(spread(df)).join(ledger, opp.VERSION, "left_anti")
         records = opp.typed_records(opp.split_csv(versions)).persist()
         valid = records.filter(F.col("reason").isNull()).select(*opp.RAW_COLUMNS)
@@ -60,12 +52,11 @@ def start_opp_file_load(spark: SparkSession, base: str, store: str, trigger: dic
 
 
 def read_raw(spark: SparkSession, store: str) -> DataFrame:
-    return _read_or_empty(spark, f"{store}/raw", RAW_SCHEMA)
+    return read_batches(spark, f"{store}/raw", RAW_SCHEMA).drop("batch_id")
 
 
 def read_rejects(spark: SparkSession, store: str) -> DataFrame:
-    return _read_or_empty(spark, f"{store}/rejects",
-                          "path string, modification_time timestamp_ntz, row_number long, reason string, raw string")
+    return read_batches(spark, f"{store}/rejects", REJECT_SCHEMA).drop("batch_id")
 
 
 def opp_file_stream_load(spark: SparkSession, base: str) -> DataFrame:
@@ -105,16 +96,16 @@ def keyed_merge(target: DataFrame, raw_batch: DataFrame) -> DataFrame:
                       by.alias("last_updated_by"))
 
 
-def committed_batches(spark: SparkSession, store: str) -> set:
-    commits = _read_or_empty(spark, f"{store}/commits", "batch long")
-    return {r.batch for r in commits.collect()}
+def last_commit(spark: SparkSession, store: str) -> int | None:
+    """The newest committed batch; batches commit in order."""
+    return read_batches(spark, f"{store}/commits", "batch long").agg(F.max("batch")).first()[0]
 
 
 def current_target(spark: SparkSession, store: str) -> DataFrame:
-    done = committed_batches(spark, store)
-    if not done:
+    done = last_commit(spark, store)
+    if done is None:
         return spark.createDataFrame([], TARGET_SCHEMA)
-    return spark.read.parquet(batch_path(f"{store}/target", max(done)))
+    return spark.read.parquet(batch_path(f"{store}/target", done))
 
 
 def start_opportunity_upsert(spark: SparkSession, raw_table: str, store: str, trigger: dict | None = None,
@@ -123,9 +114,11 @@ def start_opportunity_upsert(spark: SparkSession, raw_table: str, store: str, tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(raw_table)
+    create_table(spark, f"{store}/commits", "batch long")
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_batches(spark, store):
+        done = last_commit(spark, store)
+        if done is not None and batch_id <= done:
             return
         merged = keyed_merge(current_target(spark, store), df)
         write_batch(merged, f"{store}/target", batch_id)

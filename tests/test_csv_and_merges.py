@@ -72,7 +72,7 @@ def test_keyed_and_literal_match_models(spark, tmp_path):
     literal, failed = opp.literal_upsert(spark, raw, str(tmp_path))
     model, model_failed = merge_models.literal(rows)
     assert _norm(literal.collect()) == _norm(model)
-    assert sorted(failed) == sorted((p, m) for p, m in model_failed)
+    assert sorted((r.path, r.modification_time) for r in failed.collect()) == sorted((p, m) for p, m in model_failed)
 
 
 def test_merges_on_landed_files(spark, sf001, tmp_path):

@@ -27,3 +27,12 @@ def test_each_message_and_reply_is_parsed_once(spark, sf001):
     for job in (ads.campaign_spend_daily, ads.late_events_daily, standings.standings_flatten, remote.remote_customers):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("parseJson") == 1, job.__name__
+
+
+def test_positions_are_exact_on_wide_input(spark):
+    wide = spark.range(0, 200_000, 1, 16).select(
+        F.col("id"), (F.xxhash64("id") % 1000).alias("key"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 4).alias("pad"))
+    placed = with_position(wide, [F.col("key").desc(), F.col("id")])
+    found = placed.agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position"),
+                       F.countDistinct("id")).first()
+    assert tuple(found) == (200_000, 200_000, 1, 200_000, 200_000)

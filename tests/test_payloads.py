@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+from sluice.functions.numbers import exact_amount
 from sluice.functions.payloads import parse_messages, typed_events
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -41,3 +43,24 @@ def test_typed_events_shift_both_times(spark):
     events = typed_events(_messages(spark, ['{"ad_id": 1, "timestamp": 1767268800}'])).collect()
     assert events[0].orig_ts == dt.datetime(2026, 1, 1, 4, 0, 0)
     assert events[0].last_ts == T0 + dt.timedelta(seconds=5) - dt.timedelta(hours=8)
+
+
+def test_every_message_is_typed_or_rejected(spark):
+    # Payloads made up for the test.
+    reasons = {
+        '{"ad_id": 1, "timestamp": 1767225600123456}': "no_timestamp",
+        '{"ad_id": 1, "timestamp": 1767225600, "cost": "NaN"}': None,
+        '{"ad_id": 1, "timestamp": 1767225600, "cost": 10000000000000}': None,
+        '{"ad_id": 1, "timestamp": 1767225600, "cost": 0.0000001}': None,
+        '{"ad_id": 1, "timestamp": 1767225600} trailing': "not_json",
+        '{"ad_id": 1, "timestamp": 1767225600}{"ad_id": 2}': "not_json",
+        '{"ad_id": 1, "timestamp": 1767225600}, {"ad_id": 2}': "not_json",
+        '{"ad_id": 1, "timestamp": 1767225600}] x': "not_json",
+        '{"ad_id": 1, "ad_id": 2, "timestamp": 1767225600}': "not_json",
+        '{"ad_id": 1, "timestamp": 1767225600, "tags": [1, 2]}': None,
+    }
+    rows = spark.createDataFrame([(v,) for v in reasons], "value string")
+    parsed = parse_messages(rows)
+    assert {r.value: r.reason for r in parsed.collect()} == reasons
+    total = parsed.agg(F.try_sum(exact_amount("cost")).cast("double")).first()[0]
+    assert total == 10000000000000.0000001

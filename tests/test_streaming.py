@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
+
 from oracle import normalized
 from sluice.plans import ads, opportunities
 from sluice.streaming import ads as ads_stream
 from sluice.streaming import opportunities as opp_stream
-from sluice.streaming.common import CATCH_UP_TRIGGER, run
+from sluice.streaming.common import CATCH_UP_TRIGGER, create_table, read_batches, run
 
 
 def _same(a, b):
@@ -59,3 +61,42 @@ def test_opportunity_stream_equals_batch(spark, sf001, tmp_path):
     assert _same(opp_stream.read_rejects(spark, store), opportunities.opp_csv_rejects(spark, sf001))
     target = opp_stream.current_target(spark, store).select(*opportunities.TARGET_COLUMNS)
     assert _same(target, opportunities.opportunity_upsert_keyed(spark, sf001))
+
+
+def test_unreadable_table_is_not_an_empty_one(spark, tmp_path):
+    table = str(tmp_path / "commits")
+    create_table(spark, table, "batch long")
+    assert read_batches(spark, table, "batch long").isEmpty()
+    create_table(spark, table, "batch long")
+    with open(f"{table}/batch_id=-1/part-damaged.parquet", "w") as damaged:
+        damaged.write("not a table")
+    with pytest.raises(Exception):
+        read_batches(spark, table, "batch long").collect()
+
+
+def test_rollup_follows_a_changed_dimension(spark, tmp_path):
+    base, store = str(tmp_path / "landing"), str(tmp_path / "store")
+
+    def land(part, ad_id):
+        value = f'{{"ad_id": {ad_id}, "timestamp": 1767225600, "cost": 1.5, "click": 1, "channel": "web"}}'
+        (spark.createDataFrame([("ad_events", 0, part, value)], "topic string, partition int, offset long, value string")
+         .selectExpr("*", "timestamp_ntz'2026-01-01 00:00:00' create_time", "'1' msg_key", "timestamp_ntz'2026-01-01 00:00:00' ingest_ts")
+         .coalesce(1).write.parquet(f"{base}/ad_messages.parquet/part={part}"))
+
+    def campaigns(name):
+        spark.createDataFrame([(1, name)], "ad_id long, campaign string").write.mode("overwrite").parquet(
+            f"{base}/ad_campaigns.parquet")
+
+    def totals():
+        return [(r.campaign, r.total_cost, r.ads_served) for r in ads_stream.current_rollup(spark, store).collect()]
+
+    campaigns("spring")
+    land(0, 1)
+    run(ads_stream.start_campaign_rollup(spark, base, store, CATCH_UP_TRIGGER))
+    assert totals() == [("spring", 1.5, 1)]
+    campaigns("summer")
+    ads_stream.refresh_campaign_rollup(spark, base, store)
+    assert totals() == [("summer", 1.5, 1)]
+    land(1, 1)
+    run(ads_stream.start_campaign_rollup(spark, base, store, CATCH_UP_TRIGGER))
+    assert totals() == [("summer", 3.0, 2)]
