@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from sluice.sources.tables import read_table
 
 PARTS = 3
-CELLS = 8  # in each part of a fingerprint
-LARGER = (8, 16, 64, 256)  # sizes that a table of about LOAD differences goes through
-LOAD = 8
+CELLS = 4  # in each part of a fingerprint
+LARGER = (4, 8, 16, 64, 256)  # sizes that a table of about LOAD differences goes through
+LOAD = 3
 ROUNDS = 12
 CHECK_BITS = 24
 # A line or sentence with the signs that end it; long ones are cut after 64 characters.

@@ -19,11 +19,12 @@ from sluice.session import materialise
 from sluice.sources.tables import read_table
 
 LEAST_WORDS = 8  # shorter lines must be equal: one word is too much of them
+SAME, SHORTER, WHOLE = 1, 2, 3  # roles of a line at a key
 PLACE = ["doc_id", "version", "line_no"]  # documents by id, then text; rows equal in both are one document
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
+    return F.split(F.trim(line), r"\s+")
 
 
 def _half_keys(words: Column) -> dict[str, Column]:
@@ -51,8 +52,8 @@ def first_lines(docs: DataFrame) -> DataFrame:
 def deletion_keys(lines: DataFrame) -> DataFrame:
     """The neighbourhood of each line (``line_id, place, words``): one row per key.
 
-    ``role`` is ``whole`` for a line's own key, ``shorter`` for a key with a word left out, to be met by
-    whole lines, and ``same`` for one that lines with another word in that place share. A key is the
+    ``role`` is ``WHOLE`` for a line's own key, ``SHORTER`` for a key with a word left out, to be met by
+    whole lines, and ``SAME`` for one that lines with another word in that place share. A key is the
     exclusive or of hashes of words with their places, so prefix sums give all keys of a line at once.
     """
     word = lines.select("line_id", "place", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
@@ -63,8 +64,8 @@ def deletion_keys(lines: DataFrame) -> DataFrame:
                 .bitwiseXOR(F.bit_xor(moved).over(line)).bitwiseXOR(F.bit_xor(moved).over(upto)))
     keyed = word.select("line_id", "place", "n", "i", left_out.alias("rest"), F.bit_xor(here).over(line).alias("whole"))
     row = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
-    rows = F.array(row("same", F.xxhash64("n", "i", "rest")), row("shorter", F.xxhash64(F.col("n") - 1, "rest")),
-                   F.when(F.col("i") == 0, row("whole", F.xxhash64("n", "whole"))))
+    rows = F.array(row(SAME, F.xxhash64("n", "i", "rest")), row(SHORTER, F.xxhash64(F.col("n") - 1, "rest")),
+                   F.when(F.col("i") == 0, row(WHOLE, F.xxhash64("n", "whole"))))
     return keyed.select("line_id", "place", F.inline(F.array_compact(rows)))
 
 
@@ -96,15 +97,16 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .dropDuplicates(["line_id"]))
     keys = deletion_keys(lines)
     earliest = lambda role: F.min(F.when(F.col("role") == role, F.struct("place", "line_id")))
-    met = (keys.groupBy("key").agg(F.count("*").alias("n"), earliest("same").alias("same"),
-                                   earliest("shorter").alias("shorter"), earliest("whole").alias("whole"))
+    met = (keys.groupBy("key").agg(F.count("*").alias("n"), earliest(SAME).alias("same"),
+                                   earliest(SHORTER).alias("shorter"), earliest(WHOLE).alias("whole"))
            .filter("n > 1 and (same is not null or shorter is not null and whole is not null)").drop("n"))
-    partner = (F.when(F.col("role") == "same", F.col("same")).when(F.col("role") == "whole", F.col("shorter"))
+    partner = (F.when(F.col("role") == SAME, F.col("same")).when(F.col("role") == WHOLE, F.col("shorter"))
                .otherwise(F.col("whole")))
-    pairs = (keys.join(met, "key").select("line_id", "place", partner.alias("earlier"))
-             .filter("earlier.place < place").select("line_id", F.col("earlier.line_id").alias("earlier_id")).distinct())
+    pairs = (keys.select("line_id", "role", "key").join(met, "key").select("line_id", partner.alias("earlier"))
+             .filter("earlier.line_id <> line_id").distinct()
+             .select("line_id", F.col("earlier.line_id").alias("earlier_id"), F.col("earlier.place").alias("before")))
     words = lines.select("line_id", "words")
-    return (pairs.join(words, "line_id")
+    return (pairs.join(lines, "line_id").filter("before < place")
             .join(words.withColumnsRenamed({"line_id": "earlier_id", "words": "earlier_words"}), "earlier_id")
             .filter(one_word_apart(F.col("words"), F.col("earlier_words"))).select("line_id").distinct())
 
