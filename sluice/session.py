@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sluice",
                   extra_conf: dict | None = None) -> SparkSession:
@@ -62,9 +64,18 @@ def materialise(df: DataFrame) -> DataFrame:
     The result reads those files, so later steps see the same rows however often they run, and their
     plans stay small. The files stay until the owner of ``spark.checkpoint.dir`` clears it.
     """
-    path = new_run_dir(df.sparkSession, "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "rows")
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")  # no later job reads this one's shuffle files
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[int] = set()
