@@ -32,8 +32,8 @@ def _half_keys(words: Column) -> dict[str, Column]:
     n, keys = F.size(words), {}
     for name, length in (("same", n), ("less", n - 1)):
         half = F.floor(length / 2).cast("int")
-        keys[f"_{name}_first"] = F.xxhash64(F.lit(0), length, F.slice(words, F.lit(1), half))
-        keys[f"_{name}_last"] = F.xxhash64(F.lit(1), length, F.slice(words, n - (length - half) + 1, length - half))
+        keys[f"_{name}_first"] = F.xxhash64(F.lit(0), F.slice(words, F.lit(1), half))
+        keys[f"_{name}_last"] = F.xxhash64(F.lit(1), F.slice(words, n - (length - half) + 1, length - half))
     return {k: F.when(n >= LEAST_WORDS, v) for k, v in keys.items()}
 
 
@@ -86,7 +86,8 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     half = F.explode("halves").alias("half")
     shared = (firsts.select("line_id", half).groupBy("half")
               .agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a <> b").select("half"))
-    wanted = (firsts.select("line_id", *PLACE, half).join(shared, "half").dropDuplicates(["line_id"])
+    alike = firsts.select("line_id", half).join(shared, "half").select("line_id").distinct()
+    wanted = (firsts.select("line_id", *PLACE).join(alike, "line_id")
               .groupBy("doc_id", "version").agg(F.collect_list(F.struct("line_no", "line_id")).alias("_wanted")))
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["version"] == wanted["version"])
