@@ -1,9 +1,11 @@
 """Remove long byte strings that also occur in an earlier document, exactly and at any offset.
 
+Copies of an earlier text lose all their strings, so only the first document of each text is searched.
 Every 50-byte string contains an anchor: the run of 16 bytes of the least hash in it. Equal strings have
 equal anchors, so strings need to be compared only where documents share an anchor. The surroundings of a
-shared anchor that hold all its strings are a piece of text. The distinct pieces of an anchor are sorted
-together in one suffix array, in which equal strings stand side by side, whatever piece they are from.
+shared anchor that hold all its strings are a piece of text. Equal pieces are reduced to their first
+document. Different pieces can share a string only if they also agree in the 17 bytes before or behind the
+anchor. Those that do are sorted together in one suffix array, in which equal strings stand side by side.
 
 The suffix array is built by Lyndon grouping. Each suffix starts with a longest Lyndon word and goes on
 with a smaller suffix. Suffixes with the same word form a group, the words order the groups, and going up
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.text_arrays import mix, span_hashes, text_blocks
@@ -26,6 +28,7 @@ from sluice.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 16
+HALF = (LENGTH - ANCHOR) // 2  # a string has so many bytes before its anchor, or behind it
 _PLACE_BITS = 28  # of a byte within a block
 
 
@@ -87,10 +90,10 @@ def earliest_owners(pieces: list[bytes], owners: list[int], length: int = LENGTH
 
 
 def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, anchor, first byte and end of the pieces that together hold all strings of each row."""
+    """Row, anchor, first byte, end and place of the anchor of the pieces that hold all strings of each row."""
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none
+        return none, none, none, none, none
     at = np.arange(len(data) - ANCHOR + 1)
     hashes = span_hashes(data, at, at + ANCHOR)
     least = hashes >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | at.astype(np.uint64)
@@ -102,70 +105,121 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     rows = np.searchsorted(offsets, np.arange(len(least)), "right") - 1
     starts = np.flatnonzero(np.arange(len(least)) + LENGTH <= offsets[rows + 1])
     if not len(starts):
-        return none, none, none, none
+        return none, none, none, none, none
     anchor = (least[starts] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(starts) > 1)))
     last = np.append(first[1:], len(starts)) - 1
-    return rows[starts[first]], mix(hashes[anchor[first]]).view(np.int64), starts[first], starts[last] + LENGTH
+    return rows[starts[first]], mix(hashes[anchor[first]]).view(np.int64), starts[first], starts[last] + LENGTH, anchor[first]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0)
-        for start, data, offsets in text_blocks(batch.column(1)):
-            rows, keys, _, _ = anchored_pieces(data, offsets)
+        for start, data, offsets in text_blocks(batch.column(2)):
+            rows, keys, *_ = anchored_pieces(data, offsets)
             order = np.lexsort((keys, rows))
             rows, keys = rows[order], keys[order]
             new = np.append(True, (np.diff(rows) != 0) | (np.diff(keys) != 0))[:len(rows)]
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows[new] + start)), pa.array(keys[new])], ["doc_id", "anchor"])
+            own = pa.array(rows[new] + start)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(own), batch.column(1).take(own), pa.array(keys[new])],
+                                             ["doc_id", "version", "anchor"])
+
+
+def _half_keys(data: np.ndarray, begin: np.ndarray, end: np.ndarray, anchor: np.ndarray) -> pa.ListArray:
+    """Hashes of each piece's anchor with the bytes before it, and with those behind it, if there are enough."""
+    there = np.column_stack((anchor - begin >= HALF, end - anchor >= ANCHOR + HALF))
+    keys = np.column_stack((span_hashes(data, np.where(there[:, 0], anchor - HALF, anchor), anchor + ANCHOR),
+                            span_hashes(data, anchor, anchor + ANCHOR + np.where(there[:, 1], HALF, 0))))
+    ends = np.append(0, np.cumsum(there.sum(axis=1)))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[there].view(np.int64)))
 
 
 def _shared_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, wanted = batch.column(0), batch.column(2)
-        for start, data, offsets in text_blocks(batch.column(1)):
-            rows, keys, begin, end = anchored_pieces(data, offsets)
+        wanted = batch.column(3)
+        for start, data, offsets in text_blocks(batch.column(2)):
+            rows, keys, begin, end, anchor = anchored_pieces(data, offsets)
             kept = [np.zeros(0, np.int64)]
             bounds = np.searchsorted(rows, np.arange(len(offsets)))
             for row in range(len(offsets) - 1):
                 own = keys[bounds[row]:bounds[row + 1]]
                 kept.append(bounds[row] + np.flatnonzero(np.isin(own, wanted[start + row].values.to_numpy())))
             kept = np.concatenate(kept)
-            raw = data.tobytes()
+            if not len(kept):
+                continue
+            rows, begin, end, anchor, raw = rows[kept], begin[kept], end[kept], anchor[kept], data.tobytes()
+            own = pa.array(rows + start)
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows[kept] + start)), pa.array(keys[kept]), pa.array(begin[kept] - offsets[rows[kept]]),
-                 pa.array([raw[a:b] for a, b in zip(begin[kept].tolist(), end[kept].tolist())], pa.binary())],
-                ["doc_id", "anchor", "start", "piece"])
+                [batch.column(0).take(own), batch.column(1).take(own), pa.array(begin - offsets[rows]),
+                 pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary()),
+                 _half_keys(data, begin, end, anchor)], ["doc_id", "version", "start", "piece", "halves"])
 
 
 def _sorted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, owners = [], []
+        out = []
         for pieces in batch.column(0).to_pylist():
-            ids += [p["piece_id"] for p in pieces]
-            owners += earliest_owners([p["piece"] for p in pieces], [p["owner"] for p in pieces])
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(owners, pa.list_(pa.int64()))],
-                                         ["piece_id", "owners"])
+            owners = [p["owner"] for p in pieces]
+            for piece, found in zip(pieces, earliest_owners([p["piece"] for p in pieces], owners)):
+                if min(found) < piece["owner"]:
+                    earlier = np.concatenate(([0], np.array(found) < piece["owner"], [0]))
+                    edges = np.flatnonzero(np.diff(earlier)).tolist()
+                    out += [(piece["piece_id"], a, b - 1) for a, b in zip(edges[::2], edges[1::2])]
+        columns = zip(*out) if out else [[]] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["piece_id", "first", "last"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for doc_id, text, starts in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
             data = np.frombuffer((text or "").encode(), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
-            if starts:
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, np.array(starts) + LENGTH, -1)
+            if spans:
+                np.add.at(edges, [s["first"] for s in spans], 1)
+                np.add.at(edges, [s["last"] + LENGTH for s in spans], -1)
             gone = np.cumsum(edges)[:-1] > 0
-            spans = int((gone & ~np.append(False, gone[:-1])[:len(gone)]).sum())
+            runs = int((gone & ~np.append(False, gone[:-1])[:len(gone)]).sum())
             kept = data[~gone].tobytes()
-            out.append((doc_id, len(data), int(gone.sum()), spans, kept, hashlib.sha256(kept).hexdigest()))
+            out.append((doc_id, len(data), int(gone.sum()), runs, kept, hashlib.sha256(kept).hexdigest()))
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"]
         kinds = [pa.int64()] * 4 + [pa.binary(), pa.string()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, kinds)], names)
 
 
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.cast("long").alias("first"), last.cast("long").alias("last")).alias("span")
+
+
+def shared_anchor_pieces(texts: DataFrame) -> DataFrame:
+    """The pieces of ``texts`` (``doc_id, version, text``) around anchors that several documents have."""
+    anchors = texts.mapInArrow(_anchors, "doc_id long, version long, anchor long")
+    shared = materialise(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                         .filter("a < b").select("anchor"))
+    wanted = materialise(anchors.join(shared, "anchor").groupBy("doc_id", "version")
+                         .agg(F.collect_set("anchor").alias("wanted")))
+    return materialise(texts.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "wanted")
+                       .mapInArrow(_shared_pieces, "doc_id long, version long, start long, piece binary, halves array<long>")
+                       .withColumn("piece_id", F.xxhash64("piece", "halves")))
+
+
+def repeated_spans(places: DataFrame) -> DataFrame:
+    """Runs of starts of strings that an earlier document has: ``doc_id, version, span``."""
+    pieces = materialise(places.groupBy("piece_id").agg(
+        F.min("doc_id").alias("owner"), F.first("piece").alias("piece"), F.first("halves").alias("halves")))
+    half = F.explode("halves").alias("half")
+    shared = (pieces.select("piece_id", half).groupBy("half")
+              .agg(F.min("piece_id").alias("a"), F.max("piece_id").alias("b")).filter("a < b").select("half"))
+    partly = (pieces.select("piece_id", "piece", "owner", half).join(shared, "half")
+              .groupBy("half").agg(F.collect_list(F.struct("piece_id", "piece", "owner")).alias("pieces"))
+              .select("pieces").mapInArrow(_sorted_pieces, "piece_id long, first long, last long"))
+    at = places.select("doc_id", "version", "piece_id", "start", (F.octet_length("piece") - LENGTH).alias("most"))
+    start = F.col("start")
+    return (at.join(pieces.select("piece_id", "owner"), "piece_id").filter("owner < doc_id")
+            .select("doc_id", "version", _span(start, start + F.col("most")))
+            .unionByName(at.join(partly, "piece_id")
+                         .select("doc_id", "version", _span(start + F.col("first"), start + F.col("last")))))
+
+
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """One row per document: ``n_bytes``, ``n_removed``, ``n_spans``, the ``kept`` bytes and their SHA-256.
 
@@ -175,22 +229,18 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     them. ``kept`` may end within a character. Other columns are not read.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    known = docs.filter("doc_id is not null")
-    anchors = known.mapInArrow(_anchors, "doc_id long, anchor long")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    wanted = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("wanted"))
-    places = materialise(known.join(wanted, "doc_id").select("doc_id", "text", "wanted")
-                         .mapInArrow(_shared_pieces, "doc_id long, anchor long, start long, piece binary")
-                         .withColumn("piece_id", F.xxhash64("anchor", "piece")))
-    pieces = places.groupBy("anchor", "piece_id", "piece").agg(F.min("doc_id").alias("owner"))
-    owners = (pieces.groupBy("anchor").agg(F.collect_list(F.struct("piece_id", "piece", "owner")).alias("pieces"))
-              .select("pieces").mapInArrow(_sorted_pieces, "piece_id long, owners array<long>"))
-    starts = (places.select("doc_id", "start", "piece_id").join(owners, "piece_id")
-              .select("doc_id", F.expr("filter(transform(owners, (o, i) -> if(o < doc_id, start + i, null)), s -> s is not null)")
-                      .alias("starts")).filter(F.size("starts") > 0)
-              .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    return docs.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
+    known = docs.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    texts = materialise(known.select("doc_id", "version", F.md5("text").alias("digest"),
+                                     (F.octet_length("text") - LENGTH).alias("most")))
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("owner"))
+    copies = texts.join(firsts, "digest").filter("owner < doc_id")
+    first_ids = materialise(texts.groupBy("digest").agg(F.min(F.struct("doc_id", "version")).alias("first"))
+                            .select("first.*").distinct())
+    places = shared_anchor_pieces(known.join(first_ids, ["doc_id", "version"], "left_semi"))
+    spans = (repeated_spans(places).unionByName(copies.select("doc_id", "version", _span(F.lit(0), F.col("most"))))
+             .groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans")))
+    return docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
