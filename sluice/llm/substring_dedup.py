@@ -146,12 +146,21 @@ def _shared_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             kept = np.concatenate(kept)
             if not len(kept):
                 continue
-            rows, begin, end, anchor, raw = rows[kept], begin[kept], end[kept], anchor[kept], data.tobytes()
+            rows, begin, end, anchor = rows[kept], begin[kept], end[kept], anchor[kept]
             own = pa.array(rows + start)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(own), batch.column(1).take(own), pa.array(begin - offsets[rows]),
-                 pa.array([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary()),
-                 _half_keys(data, begin, end, anchor)], ["doc_id", "version", "start", "piece", "halves"])
+                 pa.array(end - begin), pa.array(span_hashes(data, begin, end).view(np.int64)),
+                 _half_keys(data, begin, end, anchor)], ["doc_id", "version", "start", "size", "piece_id", "halves"])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, text, cuts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            data, cuts = text.as_py().encode(), cuts.values.flatten()
+            pieces = [data[a:a + n] for a, n in zip(cuts[2].to_pylist(), cuts[3].to_pylist())]
+            yield pa.RecordBatch.from_arrays([cuts[0], cuts[1], pa.array([doc_id] * len(pieces), pa.int64()),
+                                              pa.array(pieces, pa.binary())], ["half", "piece_id", "owner", "piece"])
 
 
 def _sorted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,27 +206,34 @@ def shared_anchor_pieces(texts: DataFrame) -> DataFrame:
                          .filter("a < b").select("anchor"))
     wanted = materialise(anchors.join(shared, "anchor").groupBy("doc_id", "version")
                          .agg(F.collect_set("anchor").alias("wanted")))
-    return materialise(texts.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "wanted")
-                       .mapInArrow(_shared_pieces, "doc_id long, version long, start long, piece binary, halves array<long>")
-                       .withColumn("piece_id", F.xxhash64("piece", "halves")))
+    return materialise(texts.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "wanted").mapInArrow(
+        _shared_pieces, "doc_id long, version long, start long, size long, piece_id long, halves array<long>"))
 
 
-def repeated_spans(places: DataFrame) -> DataFrame:
-    """Runs of starts of strings that an earlier document has: ``doc_id, version, span``."""
+def repeated_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Runs of starts of strings that an earlier document has: ``doc_id, version, span``.
+
+    Pieces count as equal if their 64-bit hashes are. Bytes are cut from the texts only for pieces that
+    are partly like another one.
+    """
     pieces = materialise(places.groupBy("piece_id").agg(
-        F.min("doc_id").alias("owner"), F.first("piece").alias("piece"), F.first("halves").alias("halves")))
+        F.min(F.struct("doc_id", "version", "start", "size", "halves")).alias("first")).select("piece_id", "first.*"))
     half = F.explode("halves").alias("half")
-    shared = (pieces.select("piece_id", half).groupBy("half")
-              .agg(F.min("piece_id").alias("a"), F.max("piece_id").alias("b")).filter("a < b").select("half"))
-    partly = (pieces.select("piece_id", "piece", "owner", half).join(shared, "half")
-              .groupBy("half").agg(F.collect_list(F.struct("piece_id", "piece", "owner")).alias("pieces"))
-              .select("pieces").mapInArrow(_sorted_pieces, "piece_id long, first long, last long"))
-    at = places.select("doc_id", "version", "piece_id", "start", (F.octet_length("piece") - LENGTH).alias("most"))
-    start = F.col("start")
-    return (at.join(pieces.select("piece_id", "owner"), "piece_id").filter("owner < doc_id")
-            .select("doc_id", "version", _span(start, start + F.col("most")))
-            .unionByName(at.join(partly, "piece_id")
-                         .select("doc_id", "version", _span(start + F.col("first"), start + F.col("last")))))
+    shared = materialise(pieces.select("piece_id", half).groupBy("half")
+                         .agg(F.min("piece_id").alias("a"), F.max("piece_id").alias("b")).filter("a < b").select("half"))
+    cuts = materialise(pieces.select("doc_id", "version", "piece_id", "start", "size", half).join(shared, "half")
+                       .groupBy("doc_id", "version")
+                       .agg(F.collect_list(F.struct("half", "piece_id", "start", "size")).alias("cuts")))
+    alike = (texts.join(cuts, ["doc_id", "version"]).select("doc_id", "text", "cuts")
+             .mapInArrow(_cut, "half long, piece_id long, owner long, piece binary"))
+    partly = materialise(alike.groupBy("half").agg(F.collect_list(F.struct("piece_id", "piece", "owner")).alias("pieces"))
+                         .select("pieces").mapInArrow(_sorted_pieces, "piece_id long, first long, last long"))
+    start, owners = F.col("start"), pieces.select("piece_id", F.col("doc_id").alias("owner"))
+    return materialise(
+        places.join(owners, "piece_id").filter("owner < doc_id")
+        .select("doc_id", "version", _span(start, start + F.col("size") - LENGTH))
+        .unionByName(places.join(partly, "piece_id")
+                     .select("doc_id", "version", _span(start + F.col("first"), start + F.col("last")))))
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -237,8 +253,8 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     copies = texts.join(firsts, "digest").filter("owner < doc_id")
     first_ids = materialise(texts.groupBy("digest").agg(F.min(F.struct("doc_id", "version")).alias("first"))
                             .select("first.*").distinct())
-    places = shared_anchor_pieces(known.join(first_ids, ["doc_id", "version"], "left_semi"))
-    spans = (repeated_spans(places).unionByName(copies.select("doc_id", "version", _span(F.lit(0), F.col("most"))))
+    distinct = known.join(first_ids, ["doc_id", "version"], "left_semi")
+    spans = (repeated_spans(distinct, shared_anchor_pieces(distinct)).unionByName(copies.select("doc_id", "version", _span(F.lit(0), F.col("most"))))
              .groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans")))
     return docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
