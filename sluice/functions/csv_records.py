@@ -8,15 +8,31 @@ byte-order mark is dropped, and records end at LF or CRLF outside quotes.
 
 from __future__ import annotations
 
-import gzip
+import io
 import zlib
 
 GZIP_MAGIC = b"\x1f\x8b"
 
 
+def _unzipped(content: bytes) -> bytes:
+    """What a gzip file holds; of a damaged one, what lies before the damage."""
+    out = io.BytesIO()
+    while content[:2] == GZIP_MAGIC:
+        member = zlib.decompressobj(wbits=31)
+        try:
+            for at in range(0, len(content), 256):
+                out.write(member.decompress(content[at:at + 256]))
+                if member.eof:
+                    break
+        except zlib.error:
+            break
+        content = member.unused_data + content[at + 256:]
+    return out.getvalue()
+
+
 def file_text(content: bytes) -> str:
     if content[:2] == GZIP_MAGIC:
-        content = gzip.decompress(content)
+        content = _unzipped(content)
     text = content.decode("utf-8", errors="replace")
     return text[1:] if text.startswith("﻿") else text
 
@@ -69,9 +85,5 @@ def data_records(content: bytes | None) -> list[tuple[int, str, list[str]]]:
     """Data records of a file (header skipped) as ``(row_number, raw, fields)``, 1-based."""
     if content is None:
         return []
-    try:
-        text = file_text(content)
-    except (OSError, EOFError, zlib.error):
-        return []
-    records = split_records(text)
+    records = split_records(file_text(content))
     return [(k, raw, fields) for k, (raw, fields) in enumerate(records[1:], start=1)]

@@ -93,8 +93,11 @@ class _Parser(HTMLParser):
             table.col += c.colspan
 
 
-def table_cells(html: str | None) -> list[tuple[int, int, int, bool, str | None]]:
-    """``(table_index, row_index, col_index, is_header, value)`` for every filled slot of a <tr>."""
+def table_cells(html: str | None) -> list[tuple[int, int, int, bool, str | None, bool]]:
+    """Every filled slot of a <tr>: ``(table_index, row_index, col_index, is_header, value, in_own_row)``.
+
+    ``in_own_row`` is false where a cell of an earlier row spans into the slot.
+    """
     if not html:
         return []
     p = _Parser()
@@ -106,5 +109,5 @@ def table_cells(html: str | None) -> list[tuple[int, int, int, bool, str | None]
     for t in p.done:
         for row, col, rowspan, colspan, is_header, text in t.cells:
             for r in range(row, min(row + rowspan, t.rows_seen)):
-                out += [(t.index, r, c, is_header, text) for c in range(col, col + colspan)]
+                out += [(t.index, r, c, is_header, text, r == row) for c in range(col, col + colspan)]
     return out

@@ -94,7 +94,9 @@ def shown_strings(content: bytes) -> list[str]:
         if c == 0x28:
             s, i = _literal(content, i + 1)
             (array if array is not None else operands).append(s)
-        elif c == 0x3C and i + 1 < n and content[i + 1] != 0x3C:
+        elif content[i:i + 2] == b"<<":  # properties of marked content
+            i += 2
+        elif c == 0x3C and i + 1 < n:
             s, i = _hex(content, i + 1)
             (array if array is not None else operands).append(s)
         elif c == 0x5B:

@@ -44,8 +44,8 @@ def decode_files(files: DataFrame) -> DataFrame:
     """Add ``parsed_text``, ``status`` and ``content_sha256``; drop the file bytes."""
     ship_package(files.sparkSession)
     decoded = files.withColumns({"_d": _decode(F.col("content")), "content_sha256": F.sha2(F.col("content"), 256)})
-    return decoded.select(*[c for c in files.columns if c != "content"], "content_sha256",
-                          F.col("_d.parsed_text").alias("parsed_text"), F.col("_d.status").alias("status"))
+    # A one-row generator keeps filters on these columns above it, so each file is decoded once.
+    return decoded.select(*[c for c in files.columns if c != "content"], "content_sha256", F.inline(F.array("_d")))
 
 
 def _lf(text: F.Column) -> F.Column:

@@ -23,7 +23,8 @@ from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, Str
                                TimestampNTZType)
 
 from sluice.functions.csv_records import data_records
-from sluice.session import new_run_dir, ship_package
+from sluice.functions.timefns import epoch_micros
+from sluice.session import materialise, new_run_dir, ship_package
 from sluice.sources.tables import read_table
 
 LOAD_PATTERN = r"^(?:.*csv.*)$"
@@ -201,6 +202,36 @@ def opportunity_amount_by_stage(spark: SparkSession, base: str) -> DataFrame:
         F.sum(weighted).cast("double").alias("weighted_amount"))
 
 
+def opportunity_stage_moves(spark: SparkSession, base: str) -> DataFrame:
+    """Changes from one sales stage to the next, and the mean stay in days before each."""
+    of_key = Window.partitionBy("opp_id").orderBy("version")
+    versions = opportunity_versions(spark, base).withColumn("_before", F.lag(F.struct("opp_stage")).over(of_key))
+    stays = versions.filter(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct("opp_stage")))
+    begun = F.lag("valid_from").over(of_key)
+    days = (epoch_micros("valid_from") - epoch_micros(begun)) / F.lit(86_400e6)
+    moves = stays.select("opp_id", "_before", F.col("opp_stage").alias("to_stage"), days.alias("days")).filter("_before is not null")
+    return moves.groupBy(F.col("_before.opp_stage").alias("from_stage"), "to_stage").agg(
+        F.count("*").alias("moves"), F.countDistinct("opp_id").alias("opportunities"), F.avg("days").alias("mean_days"))
+
+
+def opp_load_report(spark: SparkSession, base: str) -> DataFrame:
+    """What became of the records of every loaded file version, one row per version."""
+    files = _files(spark, base)
+    records = materialise(load_records(files).drop("raw"))
+    valid, bad = records.filter("reason is null"), F.col("reason").isNotNull()
+    read = records.groupBy(*VERSION).agg(
+        F.count_if(~bad).alias("loaded"), F.count_if(bad).alias("rejected"),
+        F.min(F.when(bad, F.struct(F.col("row_number"), F.col("reason")))).alias("error"))
+    last = last_per_batch(valid).groupBy(*VERSION).agg(F.count("*").alias("merged"))
+    changed = keyed_versions(valid).groupBy(*VERSION).agg(
+        F.count_if(F.col("version") == 1).alias("inserted"), F.count_if(F.col("version") > 1).alias("updated"))
+    out = (loaded_versions(files).select(*VERSION).join(read, VERSION, "left").join(last, VERSION, "left")
+           .join(changed, VERSION, "left").fillna(0, ["loaded", "rejected", "merged", "inserted", "updated"]))
+    return out.select(*VERSION, "loaded", "rejected", F.col("error.reason").alias("first_error"),
+                      F.col("error.row_number").alias("first_error_row"), (F.col("loaded") - F.col("merged")).alias("superseded"),
+                      "inserted", "updated", (F.col("merged") - F.col("inserted") - F.col("updated")).alias("unchanged"))
+
+
 # ---------------------------------------------------------------- literal upsert
 
 def literal_merge_batch(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:

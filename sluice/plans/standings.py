@@ -9,11 +9,14 @@ never forms one oversized window partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.json_fields import doc, elements, is_array_at, is_object, long_at, rounded_long_at, text_at
 from sluice.functions.timefns import add_months_end_aware
+from sluice.session import materialise
 from sluice.sources.tables import read_table
 
 TEAM_COLUMNS = ["conference", "division", "team", "team_abbv", "gp", "w", "l", "ot", "pts", "pts_pct", "rank"]
@@ -39,30 +42,28 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     ).withColumnRenamed("_parsed", "_doc")
 
 
-def team_rows(classified: DataFrame) -> DataFrame:
-    """One typed row per standings element of every usable reply."""
-    usable = classified.filter(F.col("reason").isNull())
-    exploded = usable.select("reply_id", "url", "fetched_at", "league", "date",
-                             F.explode(elements(F.col("_doc"), "$.standings")).alias("e"))
-    e = F.col("e")
-    return exploded.select(
-        "reply_id", "url", "fetched_at", "date", "league",
-        text_at(e, "$.conferenceName").alias("conference"),
-        text_at(e, "$.divisionName").alias("division"),
-        text_at(e, "$.teamName.default").alias("team"),
-        text_at(e, "$.teamAbbrev.default").alias("team_abbv"),
-        long_at(e, "$.gamesPlayed").alias("gp"),
-        long_at(e, "$.wins").alias("w"),
-        long_at(e, "$.losses").alias("l"),
-        long_at(e, "$.otLosses").alias("ot"),
-        long_at(e, "$.points").alias("pts"),
-        rounded_long_at(e, "$.pointPctg").alias("pts_pct"),
-        long_at(e, "$.leagueSequence").alias("rank"))
-
-
-def latest_usable_per_url(classified: DataFrame) -> DataFrame:
+def usable_replies(classified: DataFrame) -> DataFrame:
+    """Usable replies, those with an empty array included, with their typed teams in ``teams``."""
+    def team(e: F.Column) -> F.Column:
+        return F.struct(
+            text_at(e, "$.conferenceName").alias("conference"), text_at(e, "$.divisionName").alias("division"),
+            text_at(e, "$.teamName.default").alias("team"), text_at(e, "$.teamAbbrev.default").alias("team_abbv"),
+            long_at(e, "$.gamesPlayed").alias("gp"), long_at(e, "$.wins").alias("w"), long_at(e, "$.losses").alias("l"),
+            long_at(e, "$.otLosses").alias("ot"), long_at(e, "$.points").alias("pts"),
+            rounded_long_at(e, "$.pointPctg").alias("pts_pct"), long_at(e, "$.leagueSequence").alias("rank"))
+
+    return classified.filter(F.coalesce("reason", F.lit("empty")) == "empty").select(
+        "reply_id", "url", "fetched_at", "league", "date",
+        F.transform(elements(F.col("_doc"), "$.standings"), team).alias("teams"))
+
+
+def team_rows(usable: DataFrame) -> DataFrame:
+    """One typed row per team of every usable reply."""
+    return usable.select(*[c for c in usable.columns if c != "teams"], F.inline("teams"))
+
+
+def latest_usable_per_url(usable: DataFrame) -> DataFrame:
     """The usable reply with the latest ``fetched_at`` (then larger ``reply_id``) of each URL."""
-    usable = classified.filter(F.col("reason").isNull())
     chosen = usable.groupBy("url").agg(F.max_by("reply_id", F.struct("fetched_at", "reply_id")).alias("reply_id"))
     return usable.join(chosen, ["url", "reply_id"], "left_semi")
 
@@ -71,43 +72,56 @@ def _replies(spark: SparkSession, base: str) -> DataFrame:
     return classify_replies(read_table(spark, base, "standings_replies", spread_rows=True))
 
 
+def _stored_replies(spark: SparkSession, base: str) -> DataFrame:
+    """Usable replies, parsed once and stored, for reports that read them more than once."""
+    return materialise(usable_replies(_replies(spark, base)))
+
+
 def standings_flatten(spark: SparkSession, base: str) -> DataFrame:
     """One typed row per team per usable reply, listed by league, conference, points desc, gp."""
-    rows = team_rows(_replies(spark, base))
+    rows = team_rows(usable_replies(_replies(spark, base)))
     ordered = rows.orderBy(F.col("league").asc_nulls_last(), F.col("conference").asc_nulls_last(),
                            F.col("pts").desc_nulls_first(), F.col("gp").asc_nulls_last())
     return ordered.select("reply_id", "date", "league", *TEAM_COLUMNS)
 
 
+def standings_on_date(spark: SparkSession, base: str, asof: dt.date = dt.date(2026, 3, 15)) -> DataFrame:
+    """Standings of every league on one date, from the last usable reply for it."""
+    replies = usable_replies(_replies(spark, base).filter(F.col("date") == F.lit(asof)))
+    last = replies.groupBy("league").agg(F.max_by("teams", F.struct("fetched_at", "reply_id")).alias("teams"))
+    return team_rows(last).select("league", *TEAM_COLUMNS)
+
+
 def standings_fetch_failures(spark: SparkSession, base: str) -> DataFrame:
     """Stored replies that yield no team rows, with the first failing check as reason."""
     failed = _replies(spark, base).filter(F.col("reason").isNotNull())
     return failed.select("reply_id", "url", "status", "fetched_at", "reason")
 
 
+def _latest_and_prior(spark: SparkSession, base: str) -> DataFrame:
+    """Team rows of each league's latest date ``asof`` and of one calendar month earlier."""
+    counted = latest_usable_per_url(_stored_replies(spark, base))
+    dates = counted.groupBy("league").agg(F.max("date").alias("asof"))
+    picked = counted.join(dates, "league").filter(
+        (F.col("date") == F.col("asof")) | (F.col("date") == add_months_end_aware("asof", -1)))
+    return team_rows(picked).withColumnRenamed("date", "asof_date")
+
+
 def standings_for_date(spark: SparkSession, base: str) -> DataFrame:
     """Standings of each league for its latest date and for one calendar month earlier."""
-    counted = latest_usable_per_url(_replies(spark, base))
-    dates = counted.groupBy("league").agg(F.max("date").alias("asof"))
-    wanted = dates.select("league", F.col("asof").alias("asof_date")).unionByName(
-        dates.select("league", add_months_end_aware("asof", -1).alias("asof_date")))
-    picked = counted.join(wanted, (counted.league == wanted.league) & (counted.date == wanted.asof_date), "inner") \
-        .drop(wanted.league)
-    return team_rows(picked).select(F.col("date").alias("asof_date"), "league", *TEAM_COLUMNS)
+    return _latest_and_prior(spark, base).select("asof_date", "league", *TEAM_COLUMNS)
 
 
 def _per_team(rows: DataFrame) -> DataFrame:
     """One row per (league, asof_date, team): the team's row with the smallest rank."""
     best = F.min(F.struct(F.col("rank").isNull().alias("rn"), "rank", "pts", "gp"))
-    return (rows.filter(F.col("team").isNotNull()).groupBy("league", "asof_date", "team")
-            .agg(best.alias("b")).select("league", "asof_date", "team", "b.rank", "b.pts", "b.gp"))
+    return (rows.filter(F.col("team").isNotNull()).groupBy("league", "asof", "asof_date", "team")
+            .agg(best.alias("b")).select("league", "asof", "asof_date", "team", "b.rank", "b.pts", "b.gp"))
 
 
 def standings_month_change(spark: SparkSession, base: str) -> DataFrame:
     """Points and games gained by each team between the prior and the latest date."""
-    rows = standings_for_date(spark, base)
-    latest = rows.groupBy("league").agg(F.max("asof_date").alias("asof"))
-    teams = _per_team(rows).join(latest, "league")
+    teams = _per_team(_latest_and_prior(spark, base))
     now = teams.filter(F.col("asof_date") == F.col("asof")).select(
         "league", "team", F.col("pts").alias("pts_now"), F.col("gp").alias("gp_now"),
         F.col("rank").alias("rank_now"), "asof")
@@ -122,9 +136,7 @@ def standings_month_change(spark: SparkSession, base: str) -> DataFrame:
 
 def standings_slices(spark: SparkSession, base: str) -> DataFrame:
     """League, conference and division views of the latest standings (one table, tagged)."""
-    rows = standings_for_date(spark, base)
-    latest = rows.groupBy("league").agg(F.max("asof_date").alias("asof_date"))
-    current = rows.join(latest, ["league", "asof_date"], "left_semi")
+    current = _latest_and_prior(spark, base).filter("asof_date = asof")
     slices = F.array(
         F.struct(F.lit("league").alias("scope"), F.lit("all").alias("slice")),
         F.when(F.col("conference").isin(CONFERENCES), F.struct(F.lit("conference").alias("scope"),
@@ -142,7 +154,7 @@ def division_leaders_daily(spark: SparkSession, base: str) -> DataFrame:
     Computed with two grouped aggregates (top points, then the best value below the top and
     how many teams share the top) instead of collecting each division's rows.
     """
-    rows = team_rows(latest_usable_per_url(_replies(spark, base))).filter(F.col("division").isNotNull())
+    rows = team_rows(latest_usable_per_url(_stored_replies(spark, base))).filter(F.col("division").isNotNull())
     key = ["league", "date", "division"]
     leader = F.min(F.struct(F.col("pts").isNull().alias("a"), (-F.col("pts")).alias("b"),
                             F.col("rank").isNull().alias("c"), F.col("rank").alias("d"),
@@ -191,11 +203,11 @@ teams AS (
     TRY_CAST(json_extract_string(e, '$.leagueSequence') AS BIGINT) AS rank
   FROM t
 ),
-counted AS (
-  SELECT * FROM teams WHERE reply_id IN (
-    SELECT arg_max(reply_id, (fetched_at, reply_id)) FROM r WHERE reason IS NULL GROUP BY url)
+chosen AS (
+  SELECT arg_max(reply_id, (fetched_at, reply_id)) AS reply_id FROM r WHERE coalesce(reason, 'empty') = 'empty' GROUP BY url
 ),
-lastd AS (SELECT league, max(date) AS latest FROM r WHERE reason IS NULL AND reply_id IN (SELECT reply_id FROM counted) GROUP BY 1),
+counted AS (SELECT * FROM teams WHERE reply_id IN (SELECT reply_id FROM chosen)),
+lastd AS (SELECT league, max(date) AS latest FROM r WHERE reply_id IN (SELECT reply_id FROM chosen) GROUP BY 1),
 wanted AS (
   SELECT league, latest AS asof_date FROM lastd
   UNION ALL
@@ -218,6 +230,13 @@ WITH {_REPLIES_CTE}
 SELECT reply_id, url, status, fetched_at, reason FROM r WHERE reason IS NOT NULL
 """
 
+STANDINGS_ON_DATE_SQL = f"""
+WITH {_REPLIES_CTE}
+SELECT league, conference, division, team, team_abbv, gp, w, l, ot, pts, pts_pct, rank FROM teams
+WHERE reply_id IN (SELECT arg_max(reply_id, (fetched_at, reply_id)) FROM r
+                   WHERE coalesce(reason, 'empty') = 'empty' AND date = DATE '2026-03-15' GROUP BY league)
+"""
+
 STANDINGS_FOR_DATE_SQL = f"""
 WITH {_REPLIES_CTE}
 SELECT * FROM for_date

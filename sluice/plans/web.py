@@ -21,6 +21,7 @@ _CELLS = StructType([
     StructField("page_id", LongType()), StructField("table_index", IntegerType()),
     StructField("row_index", IntegerType()), StructField("col_index", IntegerType()),
     StructField("is_header", BooleanType()), StructField("value", StringType()),
+    StructField("in_own_row", BooleanType()),
 ])
 
 
@@ -37,16 +38,20 @@ def cells_of(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "html").mapInPandas(_parse_pages, _CELLS)
 
 
+def _page_cells(spark: SparkSession, base: str) -> DataFrame:
+    return cells_of(read_table(spark, base, "web_pages", spread_rows=True))
+
+
 def html_table_cells(spark: SparkSession, base: str) -> DataFrame:
     """Every filled grid slot of every table of every page."""
-    return cells_of(read_table(spark, base, "web_pages", spread_rows=True))
+    return _page_cells(spark, base).drop("in_own_row")
 
 
 def first_table_rows(cells: DataFrame) -> DataFrame:
     """Data rows (rows with at least one <td>) of each page's first table, slots 0-6 named."""
     first = cells.filter(F.col("table_index") == 0)
     slots = [F.max(F.when(F.col("col_index") == i, F.col("value"))).alias(name) for i, name in enumerate(VERSION_COLUMNS)]
-    rows = first.groupBy("page_id", "row_index").agg(F.count_if(~F.col("is_header")).alias("_td"), *slots) \
+    rows = first.groupBy("page_id", "row_index").agg(F.count_if(~F.col("is_header") & F.col("in_own_row")).alias("_td"), *slots) \
         .filter(F.col("_td") > 0)
     numbered = rows.withColumn("row_number", F.row_number().over(
         Window.partitionBy("page_id").orderBy("row_index")).cast("int"))
@@ -54,7 +59,7 @@ def first_table_rows(cells: DataFrame) -> DataFrame:
 
 
 def client_versions(spark: SparkSession, base: str) -> DataFrame:
-    return first_table_rows(html_table_cells(spark, base))
+    return first_table_rows(_page_cells(spark, base))
 
 
 def version_key(ver: F.Column) -> F.Column:

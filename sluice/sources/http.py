@@ -27,7 +27,8 @@ REPLY_SCHEMA = StructType([
     StructField("body", StringType()), StructField("error", StringType()),
     StructField("fetched_at", TimestampNTZType()),
 ])
-READ_ONLY = r"(?is)^\s*(select|with|show|describe|desc|explain)\b"
+READ_ONLY = (r"(?is)^\s*(select|with|show|describe|desc)\b"
+             r"(?!.*\b(insert|update|delete|merge|into|create|drop|alter|truncate|grant|revoke|call|execute)\b)[^;]*;?\s*$")
 
 
 def urllib_transport(timeout: float = 60.0):
@@ -55,6 +56,8 @@ def http_requests(requests: DataFrame, transport_factory=urllib_transport) -> Da
                                                        pdf["headers"], pdf["body"]):
                 status, text, error = None, None, None
                 try:
+                    if url is None:
+                        raise ValueError("not sent: no address, or not a single read-only statement")
                     status, text = send(method or "GET", url, json.loads(headers) if headers else {}, body)
                 except Exception as err:
                     error = f"{type(err).__name__}: {err}"
@@ -75,14 +78,15 @@ def sql_statement_requests(statements: DataFrame, endpoint: str, timeout_seconds
                            extra_headers: dict | None = None) -> DataFrame:
     """POST requests carrying read-only statements to a SQL-over-HTTP endpoint.
 
-    ``statements`` has ``request_id`` and ``statement``; statements that are not read-only are
-    dropped here, so they are never sent. Credentials belong in ``extra_headers`` supplied at
+    ``statements`` has ``request_id`` and ``statement``. Only one statement that reads, without any word
+    that could change data (not even in a quoted text), is sent. Others get no address, so that their
+    reply is an error. Credentials belong in ``extra_headers`` supplied at
     run time, never in the table.
     """
     headers = json.dumps({"Content-Type": "application/json", "Accept": "application/json", **(extra_headers or {})})
     body = F.to_json(F.struct(F.col("statement"), F.lit(timeout_seconds).alias("timeout")))
-    return statements.filter(F.col("statement").rlike(READ_ONLY)).select(
-        "request_id", F.lit("POST").alias("method"), F.lit(endpoint).alias("url"), F.lit(headers).alias("headers"),
+    return statements.select(
+        "request_id", F.lit("POST").alias("method"), F.when(F.col("statement").rlike(READ_ONLY), F.lit(endpoint)).alias("url"), F.lit(headers).alias("headers"),
         body.alias("body"))
 
 

@@ -9,17 +9,17 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+SPREAD = "sluice.spreadPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work (JSON, decoding).
+    """Deal rows over as many partitions as the setting ``sluice.spreadPartitions`` says, if it is there.
 
-    A scan yields one partition per file split, and a Parquet row group cannot be split, so a
-    small table stored as one row group would be parsed by a single task. Only then are its rows
-    redistributed; a large input already has many splits and is left as it is.
+    A Parquet row group can't be split, so a small table of one row group is decoded by a single task.
+    The setting helps then. Large tables have many splits and need no such shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get(SPREAD, None)
+    return df if partitions is None or df.isStreaming else df.repartition(int(partitions))
 
 
 def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = False) -> DataFrame:
@@ -37,8 +37,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     """Read a landed table as an append-only stream of new files.
 
     The table may be a folder of part files or a single Parquet file. A streaming file source
-    watches a folder, so a single file is watched through its parent folder with a name filter;
-    its rows are then spread over the cores, as ``spread`` does for batch reads.
+    watches a folder, so a single file is watched through its parent folder with a name filter.
     The schema is declared up front from the current data, as file streams require.
     """
     path = table_path(base, name)
@@ -47,6 +46,5 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_single_file(spark, path):
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
-        return stream.repartition(spark.sparkContext.defaultParallelism)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
     return reader.parquet(path)

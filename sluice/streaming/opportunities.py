@@ -2,13 +2,11 @@
 
 ``start_opp_file_load`` polls the landed file listing (every minute, or until caught up) and
 loads each new file version once: a ledger of loaded (path, modification time) pairs is kept
-next to the raw table, and a replayed micro-batch rewrites only its own folders. Each load
-batch lands as one file sorted by version, so a downstream stream that takes files one at a time
-still sees whole versions in arrival order (a poll's worth of drops is small enough for one
-writer).
+next to the raw table, and a replayed micro-batch rewrites only its own folders. Files are decoded
+and written in parallel; versions are ordered by their columns, not by when they arrive.
 
 ``start_opportunity_upsert`` reads the raw table as a stream and merges every micro-batch into
-the target with the keyed rules. Each merge writes a new target generation and then a commit
+the target with the keyed rules, from all records of the keys it touches. Each merge writes a new target generation and then a commit
 marker for its batch id; a batch whose id is already committed is skipped, so a replay after a
 crash leaves the target unchanged. After a commit the consumed file versions are recorded in a
 purge manifest (the staged rows themselves belong to the source table and are not deleted).
@@ -41,7 +39,7 @@ def start_opp_file_load(spark: SparkSession, base: str, store: str, trigger: dic
         versions = opp.loaded_versions(spread(df)).join(ledger, opp.VERSION, "left_anti")
         records = opp.typed_records(opp.split_csv(versions)).persist()
         valid = records.filter(F.col("reason").isNull()).select(*opp.RAW_COLUMNS)
-        write_batch(valid.coalesce(1).sortWithinPartitions(*opp.VERSION, "row_number"), f"{store}/raw", batch_id)
+        write_batch(valid, f"{store}/raw", batch_id)
         write_batch(records.filter(F.col("reason").isNotNull())
                     .select("path", "modification_time", "row_number", "reason", "raw"), f"{store}/rejects", batch_id)
         write_batch(versions.select(*opp.VERSION), f"{store}/ledger", batch_id)
@@ -73,27 +71,15 @@ TARGET_SCHEMA = ("opp_id long, company_name string, close_date date, opp_stage s
                  "last_updated_by string")
 
 
-def keyed_merge(target: DataFrame, raw_batch: DataFrame) -> DataFrame:
-    """Merge one batch of raw records (possibly several file versions) into the target."""
-    incoming = opp.last_per_batch(raw_batch).withColumns({
-        "_ord": F.lit(1), "last_updated": F.col("modification_time"),
-        "last_updated_by": F.lit(None).cast("string")})
-    prior = target.withColumns({"_ord": F.lit(0), "modification_time": F.lit(None).cast("timestamp_ntz"),
-                                "path": F.lit(None).cast("string")})
-    both = prior.unionByName(incoming.select(*prior.columns))
-    order = [F.col("_ord"), F.col("modification_time"), F.col("path")]
-    accepted = opp.accepted_changes(both, order)
-    key = F.struct("_ord", "modification_time", "path")
-    latest = F.struct("close_date", "opp_stage", "opp_desc", "opp_amount", "prob", "last_updated", "last_updated_by",
-                      "_ord")
-    agg = accepted.groupBy("opp_id").agg(
-        F.max_by(latest, key).alias("l"), F.min_by(F.struct("company_name", "opp_name"), key).alias("f"),
-        F.count(F.lit(1)).alias("n"))
-    by = (F.when(F.col("l._ord") == 0, F.col("l.last_updated_by"))
-          .when(F.col("n") == 1, F.lit(opp.INSERT_TAG)).otherwise(F.lit(opp.UPDATE_TAG)))
-    return agg.select("opp_id", "f.company_name", "l.close_date", "l.opp_stage", "f.opp_name", "l.opp_desc",
-                      "l.opp_amount", "l.prob", F.col("l.last_updated").alias("last_updated"),
-                      by.alias("last_updated_by"))
+def keyed_merge(target: DataFrame, history: DataFrame, raw_batch: DataFrame) -> DataFrame:
+    """The target after one more batch of raw records.
+
+    The batch's keys are merged anew from all their records in ``history``, which includes the batch.
+    An older file version that arrives late therefore takes its place among the others.
+    """
+    touched = raw_batch.select("opp_id").distinct()
+    merged = opp.keyed_target(opp.keyed_versions(history.join(touched, "opp_id", "left_semi")))
+    return target.join(touched, "opp_id", "left_anti").unionByName(merged)
 
 
 def last_commit(spark: SparkSession, store: str) -> int | None:
@@ -120,7 +106,9 @@ def start_opportunity_upsert(spark: SparkSession, raw_table: str, store: str, tr
         done = last_commit(spark, store)
         if done is not None and batch_id <= done:
             return
-        merged = keyed_merge(current_target(spark, store), df)
+        write_batch(df, f"{store}/history", batch_id)
+        history = read_batches(spark, f"{store}/history", RAW_SCHEMA).drop("batch_id")
+        merged = keyed_merge(current_target(spark, store), history, df)
         write_batch(merged, f"{store}/target", batch_id)
         write_batch(spark.createDataFrame([(batch_id,)], "batch long"), f"{store}/commits", batch_id)
         write_batch(df.select(*opp.VERSION).distinct(), f"{store}/purged", batch_id)

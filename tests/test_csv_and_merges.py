@@ -5,8 +5,11 @@ import gzip
 from decimal import Decimal
 
 import merge_models
+from pyspark.sql import functions as F
+
 from sluice.functions.csv_records import data_records, split_records
 from sluice.plans import opportunities as opp
+from sluice.streaming.opportunities import TARGET_SCHEMA, keyed_merge
 
 HEADER = "opp_id,company_name,close_date,opp_stage,opp_name,opp_desc,opp_amount,prob"
 
@@ -90,3 +93,44 @@ def test_keyed_replay_changes_nothing(spark):
                          (t[1], [(1, "won", 10, 5, "b")])])
     assert _norm(opp.keyed_target(opp.keyed_versions(once)).collect()) == \
         _norm(opp.keyed_target(opp.keyed_versions(again)).collect())
+
+
+def test_damaged_gzip_keeps_its_readable_records():
+    text = "a,b\n" + "".join(f"{i},{i * 7919 % 1000}\n" for i in range(5000))
+    packed = gzip.compress(text.encode())
+    found = data_records(packed[:len(packed) // 2])  # cut off on purpose
+    assert 1000 < len(found) < 5000 and found[10][2] == ["10", "190"]
+    assert len(data_records(packed + gzip.compress(b"1,2\n"))) == 5001
+
+
+def test_load_report_accounts_for_every_record(spark, sf001):
+    report = opp.opp_load_report(spark, sf001).cache()
+    assert report.filter("loaded <> superseded + inserted + updated + unchanged or (rejected > 0) <> (first_error is not null)").isEmpty()
+    assert report.count() == opp.loaded_versions(spark.read.parquet(f"{sf001}/opp_files.parquet")).count()
+    totals = report.selectExpr("sum(loaded)", "sum(rejected)", "sum(inserted)").first()
+    assert tuple(totals) == tuple(job(spark, sf001).count() for job in (
+        opp.opp_csv_load, opp.opp_csv_rejects, opp.opportunity_upsert_keyed))
+
+
+def test_stage_moves_follow_the_versions(spark, sf001):
+    stays, expected = {}, {}
+    for v in opp.opportunity_versions(spark, sf001).orderBy("opp_id", "version").collect():
+        stage, since = stays.get(v.opp_id, (v.opp_stage, v.valid_from))
+        if stage != v.opp_stage:
+            expected.setdefault((stage, v.opp_stage), []).append((v.opp_id, (v.valid_from - since).total_seconds() / 86400))
+            since = v.valid_from
+        stays[v.opp_id] = v.opp_stage, since
+    found = {(r.from_stage, r.to_stage): (r.moves, r.opportunities, round(r.mean_days, 6))
+             for r in opp.opportunity_stage_moves(spark, sf001).collect()}
+    assert found == {k: (len(m), len({i for i, _ in m}), round(sum(d for _, d in m) / len(m), 6)) for k, m in expected.items()}
+
+
+def test_late_versions_take_their_place(spark, sf001):
+    raw = opp.opp_csv_load(spark, sf001).cache()
+    times = sorted(str(r[0]) for r in raw.select("modification_time").distinct().collect())
+    late = F.col("modification_time") < F.lit(times[len(times) // 2]).cast("timestamp_ntz")
+    older, newer = raw.filter(late), raw.filter(~late)
+    target = keyed_merge(spark.createDataFrame([], TARGET_SCHEMA), newer, newer)
+    target = keyed_merge(target, raw, older).select(*opp.TARGET_COLUMNS)
+    expected = opp.opportunity_upsert_keyed(spark, sf001)
+    assert target.exceptAll(expected).isEmpty() and expected.exceptAll(target).isEmpty()

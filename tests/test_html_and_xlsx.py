@@ -5,7 +5,7 @@ import zipfile
 
 from sluice.functions.html_tables import table_cells
 from sluice.functions.xlsx import sheet_cells, stacked_table
-from sluice.plans.web import first_table_rows, version_key
+from sluice.plans.web import cells_of, first_table_rows, version_key
 
 PAGE = """<html><body><p>intro</p><table>
 <tr><th>Type</th><th>Client</th><th>Version</th><th>Min version</th><th>End version</th><th>Released</th><th>Download</th></tr>
@@ -16,7 +16,7 @@ PAGE = """<html><body><p>intro</p><table>
 
 
 def test_grid_spans_entities_and_empty_cells():
-    cells = {(t, r, c): (h, v) for t, r, c, h, v in table_cells(PAGE)}
+    cells = {(t, r, c): (h, v) for t, r, c, h, v, _ in table_cells(PAGE)}
     assert cells[(0, 1, 0)] == (False, "Driver & tools") and cells[(0, 2, 0)] == (False, "Driver & tools")
     assert cells[(0, 1, 1)][1] == "JDBC – jdbc"
     assert cells[(0, 1, 4)][1] == "n/a" and cells[(0, 1, 5)][1] == "n/a"
@@ -29,7 +29,7 @@ def test_grid_spans_entities_and_empty_cells():
 def test_first_table_binding(spark):
     rows = [(1, *c) for c in table_cells(PAGE)]
     cells = spark.createDataFrame(rows, "page_id long, table_index int, row_index int, col_index int, "
-                                        "is_header boolean, value string")
+                                        "is_header boolean, value string, in_own_row boolean")
     out = first_table_rows(cells).orderBy("row_number").collect()
     assert [(r.row_number, r.type, r.client, r.ver, r.endver, r.rel) for r in out] == [
         (1, "Driver & tools", "JDBC – jdbc", "3.10", "n/a", "n/a"), (2, "Driver & tools", "ODBC", "9.9", None, None)]
@@ -76,3 +76,11 @@ def test_stacked_tables_example():
     assert stacked_table(cells, 2, 1, 1) == [(1, "port", "north"), (1, "berths", "12")]
     assert sheet_cells(make_xlsx(rows)[:100], "boats") is None
     assert sheet_cells(make_xlsx(rows), "other") is None
+
+
+def test_rows_without_own_cells_are_no_data(spark):
+    page = ("<table><tr><td rowspan=3>a</td><td>b</td></tr><tr><th>only a heading</th></tr>"
+            "<tr><td>c</td></tr></table>")
+    pages = spark.createDataFrame([(1, page)], "page_id long, html string")
+    rows = first_table_rows(cells_of(pages)).orderBy("row_number").collect()
+    assert [(r.type, r.client) for r in rows] == [("a", "b"), ("a", "c")]

@@ -31,7 +31,9 @@ def test_replies_and_errors(spark, tmp_path):
 
 def test_only_read_only_statements_are_sent(spark):
     stmts = spark.createDataFrame([(1, "select * from customer limit 10"), (2, "delete from customer"),
-                                   (3, "  WITH x AS (select 1) select * from x")], "request_id long, statement string")
+                                   (3, "  WITH x AS (select 1) select * from x"), (4, "select 1; delete from customer"),
+                                   (5, "with x as (select 1) insert into t select * from x")], "request_id long, statement string")
     replies = http_requests(sql_statement_requests(stmts, "http://sql/api"), fake_transport).collect()
-    assert sorted(r.request_id for r in replies) == [1, 3]
-    assert all(r.status == 200 and json.loads(r.body)["data"] for r in replies)
+    sent = [r for r in replies if r.error is None]
+    assert sorted(r.request_id for r in sent) == [1, 3] and len(replies) == 5
+    assert all(r.status == 200 and json.loads(r.body)["data"] for r in sent)

@@ -12,7 +12,7 @@ CASES = [(mod, name) for mod, names in [
            "ingest_rate_per_minute", "top_campaigns_daily", "channel_click_rate_weekly"]),
     (ops, ["log_tail", "log_error_counts_hourly", "employees_below", "employees_by_title", "task_failures_recent",
            "latest_files", "stage_size_by_folder", "upcoming_runs", "recent_runs", "task_run_summary_daily"]),
-    (standings, ["standings_flatten", "standings_fetch_failures", "standings_for_date", "standings_month_change",
+    (standings, ["standings_flatten", "standings_fetch_failures", "standings_on_date", "standings_for_date", "standings_month_change",
                  "standings_slices", "division_leaders_daily"]),
     (remote, ["remote_customers", "remote_customers_latest", "remote_reply_errors"]),
 ] for name in names]
