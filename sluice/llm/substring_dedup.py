@@ -253,7 +253,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     copies = texts.join(firsts, "digest").filter("owner < doc_id")
     first_ids = materialise(texts.groupBy("digest").agg(F.min(F.struct("doc_id", "version")).alias("first"))
                             .select("first.*").distinct())
-    distinct = known.join(first_ids, ["doc_id", "version"], "left_semi")
+    distinct = materialise(known.join(first_ids, ["doc_id", "version"], "left_semi"))
     spans = (repeated_spans(distinct, shared_anchor_pieces(distinct)).unionByName(copies.select("doc_id", "version", _span(F.lit(0), F.col("most"))))
              .groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans")))
     return docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
