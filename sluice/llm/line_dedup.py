@@ -12,7 +12,7 @@ another line emit their keys, which loses no pair.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.session import materialise
@@ -49,20 +49,33 @@ def first_lines(docs: DataFrame) -> DataFrame:
             .select("line_id", "place.*", F.array_compact(F.array_distinct(F.array(*halves))).alias("halves")))
 
 
+def _total(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h))
+
+
+def _running_totals(hashes: Column) -> Column:
+    """The exclusive or of all hashes up to each place, in steps that double how far a place looks back."""
+    back = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.size(hashes))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(back, hashes, lambda totals, far: F.transform(
+        totals, lambda total, i: total.bitwiseXOR(F.coalesce(F.get(totals, i - far), F.lit(0).cast("long")))))
+
+
 def deletion_keys(lines: DataFrame) -> DataFrame:
     """The neighbourhood of each line (``line_id, place, words``): one row per key.
 
     ``role`` is ``WHOLE`` for a line's own key, ``SHORTER`` for a key with a word left out, to be met by
     whole lines, and ``SAME`` for one that lines with another word in that place share. A key is the
-    exclusive or of hashes of words with their places, so prefix sums give all keys of a line at once.
+    exclusive or of hashes of words with their places. Words behind the one left out move up by one
+    place, so running totals of what that changes give all keys of a line at once.
     """
-    word = lines.select("line_id", "place", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    line = Window.partitionBy("line_id")
-    upto = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    here, moved = F.xxhash64("i", "word"), F.xxhash64(F.col("i") - 1, "word")
-    left_out = (F.bit_xor(here).over(upto).bitwiseXOR(here)
-                .bitwiseXOR(F.bit_xor(moved).over(line)).bitwiseXOR(F.bit_xor(moved).over(upto)))
-    keyed = word.select("line_id", "place", "n", "i", left_out.alias("rest"), F.bit_xor(here).over(line).alias("whole"))
+    hashed = lines.select("line_id", "place", F.transform("words", lambda word, i: F.xxhash64(i, word)).alias("here"),
+                          F.transform("words", lambda word, i: F.xxhash64(i - 1, word)).alias("moved"))
+    change = F.zip_with("here", "moved", lambda here, moved: here.bitwiseXOR(moved))
+    word = hashed.select("line_id", "place", F.size("here").alias("n"), _total(F.col("here")).alias("whole"),
+                         _total(F.col("moved")).alias("all_moved"),
+                         F.posexplode(F.arrays_zip("here", _running_totals(change).alias("changed"))).alias("i", "word"))
+    keyed = word.select("line_id", "place", "n", "i", "whole", F.col("all_moved").bitwiseXOR(F.col("word")["here"])
+                        .bitwiseXOR(F.col("word")["changed"]).alias("rest"))
     row = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
     rows = F.array(row(SAME, F.xxhash64("n", "i", "rest")), row(SHORTER, F.xxhash64(F.col("n") - 1, "rest")),
                    F.when(F.col("i") == 0, row(WHOLE, F.xxhash64("n", "whole"))))
@@ -123,7 +136,7 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed")
     firsts = materialise(first_lines(docs))
-    kept = (firsts.join(near_repeats(docs, firsts), "line_id", "left_anti")
+    kept = (firsts.join(materialise(near_repeats(docs, firsts)), "line_id", "left_anti")
             .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
             .agg(F.array_sort(F.collect_list("line_no")).alias("_kept")))
     # One flag per line up to the last kept one, so that each line finds its own in constant time.
