@@ -71,9 +71,11 @@ def deletion_keys(lines: DataFrame) -> DataFrame:
     hashed = lines.select("line_id", "place", F.transform("words", lambda word, i: F.xxhash64(i, word)).alias("here"),
                           F.transform("words", lambda word, i: F.xxhash64(i - 1, word)).alias("moved"))
     change = F.zip_with("here", "moved", lambda here, moved: here.bitwiseXOR(moved))
-    word = hashed.select("line_id", "place", F.size("here").alias("n"), _total(F.col("here")).alias("whole"),
-                         _total(F.col("moved")).alias("all_moved"),
-                         F.posexplode(F.arrays_zip("here", _running_totals(change).alias("changed"))).alias("i", "word"))
+    # Totals of a line come before the explosion, which would compute them again for each word.
+    totals = hashed.select("line_id", "place", F.size("here").alias("n"), _total(F.col("here")).alias("whole"),
+                           _total(F.col("moved")).alias("all_moved"),
+                           F.arrays_zip("here", _running_totals(change).alias("changed")).alias("words"))
+    word = totals.select("line_id", "place", "n", "whole", "all_moved", F.posexplode("words").alias("i", "word"))
     keyed = word.select("line_id", "place", "n", "i", "whole", F.col("all_moved").bitwiseXOR(F.col("word")["here"])
                         .bitwiseXOR(F.col("word")["changed"]).alias("rest"))
     row = lambda role, key: F.struct(F.lit(role).alias("role"), key.alias("key"))
