@@ -5,9 +5,9 @@ Improved consistent weighted sampling draws from these weights so that two docum
 with a probability equal to their weighted Jaccard similarity. Draws are joined in bands; documents
 that share a band are candidates, and the exact weighted Jaccard similarity of whole texts decides.
 
-Equal texts are one node. Within a band's bucket, nodes are compared with one pivot each, never all
-with all: a pivot of the largest component there, chosen anew each round, until the bucket is one
-component or new pivots give no more links.
+Equal texts are one node. Within a band's bucket, nodes are compared with a few pivots, never all with
+all. Each round deals a bucket's nodes over twice as many shares as the last and takes a pivot from the
+largest component of each share, until all buckets are one component or new pivots give no more links.
 """
 
 from __future__ import annotations
@@ -178,12 +178,14 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width:
     labels = materialise(members.select("node", F.col("node").alias("component")).distinct())
     while True:
         placed = members.join(labels, "node")
-        groups = placed.groupBy("bucket", "component").agg(
+        several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
+        placed = placed.join(several.select("bucket"), "bucket")
+        share = F.pmod(F.xxhash64("node", F.lit(-1 - round_no)), F.lit(1 << round_no)).alias("share")
+        groups = placed.groupBy("bucket", share, "component").agg(
             F.count("*").alias("n"), F.max_by("node", F.xxhash64("node", F.lit(round_no))).alias("pivot"))
-        largest = (groups.groupBy("bucket").agg(F.max(F.struct("n", "component", "pivot")).alias("main"),
-                                                F.count("*").alias("components")).filter("components > 1"))
-        pairs = (placed.join(largest, "bucket").filter("component <> main.component")
-                 .select(F.col("node").alias("a"), F.col("main.pivot").alias("b")).distinct())
+        pivots = groups.groupBy("bucket", "share").agg(F.max(F.struct("n", "component", "pivot")).alias("main"))
+        pairs = (placed.join(pivots, "bucket").filter("component <> main.component")
+                 .select(F.least("node", "main.pivot").alias("a"), F.greatest("node", "main.pivot").alias("b")).distinct())
         pairs = materialise(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = verified(pairs, texts, idf, threshold, width)
         of = lambda end: labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
