@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sluice.functions.numbers import money
 from sluice.functions.pdf import pdf_text as decode_pdf
 from sluice.operators.ordering import top_rows, with_position
-from sluice.session import ship_package
+from sluice.session import materialise, ship_package
 from sluice.sources.tables import read_table
 
 HEADER_COLUMNS = ["invoice_number", "balance_due", "invoice_from", "invoice_date"]
@@ -81,9 +81,10 @@ def item_fields(line: F.Column) -> dict[str, F.Column]:
 
 def three_line_items(headers: DataFrame) -> DataFrame:
     """The three-line rule: exactly the three lines after the first line ending in ``Amount``."""
-    t = _lf(F.col("parsed_text"))
-    block = r"(?d)Amount\n(.*)\n(.*)\n(.*)"
-    lines = F.when(t.rlike(block), F.array(*[F.regexp_extract(t, block, i) for i in (1, 2, 3)]))
+    text_lines = F.split(_lf(F.col("parsed_text")), "\n")
+    heading = F.array_min(F.transform(text_lines, lambda x, i: F.when(x.endswith("Amount"), i)))
+    following = F.slice(text_lines, heading + 2, 3)
+    lines = F.when(F.size(following) == 3, following)
     exploded = headers.select("*", F.posexplode(lines).alias("item_index", "line"))
     return exploded.withColumns(item_fields(F.col("line")))
 
@@ -151,7 +152,7 @@ def monthly_spend(spark: SparkSession, base: str) -> DataFrame:
 def spend_by_sender_month(spark: SparkSession, base: str) -> DataFrame:
     """Spend per sender and month over real items, one file kept per invoice number (earliest
     modification time, then path); files without a number are all kept."""
-    headers = _headers(spark, base)
+    headers = materialise(_headers(spark, base))  # read more than once
     numbered = headers.filter(F.col("invoice_number").isNotNull())
     keep = numbered.groupBy("invoice_number").agg(
         F.min_by("path", F.struct("modification_time", "path")).alias("path"))
@@ -165,7 +166,7 @@ def spend_by_sender_month(spark: SparkSession, base: str) -> DataFrame:
 
 def invoice_balance_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Invoices whose stated balance is missing or differs from the sum of their item totals."""
-    headers = _headers(spark, base)
+    headers = materialise(_headers(spark, base))  # read more than once
     sums = all_items(headers).groupBy("path").agg(F.sum("item_total_cost").alias("item_sum"),
                                                  F.count(F.lit(1)).alias("items"))
     joined = headers.select("path", "invoice_number", "balance_due").join(sums, "path", "left")

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pdf_writer import make_pdf
 from sluice.functions.pdf import pdf_text
+from sluice.plans import invoices
 from sluice.plans.invoices import all_items, decode_files, header_fields, three_line_items
 
 INVOICE = ["INVOICE", "# 1042", "Harbor Supply", "Bill To:", "Mar 05, 2024", "$71.50", "Item Quantity Rate Amount",
@@ -63,3 +64,18 @@ def test_no_heading_gives_no_items(spark):
     texts = _texts(spark, [other])
     assert three_line_items(texts).count() == 0 and all_items(texts).count() == 0
     assert texts.collect()[0].invoice_number == 1042
+
+
+def test_reports_over_stored_files(spark, tmp_path):
+    wrong = ["$99.00" if x == "$71.50" else x for x in INVOICE]
+    other = [x.replace("1042", "7") for x in INVOICE]
+    _files(spark, [make_pdf(x) for x in (INVOICE, wrong, other)]).write.parquet(str(tmp_path / "invoice_files.parquet"))
+    report = lambda job: [tuple(r) for r in job(spark, str(tmp_path)).collect()]
+    assert report(invoices.item_quantities) == [(1, "small ring", 9), (2, "red widget", 6), (3, "blue bolt", 3)]
+    assert report(invoices.top_items_by_spend) == [
+        (1, "blue bolt", Decimal("150.00")), (2, "red widget", Decimal("60.00")), (3, "small ring", Decimal("4.50"))]
+    month = dt.date(2024, 3, 1)
+    assert report(invoices.monthly_spend) == [(month, Decimal("214.50"))]
+    assert report(invoices.spend_by_sender_month) == [("Harbor Supply", month, 2, 6, Decimal("143.00"))]
+    assert report(invoices.invoice_balance_mismatch) == [("inv/1.pdf", 1042, Decimal("99.00"), Decimal("71.50"), 3)]
+    assert report(invoices.duplicate_invoices) == [(1042, 2, "inv/0.pdf", False)]
