@@ -5,9 +5,10 @@ Improved consistent weighted sampling draws from these weights so that two docum
 with a probability equal to their weighted Jaccard similarity. Draws are joined in bands; documents
 that share a band are candidates, and the exact weighted Jaccard similarity of whole texts decides.
 
-Equal texts are one node. Within a band's bucket, nodes are compared with a few pivots, never all with
-all. Each round deals a bucket's nodes over twice as many shares as the last and takes a pivot from the
-largest component of each share, until all buckets are one component or new pivots give no more links.
+Equal texts are one node. Within a band's bucket, nodes are first compared with a few pivots, which joins
+large groups of copies. Each round deals a bucket's nodes over twice as many shares as the last and takes a
+pivot from the largest component of each share. Texts of buckets that still hold several components are
+then searched exactly: two similar texts must have one of their rarest shingles in common.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ WIDTH = 5
 THRESHOLD = 0.8
 BANDS, DRAWS = 7, 2  # a pair at 0.8 shares a band with probability 1 - (1 - 0.8**2)**7 = 0.999
 IDF_BITS = 17
+PIVOT_ROUNDS = 3
 LEAST_IDF = 0.75  # copies raise the frequency of their own shingles, which must not hide them
 _ROW_SHIFT = np.uint64(48)
 _TABLE = 1 << 16
+_SLACK = 1e-5  # for rounded sums of weights
 
 
 def document_frequencies(docs: DataFrame, width: int = WIDTH) -> tuple[np.ndarray, int]:
@@ -155,6 +158,65 @@ def verified(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: flo
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
+def rare_shingles(texts: DataFrame, counts: np.ndarray, idf: np.ndarray, threshold: float, width: int) -> DataFrame:
+    """The rarest shingles of each text (``node, component, text``), one of which every similar text has too.
+
+    All texts order their shingles alike, rare ones first. ``rest`` is the weight of a shingle and those
+    behind it, ``total`` that of the text. What two texts share starts at their first common shingle, so
+    it weighs no more than either ``rest`` there, and a similar text shares ``threshold`` of ``total``.
+    ``before`` and ``second`` are the two shingles ahead of each.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((counts, idf))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency, weight_of = shared.value
+        for batch in batches:
+            for start, data, offsets in text_blocks(batch.column(2)):
+                keys, n = _counted_shingles(data, offsets, width)
+                if not len(keys):
+                    continue
+                rows, bucket = (keys >> _ROW_SHIFT).astype(np.int64), _idf_bucket(keys)
+                order = np.lexsort((keys, frequency[bucket], rows))  # rows stay in place
+                weights = (n * weight_of[bucket].astype(np.float64))[order]
+                total = np.bincount(rows, weights, len(offsets) - 1)
+                before = np.cumsum(weights) - weights
+                rest = total[rows] - (before - (np.cumsum(total) - total)[rows])
+                kept = np.flatnonzero(rest >= total[rows] * threshold * (1 - _SLACK))
+                own, of = pa.array(rows[kept] + start), rows[kept]
+                shingles = (keys[order][kept] & np.uint64((1 << 48) - 1)).view(np.int64)
+                ahead = [pa.array(np.roll(shingles, k), mask=np.roll(of, k) != of) for k in (1, 2)]
+                for k in (1, 2):  # the first rows have none of the last row's, should it be the same text
+                    ahead[k - 1] = pa.concat_arrays([pa.nulls(min(k, len(of)), pa.int64()), ahead[k - 1][k:]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles), batch.column(0).take(own), batch.column(1).take(own), pa.array(rest[kept]),
+                     pa.array(total[of]), *ahead], ["shingle", "node", "component", "rest", "total", "before", "second"])
+
+    return texts.select("node", "component", "text").mapInArrow(
+        choose, "shingle long, node long, component long, rest double, total double, before long, second long")
+
+
+def pairs_between_components(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a, b``) of different components among which are all that are similar enough.
+
+    At each shingle, the nodes of its largest component are not compared with each other. Two texts that
+    also share one of the shingles just ahead have met there already.
+    """
+    rare = materialise(rare)
+    sizes = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    mixed = materialise(sizes.groupBy("shingle").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+        .filter("components > 1").select("shingle", "main"))
+    met = materialise(rare.join(mixed, "shingle"))
+    x, y = met.filter("component <> main").alias("x"), met.alias("y")
+    least_common = (F.col("x.total") + F.col("y.total")) * (threshold / (1 + threshold) * (1 - _SLACK))
+    met_before = F.expr("coalesce(x.before = y.before or x.before = y.second or x.second = y.before"
+                        " or x.second = y.second, false)")
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                  & (F.least("x.rest", "y.rest") >= least_common) & once & ~met_before).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH) -> DataFrame:
     """One row per document: ``doc_id``, ``node``, ``class_id`` and ``class_size``.
 
@@ -165,7 +227,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width:
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("node"), "text")
-    idf = damped_idf(*document_frequencies(docs, width))
+    counts, n_docs = document_frequencies(docs, width)
+    idf = damped_idf(counts, n_docs)
     sampled = materialise(band_table(docs, idf, width))
     nodes = sampled.filter("bands is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
@@ -174,29 +237,31 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, width:
     members = materialise(buckets.join(crowded, "bucket"))
     texts = materialise(docs.join(members.select("doc_id", "node").distinct(), ["doc_id", "node"])
                         .dropDuplicates(["node"]).select("node", "text"))
-    tried, round_no = None, 0
     labels = materialise(members.select("node", F.col("node").alias("component")).distinct())
-    while True:
+    tried = None
+    for round_no in range(PIVOT_ROUNDS + 1):
         placed = members.join(labels, "node")
         several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
         placed = placed.join(several.select("bucket"), "bucket")
-        share = F.pmod(F.xxhash64("node", F.lit(-1 - round_no)), F.lit(1 << round_no)).alias("share")
-        groups = placed.groupBy("bucket", share, "component").agg(
-            F.count("*").alias("n"), F.max_by("node", F.xxhash64("node", F.lit(round_no))).alias("pivot"))
-        pivots = groups.groupBy("bucket", "share").agg(F.max(F.struct("n", "component", "pivot")).alias("main"))
-        pairs = (placed.join(pivots, "bucket").filter("component <> main.component")
-                 .select(F.least("node", "main.pivot").alias("a"), F.greatest("node", "main.pivot").alias("b")).distinct())
+        if round_no < PIVOT_ROUNDS:
+            share = F.pmod(F.xxhash64("node", F.lit(-1 - round_no)), F.lit(1 << round_no)).alias("share")
+            groups = placed.groupBy("bucket", share, "component").agg(
+                F.count("*").alias("n"), F.max_by("node", F.xxhash64("node", F.lit(round_no))).alias("pivot"))
+            pivots = groups.groupBy("bucket", "share").agg(F.max(F.struct("n", "component", "pivot")).alias("main"))
+            pairs = (placed.join(pivots, "bucket").filter("component <> main.component")
+                     .select(F.least("node", "main.pivot").alias("a"), F.greatest("node", "main.pivot").alias("b")).distinct())
+        else:
+            unsettled = texts.join(placed.select("node", "component").distinct(), "node")
+            pairs = pairs_between_components(rare_shingles(unsettled, counts, idf, threshold, width), threshold)
         pairs = materialise(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = verified(pairs, texts, idf, threshold, width)
         of = lambda end: labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
         links = materialise(found.join(of("a"), "a").join(of("b"), "b").select(
             F.col("a_component").alias("a"), F.col("b_component").alias("b")).distinct())
-        if links.isEmpty() and round_no:
-            break
         merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("_merged"))
         labels = materialise(labels.join(merged, "component", "left").select(
             "node", F.coalesce("_merged", "component").alias("component")))
-        tried, round_no = pairs if tried is None else tried.union(pairs), round_no + 1
+        tried = pairs if tried is None else tried.union(pairs)
     classed = (sampled.join(labels, "node", "left")
                .select("doc_id", "node", "bands", F.coalesce("component", "node").alias("component")))
     sizes = classed.filter("bands is not null").groupBy("component").agg(

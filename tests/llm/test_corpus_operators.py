@@ -123,6 +123,18 @@ def test_near_copies_share_a_class(docs, none):
     assert near_dedup.near_duplicate_classes(none).count() == 0
 
 
+def test_near_copies_among_many_texts_on_one_template(spark):
+    """Texts on a template are too unlike to join, but crowd the buckets in which the near copies meet."""
+    rng = random.Random(9)
+    template, texts = _words(rng, 85), []
+    for _ in range(150):
+        own = _words(rng, 18)
+        texts += [f"{template} {own}", f"{template} {own} {_words(rng, 3)}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(table).collect()}
+    assert found == {i: i - i % 2 for i in range(300)}
+
+
 def test_suffixes_are_in_order():
     rng = random.Random(2)
     for _ in range(500):
