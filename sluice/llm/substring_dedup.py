@@ -6,6 +6,8 @@ equal anchors, so strings need to be compared only where documents share an anch
 shared anchor that hold all its strings are a piece of text. Equal pieces are reduced to their first
 document. Different pieces can share a string only if they also agree in the 17 bytes before or behind the
 anchor. Those that do are sorted together in one suffix array, in which equal strings stand side by side.
+Where a widespread passage begins or ends, more pieces agree than one array should hold. Their strings are
+grouped by hash instead, which keeps only the first document of each string before rows are exchanged.
 
 The suffix array is built by Lyndon grouping. Each suffix starts with a longest Lyndon word and goes on
 with a smaller suffix. Suffixes with the same word form a group, the words order the groups, and going up
@@ -29,6 +31,7 @@ from sluice.sources.tables import read_table
 LENGTH = 50
 ANCHOR = 16
 HALF = (LENGTH - ANCHOR) // 2  # a string has so many bytes before its anchor, or behind it
+MOST_SORTED = 200  # pieces in one suffix array
 _PLACE_BITS = 28  # of a byte within a block
 
 
@@ -163,6 +166,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(pieces, pa.binary())], ["half", "piece_id", "owner", "piece"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, text, cuts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            data, cuts = np.frombuffer(text.as_py().encode(), np.uint8), cuts.values.flatten()
+            counts = cuts[3].to_numpy() - LENGTH + 1
+            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            begin = np.repeat(cuts[2].to_numpy(), counts) + at
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(span_hashes(data, begin, begin + LENGTH).view(np.int64)),
+                 pa.array(np.repeat(cuts[1].to_numpy(), counts)), pa.array(at), pa.array([doc_id] * len(at), pa.int64())],
+                ["string", "piece_id", "at", "owner"])
+
+
 def _sorted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -210,24 +226,46 @@ def shared_anchor_pieces(texts: DataFrame) -> DataFrame:
         _shared_pieces, "doc_id long, version long, start long, size long, piece_id long, halves array<long>"))
 
 
+def shared_halves(pieces: DataFrame) -> DataFrame:
+    """``half, crowded`` of the halves that several ``pieces`` have; crowded ones are too many for one array."""
+    return (pieces.select("piece_id", F.explode("halves").alias("half")).groupBy("half")
+            .agg(F.min("piece_id").alias("a"), F.max("piece_id").alias("b"), F.count("*").alias("n"))
+            .filter("a < b").select("half", (F.col("n") > MOST_SORTED).alias("crowded")))
+
+
+def earlier_strings(strings: DataFrame) -> DataFrame:
+    """Runs of ``strings`` that an earlier owner has too: ``piece_id, first, last``."""
+    least = (strings.groupBy("string").agg(F.min("owner").alias("least"), F.max("owner").alias("most"))
+             .filter("least < most").select("string", "least"))
+    found = (strings.join(least, "string").filter("least < owner").groupBy("piece_id")
+             .agg(F.sort_array(F.collect_set("at")).alias("at")))
+    edge = lambda step: F.filter("at", lambda x: ~F.array_contains("at", x + F.lit(step).cast("long")))
+    return found.select("piece_id", F.inline(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))))
+
+
 def repeated_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Runs of starts of strings that an earlier document has: ``doc_id, version, span``.
 
-    Pieces count as equal if their 64-bit hashes are. Bytes are cut from the texts only for pieces that
+    Pieces, and strings in crowded halves, count as equal if their 64-bit hashes are. Bytes are cut from the texts only for pieces that
     are partly like another one.
     """
     pieces = materialise(places.groupBy("piece_id").agg(
         F.min(F.struct("doc_id", "version", "start", "size", "halves")).alias("first")).select("piece_id", "first.*"))
-    half = F.explode("halves").alias("half")
-    shared = materialise(pieces.select("piece_id", half).groupBy("half")
-                         .agg(F.min("piece_id").alias("a"), F.max("piece_id").alias("b")).filter("a < b").select("half"))
-    cuts = materialise(pieces.select("doc_id", "version", "piece_id", "start", "size", half).join(shared, "half")
-                       .groupBy("doc_id", "version")
-                       .agg(F.collect_list(F.struct("half", "piece_id", "start", "size")).alias("cuts")))
-    alike = (texts.join(cuts, ["doc_id", "version"]).select("doc_id", "text", "cuts")
-             .mapInArrow(_cut, "half long, piece_id long, owner long, piece binary"))
+    shared = materialise(shared_halves(pieces))
+    halves = pieces.select("doc_id", "version", "piece_id", "start", "size", F.explode("halves").alias("half")).join(shared, "half")
+
+    def with_cuts(chosen: DataFrame) -> DataFrame:
+        cuts = materialise(chosen.groupBy("doc_id", "version").agg(
+            F.collect_list(F.struct("half", "piece_id", "start", "size")).alias("cuts")))
+        return texts.join(cuts, ["doc_id", "version"]).select("doc_id", "text", "cuts")
+
+    alike = with_cuts(halves.filter("not crowded")).mapInArrow(
+        _cut, "half long, piece_id long, owner long, piece binary")
+    strings = materialise(with_cuts(halves.filter("crowded").dropDuplicates(["piece_id"])).mapInArrow(
+        _strings, "string long, piece_id long, at long, owner long"))
     partly = materialise(alike.groupBy("half").agg(F.collect_list(F.struct("piece_id", "piece", "owner")).alias("pieces"))
-                         .select("pieces").mapInArrow(_sorted_pieces, "piece_id long, first long, last long"))
+                         .select("pieces").mapInArrow(_sorted_pieces, "piece_id long, first long, last long")
+                         .unionByName(earlier_strings(strings)))
     start, owners = F.col("start"), pieces.select("piece_id", F.col("doc_id").alias("owner"))
     return materialise(
         places.join(owners, "piece_id").filter("owner < doc_id")

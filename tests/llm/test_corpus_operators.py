@@ -155,6 +155,26 @@ def test_repeated_strings_go(docs, rows, none):
     assert substring_dedup.remove_repeated_strings(none).count() == 0
 
 
+def test_passage_with_many_surroundings_goes(spark):
+    rng = random.Random(12)
+    passages, n = [_words(rng, 25) for _ in range(5)], 2 * substring_dedup.MOST_SORTED
+    texts = [" ".join(f"{_words(rng, 15)} {passage}" for passage in passages) for _ in range(n)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in substring_dedup.remove_repeated_strings(table).collect()}
+    seen = set()
+    for doc_id, text in enumerate(texts):
+        strings = [text[k:k + 50] for k in range(len(text) - 49)]
+        gone = {j for k, s in enumerate(strings) if s in seen for j in range(k, k + 50)}
+        seen.update(strings)
+        assert bytes(found[doc_id].kept).decode() == "".join(c for j, c in enumerate(text) if j not in gone)
+    places = substring_dedup.shared_anchor_pieces(table.select("doc_id", F.lit(0).cast("long").alias("version"), "text"))
+    pieces = places.dropDuplicates(["piece_id"])
+    sizes = (pieces.select(F.explode("halves").alias("half")).join(substring_dedup.shared_halves(pieces), "half")
+             .groupBy("half", "crowded").count().collect())
+    assert any(r.crowded for r in sizes)
+    assert all(r["count"] <= substring_dedup.MOST_SORTED for r in sizes if not r.crowded)
+
+
 def test_fingerprints_tell_versions_from_other_texts(docs, rows, none):
     found = {r.doc_id: r for r in fingerprints.compare_versions(docs).collect()}
     assert found[24].fingerprint == found[0].fingerprint != found[25].fingerprint
