@@ -5,7 +5,8 @@ lookup table: every digest is added to one cell in each of three parts, and a ce
 or of its digests, each of which ends in a checksum. Subtracting two tables, again by exclusive or,
 cancels what both texts have. A cell left with a single digest reveals it; taking that digest out of its other cells
 reveals more, until all differences are known. Too many differences stop this. Then the digests are
-dealt over many tables, enough for the size of both texts, and each that still fails is made larger.
+dealt over many tables, enough for the size of both texts, and each that still fails is made larger, with
+cells chosen by other bits. What no table gives is found by comparing the few digests themselves.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from sluice.sources.tables import read_table
 
 PARTS = 3
 CELLS = 4  # in each part of a fingerprint
-LARGER = (4, 8, 16, 64, 256)  # sizes that a table of about LOAD differences goes through
+# Sizes that a table of about LOAD differences goes through, and the first bit of the hash that chooses cells.
+# Together they use all 40 bits, so no two digests share their cells at every size.
+LARGER = ((4, 0), (8, 6), (16, 15), (64, 22), (256, 0))
 LOAD = 3
 ROUNDS = 12
 CHECK_BITS = 24
@@ -52,16 +55,19 @@ def _added(cell: Column, place: Column, digests: Column, cells: int) -> Column:
     return F.aggregate(digests, cell, add)
 
 
-def _places(cells: int) -> Column:
+def _places(cells: int, first: int) -> Column:
     """The place of every cell: which bits of a digest choose within its part, and their value there."""
     bits = cells.bit_length() - 1
     return F.transform(F.sequence(F.lit(0), F.lit(PARTS * cells - 1)), lambda i: F.struct(
-        (CHECK_BITS + F.floor(i / cells) * bits).cast("int").alias("bit"), (i % cells).cast("long").alias("number")))
+        (CHECK_BITS + first + F.floor(i / cells) * bits).cast("int").alias("bit"), (i % cells).cast("long").alias("number")))
 
 
-def sketch(digests: Column, cells: int = CELLS) -> Column:
-    """The lookup table of a set of digests, with a power of two of ``cells`` in each part."""
-    return F.transform(_places(cells), lambda place: _added(F.lit(0).cast("long"), place, digests, cells))
+def sketch(digests: Column, cells: int = CELLS, first: int = 0) -> Column:
+    """The lookup table of a set of digests, with a power of two of ``cells`` in each part.
+
+    Bits of the hash from ``first`` on choose the cells.
+    """
+    return F.transform(_places(cells, first), lambda place: _added(F.lit(0).cast("long"), place, digests, cells))
 
 
 def subtract(a: Column, b: Column) -> Column:
@@ -69,7 +75,7 @@ def subtract(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
 
 
-def peel(table: Column, cells: int = CELLS) -> Column:
+def peel(table: Column, cells: int = CELLS, first: int = 0) -> Column:
     """The digests in a subtracted table, or null if they can't all be recovered."""
     def single(cell: Column) -> Column:
         check = cell.bitwiseAND(F.lit((1 << CHECK_BITS) - 1))
@@ -79,7 +85,7 @@ def peel(table: Column, cells: int = CELLS) -> Column:
         return F.struct(left.alias("cells"), F.array_distinct(F.filter(left, single)).alias("new"), found.alias("found"))
 
     def step(now: Column, _: Column) -> Column:
-        left = F.zip_with(now["cells"], _places(cells), lambda cell, place: _added(cell, place, now["new"], cells))
+        left = F.zip_with(now["cells"], _places(cells, first), lambda cell, place: _added(cell, place, now["new"], cells))
         return F.when(F.size(now["new"]) == 0, now).otherwise(
             let(left, lambda rest: state(rest, F.concat(now["found"], now["new"]))))
 
@@ -89,8 +95,9 @@ def peel(table: Column, cells: int = CELLS) -> Column:
 
 
 def _retried(a: Column, b: Column) -> Column:
-    """Differences of two small sets of digests, by ever larger tables."""
-    return F.coalesce(*(peel(subtract(sketch(a, cells), sketch(b, cells)), cells) for cells in LARGER))
+    """Differences of two small sets of digests, by ever larger tables and at last by the sets themselves."""
+    return F.coalesce(*(peel(subtract(sketch(a, *size), sketch(b, *size)), *size) for size in LARGER),
+                      F.concat(F.array_except(a, b), F.array_except(b, a)))
 
 
 def differences(a: Column, b: Column, table_a: Column, table_b: Column) -> Column:
@@ -100,11 +107,12 @@ def differences(a: Column, b: Column, table_a: Column, table_b: Column) -> Colum
         return F.struct(own(a).alias("a"), own(b).alias("b"))
 
     def dealt(groups: Column) -> Column:
-        # Two levels of as many groups each, so that every digest is looked at a few times only.
+        # Two levels of as many groups each, so that every digest is looked at a few times only. The second
+        # goes by the checksum, whose bits choose no cells.
         each = F.sequence(F.lit(0), groups - 1)
         return F.flatten(F.transform(each, lambda g: let(
             share(a, b, groups, g, F.xxhash64), lambda part: F.flatten(F.transform(each, lambda h: let(
-                share(part["a"], part["b"], groups, h, lambda d: F.shiftright(d, CHECK_BITS)),
+                share(part["a"], part["b"], groups, h, lambda d: d.bitwiseAND(F.lit((1 << CHECK_BITS) - 1))),
                 lambda few: _retried(few["a"], few["b"])))))))
 
     groups = F.ceil(F.sqrt((F.size(a) + F.size(b)) / F.lit(LOAD))).cast("int")

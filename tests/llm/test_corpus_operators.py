@@ -175,6 +175,16 @@ def test_passage_with_many_surroundings_goes(spark):
     assert all(r["count"] <= substring_dedup.MOST_SORTED for r in sizes if not r.crowded)
 
 
+def test_digests_with_equal_low_bits_are_told_apart(spark):
+    hashes = [5, 5 | 1 << 30, 5 | 1 << 35, 5 | 1 << 39]
+    digest = lambda h: F.shiftleft(F.lit(h).cast("long"), fingerprints.CHECK_BITS).bitwiseOR(
+        fingerprints._checksum(F.lit(h).cast("long")))
+    row = spark.range(1).select(F.array(*map(digest, hashes[:2])).alias("a"), F.array(*map(digest, hashes[1:])).alias("b"))
+    found = row.select("a", "b", fingerprints.differences(
+        F.col("a"), F.col("b"), fingerprints.sketch(F.col("a")), fingerprints.sketch(F.col("b"))).alias("found")).first()
+    assert found.found is not None and set(found.found) == set(found.a) ^ set(found.b)
+
+
 def test_fingerprints_tell_versions_from_other_texts(docs, rows, none):
     found = {r.doc_id: r for r in fingerprints.compare_versions(docs).collect()}
     assert found[24].fingerprint == found[0].fingerprint != found[25].fingerprint
