@@ -23,6 +23,7 @@ HEX = r"[0-9a-f]{24,}"
 STRING = r"[A-Za-z0-9+/_=-]{20,}"  # also holds all access keys and hexadecimal strings
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+SIZE = len(ALPHABET) + 1
 LEAST_EVIDENCE = 14.0  # about the log of a million: ordinary strings are so much more frequent
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -69,28 +70,26 @@ def _spans(found: Column, kind: str) -> Column:
         match["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), match["end"].alias("end")))
 
 
-def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
-
-
-def _codes(text: Column) -> Column:
-    """The place of every character in ``ALPHABET``, from 1; 0 for others."""
-    return F.transform(_characters(text), lambda c: F.instr(F.lit(ALPHABET), c))
+def _pairs(text: Column) -> Column:
+    """The numbers of all pairs of adjacent characters; a character's own is its place in ``ALPHABET``, or 0."""
+    codes = F.transform(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)), lambda c: F.instr(F.lit(ALPHABET), c))
+    return let(codes, lambda known: F.zip_with(
+        F.slice(known, 1, F.greatest(F.size(known) - 1, F.lit(0))), F.slice(known, 2, F.size(known)),
+        lambda a, b: a * SIZE + b))
 
 
 def labelled_strings(spark: SparkSession, random_strings: int = 4000) -> DataFrame:
     """Labelled samples, ``text`` and ``random`` (1 or 0).
 
-    Ordinary ones are the names of Spark's functions and settings, the words that describe these, joined as in
-    identifiers, and lines of one repeated character. Random ones are digests in the usual alphabets.
+    Ordinary ones are the names of Spark's functions and settings and the words that describe these, joined as
+    in identifiers. Random ones are digests in the usual alphabets.
     """
     settings = spark.sql("SET -v")
     words = F.regexp_extract_all("meaning", F.lit("[A-Za-z]{2,}[0-9]{0,3}"), F.lit(0))
     joined = F.explode(F.array(F.array_join(words, "_"), F.array_join(words, "-"), F.array_join(words, "/"),
                                F.array_join(F.transform(words, F.initcap), ""), F.upper(F.array_join(words, "_"))))
     ordinary = (spark.sql("SHOW SYSTEM FUNCTIONS").select(F.col("function").alias("text"))
-                .union(settings.select(F.explode(F.split("key", "[.]")))).union(settings.select(joined))
-                .union(spark.range(1).select(F.explode(_characters(F.lit(ALPHABET)))).select(F.repeat("col", F.lit(80)))))
+                .union(settings.select(F.explode(F.split("key", "[.]")))).union(settings.select(joined)))
     digest = F.sha2(F.col("id").cast("string"), 512)
     in_base64 = F.base64(F.unhex(digest))
     alphabets = F.array(digest, in_base64, F.translate(in_base64, "+/=", "-_"), F.translate(in_base64, "+/=", ""),
@@ -104,27 +103,23 @@ def train_models(labelled: DataFrame, smoothing: float = 0.5) -> list[float]:
 
     Learnt from ``text`` and ``random`` (1 or 0). Rows without text or label don't count.
     """
-    size = len(ALPHABET) + 1
-    codes = labelled.filter("text is not null and random in (0, 1)").select("random", _codes(F.col("text")).alias("codes"))
-    pairs = F.zip_with(F.slice("codes", 1, F.greatest(F.size("codes") - 1, F.lit(0))),
-                       F.slice("codes", 2, F.size("codes")), lambda a, b: a * size + b)
-    counts = [[smoothing] * size ** 2 for _ in range(2)]
-    # One row for each pair of characters and label at most.
-    for label, pair, n in codes.select("random", F.explode(pairs).alias("pair")).groupBy("random", "pair").count().collect():
+    usable = labelled.filter("text is not null and random in (0, 1)")
+    pairs = usable.select("random", F.explode(_pairs(F.col("text"))).alias("pair"))
+    counts = [[smoothing] * SIZE ** 2 for _ in range(2)]
+    for label, pair, n in pairs.groupBy("random", "pair").count().collect():  # one row for each pair and label at most
         counts[label][pair] += n
-    ordinary, random = ([math.log(n / sum(model[i - i % size:i - i % size + size])) for i, n in enumerate(model)]
+    ordinary, random = ([math.log(n / sum(model[i - i % SIZE:i - i % SIZE + SIZE])) for i, n in enumerate(model)]
                         for model in counts)
     return [r - o for o, r in zip(ordinary, random)]
 
 
 def evidence(text: Column, ratios: list[float]) -> Column:
-    """Log-likelihood ratio of a string: above 0 if the model of random strings explains it better."""
-    size = len(ALPHABET) + 1
+    """Log-likelihood ratio of a string: above 0 if the model of random strings explains it better.
+
+    A pair of characters counts once, so lines of dashes and other repetition give no evidence.
+    """
     table = F.split(F.lit(",".join(f"{ratio:.5f}" for ratio in ratios)), ",").cast("array<double>")
-    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("sum"))
-    return F.aggregate(_codes(text), start, lambda state, code: F.struct(
-        code.alias("last"), (state["sum"] + F.coalesce(F.get(table, state["last"] * size + code), F.lit(0.0))).alias("sum")),
-        lambda state: state["sum"])
+    return F.aggregate(F.array_distinct(_pairs(text)), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
 
 
 def secret_spans(text: Column, ratios: list[float], least_evidence: float = LEAST_EVIDENCE) -> Column:
