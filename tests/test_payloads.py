@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 from sluice.functions.numbers import exact_amount
-from sluice.functions.payloads import parse_messages, typed_events
+from sluice.functions.payloads import FIELDS, TYPED_FIELDS, parse_messages, typed_events
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -64,3 +64,18 @@ def test_every_message_is_typed_or_rejected(spark):
     assert {r.value: r.reason for r in parsed.collect()} == reasons
     total = parsed.agg(F.try_sum(exact_amount("cost")).cast("double")).first()[0]
     assert total == 10000000000000.0000001
+
+
+def test_costs_need_the_form_of_a_number(spark):
+    # Payloads made up for the test.
+    costs = {"5d": None, "1.5f": None, "0x1p3": None, "NaN": None, "Infinity": None, "": None, " 1.5 ": 1.5, "1e2": 100.0, ".5": 0.5, "-2.": -2.0}
+    values = [f'{{"ad_id": 1, "timestamp": 1767225600, "cost": "{text}"}}' for text in costs]
+    assert [r.cost for r in parse_messages(_messages(spark, values)).orderBy("offset").collect()] == list(costs.values())
+
+
+def test_every_field_is_read_once(spark):
+    plan = typed_events(_messages(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1
+    for field in FIELDS:
+        assert plan.count(f"$.{field}") == 1, plan
+    assert plan.count("schemaOfVariant(") == len(TYPED_FIELDS)
