@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.json_fields import doc, elements, is_array_at, is_object, long_at, rounded_long_at, text_at
 from sluice.functions.timefns import add_months_end_aware
-from sluice.session import materialise
+from sluice.session import materialise, new_run_dir
+from sluice.sources.stored import overwrite_table
 from sluice.sources.tables import read_table
 
 TEAM_COLUMNS = ["conference", "division", "team", "team_abbv", "gp", "w", "l", "ot", "pts", "pts_pct", "rank"]
@@ -77,12 +78,16 @@ def _stored_replies(spark: SparkSession, base: str) -> DataFrame:
     return materialise(usable_replies(_replies(spark, base)))
 
 
-def standings_flatten(spark: SparkSession, base: str) -> DataFrame:
-    """One typed row per team per usable reply, listed by league, conference, points desc, gp."""
-    rows = team_rows(usable_replies(_replies(spark, base)))
-    ordered = rows.orderBy(F.col("league").asc_nulls_last(), F.col("conference").asc_nulls_last(),
-                           F.col("pts").desc_nulls_first(), F.col("gp").asc_nulls_last())
-    return ordered.select("reply_id", "date", "league", *TEAM_COLUMNS)
+def standings_flatten(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Overwrite the stored standings with one typed row per team per usable reply, and list them.
+
+    The rows replace those of ``table`` in one step, so its readers never see half of them. Without a
+    ``table`` they go to a new one. They are listed by league, conference, points (most first) and games played.
+    """
+    rows = team_rows(usable_replies(_replies(spark, base))).select("reply_id", "date", "league", *TEAM_COLUMNS)
+    stored = overwrite_table(rows, table or new_run_dir(spark, "standings"))
+    return stored.orderBy(F.col("league").asc_nulls_last(), F.col("conference").asc_nulls_last(),
+                          F.col("pts").desc_nulls_first(), F.col("gp").asc_nulls_last())
 
 
 def standings_on_date(spark: SparkSession, base: str, asof: dt.date = dt.date(2026, 3, 15)) -> DataFrame:

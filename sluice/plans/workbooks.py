@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from sluice.functions.xlsx import sheet_cells, stacked_table
-from sluice.session import ship_package
+from sluice.session import materialise, new_run_dir, ship_package
+from sluice.sources.stored import overwrite_table
 from sluice.sources.tables import read_table
 
 _ROWS = StructType([
@@ -46,17 +47,20 @@ def stacked_rows(files: DataFrame, sheet: str, table_number: int, table_gap: int
 
 
 def load_excel_table(files: DataFrame, target: str, sheet: str = "boats", table_number: int = 1,
-                     table_gap: int = 0, rows_to_skip: int = 0) -> DataFrame:
-    """Overwrite ``target`` with the chosen table of every workbook; returns the unreadable files."""
-    rows = stacked_rows(files, sheet, table_number, table_gap, rows_to_skip)
-    rows.filter(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(target)
-    return rows.filter(F.col("status") != "ok").select("path")
+                     table_gap: int = 0, rows_to_skip: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Overwrite the table ``target`` with the chosen table of every workbook.
 
+    Returns the stored rows and the paths of files that could not be read or lack the sheet.
+    """
+    rows = materialise(stacked_rows(files, sheet, table_number, table_gap, rows_to_skip))
+    stored = overwrite_table(rows.filter(F.col("status") == "ok").drop("status"), target)
+    return stored, rows.filter(F.col("status") != "ok").select("path")
 
-def excel_table(spark: SparkSession, base: str) -> DataFrame:
-    """Table 1 of sheet ``boats`` with the default parameters (no gap, no skipped rows)."""
-    rows = stacked_rows(read_table(spark, base, "workbooks", spread_rows=True), "boats", 1, 0, 0)
-    return rows.filter(F.col("status") == "ok").drop("status")
+
+def excel_table(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Table 1 of sheet ``boats`` with the default parameters (no gap, no skipped rows), as stored in ``target``."""
+    files = read_table(spark, base, "workbooks", spread_rows=True)
+    return load_excel_table(files, target or new_run_dir(spark, "workbook-table"))[0]
 
 
 def excel_second_table(spark: SparkSession, base: str) -> DataFrame:

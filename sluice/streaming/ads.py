@@ -2,8 +2,8 @@
 
 * ``start_ad_events_ingest``: landing stream -> typed events + quarantine, every 15 s at most.
 * ``start_campaign_rollup``: stream-static join with the campaign dimension (re-read each
-  micro-batch) and a stateful aggregation in update mode; each batch upserts the changed groups
-  into a change log, and the current rollup is the latest version of every group. There is no
+  micro-batch) and a stateful aggregation in update mode; each batch merges the changed groups
+  into a stored table, of which it rewrites the buckets that they fall into. There is no
   watermark, so an event days late still updates its own day. ``refresh_campaign_rollup``
   recomputes every group from all events and the current dimension.
 * ``start_ingest_rate``: rows and bytes per minute of ingest time, maintained the same way.
@@ -19,8 +19,10 @@ from sluice.functions.timefns import shift_hours
 from sluice.plans import ads as batch
 from sluice.session import new_run_dir
 from sluice.sources.tables import spread, stream_table
-from sluice.streaming.common import (CATCH_UP_TRIGGER, CONTINUOUS_TRIGGER, batch_path, create_table, read_batches, run,
-                                     write_batch)
+from sluice.sources.stored import create_stored, merge_rows, overwrite_table, read_stored
+from sluice.streaming.common import CATCH_UP_TRIGGER, CONTINUOUS_TRIGGER, run, write_batch
+
+BUCKETS = 8
 
 ROLLUP_VALUES = ["total_clicks", "exact_cost", "ads_served"]
 TOTALS_KEY = ["ad_id", "channel", "ad_date"]
@@ -69,7 +71,7 @@ def ad_events_ingest(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- maintained rollup
 
 def start_campaign_rollup(spark: SparkSession, base: str, store: str, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None):
+                          max_files_per_trigger: int | None = None, buckets: int = BUCKETS):
     """Maintain the daily campaign rollup from the landing stream (at most a minute behind).
 
     The stream keeps totals per ad, which no change of the campaign dimension touches. Each batch merges
@@ -77,41 +79,29 @@ def start_campaign_rollup(spark: SparkSession, base: str, store: str, trigger: d
     """
     events = typed_events(stream_table(spark, base, "ad_messages", max_files_per_trigger))
     totals = events.groupBy("ad_id", "channel", F.to_date("orig_ts").alias("ad_date")).agg(*batch.event_totals())
-    create_table(spark, f"{store}/totals", TOTALS_SCHEMA)
-    create_table(spark, f"{store}/rollup", ROLLUP_SCHEMA)
+    create_stored(spark, f"{store}/totals", TOTALS_SCHEMA, buckets)
+    create_stored(spark, f"{store}/rollup", ROLLUP_SCHEMA)
 
     def merge_changed(df: DataFrame, batch_id: int) -> None:
-        before = spark.read.schema(TOTALS_SCHEMA).parquet(batch_path(f"{store}/totals", batch_id - 1))
-        versions = before.withColumn("_v", F.lit(0)).unionByName(df.withColumn("_v", F.lit(1)))
-        latest = versions.groupBy(*TOTALS_KEY).agg(F.max_by(F.struct(*ROLLUP_VALUES), "_v").alias("r"))
-        write_batch(latest.select(*TOTALS_KEY, "r.*"), f"{store}/totals", batch_id)
-        refresh_campaign_rollup(spark, base, store, batch_id)
+        merge_rows(df, f"{store}/totals", TOTALS_KEY, batch_id)
+        refresh_campaign_rollup(spark, base, store)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge_changed)
               .option("checkpointLocation", f"{store}/_checkpoint/rollup"))
     return _trigger(writer, trigger or {"processingTime": "1 minute"}).start()
 
 
-def _newest(spark: SparkSession, table: str, schema: str) -> int:
-    newest = read_batches(spark, table, schema).agg(F.max(F.col("batch_id").cast("long"))).first()[0]
-    return -1 if newest is None else newest
-
-
-def refresh_campaign_rollup(spark: SparkSession, base: str, store: str, batch_id: int | None = None) -> None:
+def refresh_campaign_rollup(spark: SparkSession, base: str, store: str) -> None:
     """Recompute every group from the stored totals with the current dimension."""
-    if batch_id is None:
-        batch_id = _newest(spark, f"{store}/totals", TOTALS_SCHEMA)
-    totals = spark.read.schema(TOTALS_SCHEMA).parquet(batch_path(f"{store}/totals", batch_id))
-    joined = totals.join(batch.campaigns(spark, base), "ad_id")
-    write_batch(joined.groupBy(*batch.ROLLUP_KEY).agg(
+    joined = read_stored(spark, f"{store}/totals").join(batch.campaigns(spark, base), "ad_id")
+    overwrite_table(joined.groupBy(*batch.ROLLUP_KEY).agg(
         F.sum("total_clicks").alias("total_clicks"), F.try_sum("exact_cost").alias("exact_cost"),
-        F.sum("ads_served").alias("ads_served")), f"{store}/rollup", batch_id)
+        F.sum("ads_served").alias("ads_served")), f"{store}/rollup")
 
 
 def current_rollup(spark: SparkSession, store: str) -> DataFrame:
     """The stored rollup as of its last refresh."""
-    newest = _newest(spark, f"{store}/rollup", ROLLUP_SCHEMA)
-    return batch.finish_rollup(spark.read.schema(ROLLUP_SCHEMA).parquet(batch_path(f"{store}/rollup", newest)))
+    return batch.finish_rollup(read_stored(spark, f"{store}/rollup"))
 
 
 def campaign_spend_daily_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -124,11 +114,12 @@ def campaign_spend_daily_stream(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest rate
 
 def start_ingest_rate(spark: SparkSession, base: str, store: str, trigger: dict = CONTINUOUS_TRIGGER,
-                      max_files_per_trigger: int | None = None):
+                      max_files_per_trigger: int | None = None, buckets: int = BUCKETS):
     counts = batch.per_minute_counts(stream_table(spark, base, "ad_messages", max_files_per_trigger))
+    create_stored(spark, f"{store}/minutes", counts.schema, buckets)
 
     def upsert_changed(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{store}/minutes", batch_id)
+        merge_rows(df, f"{store}/minutes", ["minute_start"], batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(upsert_changed)
               .option("checkpointLocation", f"{store}/_checkpoint/rate"))
@@ -136,10 +127,7 @@ def start_ingest_rate(spark: SparkSession, base: str, store: str, trigger: dict
 
 
 def current_ingest_rate(spark: SparkSession, store: str) -> DataFrame:
-    versions = spark.read.option("basePath", f"{store}/minutes").parquet(f"{store}/minutes/batch_id=*")
-    latest = versions.groupBy("minute_start").agg(
-        F.max_by(F.struct("rows", "bytes"), F.col("batch_id").cast("long")).alias("r"))
-    return latest.select("minute_start", "r.rows", "r.bytes")
+    return read_stored(spark, f"{store}/minutes")
 
 
 def ingest_rate_per_minute_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -6,9 +6,9 @@ next to the raw table, and a replayed micro-batch rewrites only its own folders.
 and written in parallel; versions are ordered by their columns, not by when they arrive.
 
 ``start_opportunity_upsert`` reads the raw table as a stream and merges every micro-batch into
-the target with the keyed rules, from all records of the keys it touches. Each merge writes a new target generation and then a commit
-marker for its batch id; a batch whose id is already committed is skipped, so a replay after a
-crash leaves the target unchanged. After a commit the consumed file versions are recorded in a
+the target with the keyed rules, from all records of the keys it touches. Target and history are divided into buckets
+by key, and a merge reads and rewrites only those that its keys fall into. A batch whose id is already committed
+is skipped, so a replay after a crash leaves the target unchanged. After a commit the consumed file versions are recorded in a
 purge manifest (the staged rows themselves belong to the source table and are not deleted).
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sluice.plans import opportunities as opp
 from sluice.session import new_run_dir
+from sluice.sources.stored import bucket_of, create_stored, current_version, read_stored, replace_buckets
 from sluice.sources.tables import spread, stream_table
 from sluice.streaming.common import CATCH_UP_TRIGGER, batch_path, create_table, read_batches, run, write_batch
 
@@ -66,6 +67,8 @@ def opp_file_stream_load(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming keyed upsert
 
+BUCKETS = 8
+
 TARGET_SCHEMA = ("opp_id long, company_name string, close_date date, opp_stage string, opp_name string, "
                  "opp_desc string, opp_amount long, prob decimal(4,0), last_updated timestamp_ntz, "
                  "last_updated_by string")
@@ -82,35 +85,30 @@ def keyed_merge(target: DataFrame, history: DataFrame, raw_batch: DataFrame) ->
     return target.join(touched, "opp_id", "left_anti").unionByName(merged)
 
 
-def last_commit(spark: SparkSession, store: str) -> int | None:
-    """The newest committed batch; batches commit in order."""
-    return read_batches(spark, f"{store}/commits", "batch long").agg(F.max("batch")).first()[0]
-
-
 def current_target(spark: SparkSession, store: str) -> DataFrame:
-    done = last_commit(spark, store)
-    if done is None:
-        return spark.createDataFrame([], TARGET_SCHEMA)
-    return spark.read.parquet(batch_path(f"{store}/target", done))
+    return read_stored(spark, f"{store}/target")
 
 
 def start_opportunity_upsert(spark: SparkSession, raw_table: str, store: str, trigger: dict | None = None,
-                             max_files_per_trigger: int | None = None):
+                             max_files_per_trigger: int | None = None, buckets: int = BUCKETS):
     reader = spark.readStream.schema(spark.createDataFrame([], RAW_SCHEMA).schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(raw_table)
-    create_table(spark, f"{store}/commits", "batch long")
+    create_stored(spark, f"{store}/target", TARGET_SCHEMA, buckets)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        done = last_commit(spark, store)
-        if done is not None and batch_id <= done:
-            return
-        write_batch(df, f"{store}/history", batch_id)
-        history = read_batches(spark, f"{store}/history", RAW_SCHEMA).drop("batch_id")
-        merged = keyed_merge(current_target(spark, store), history, df)
-        write_batch(merged, f"{store}/target", batch_id)
-        write_batch(spark.createDataFrame([(batch_id,)], "batch long"), f"{store}/commits", batch_id)
+        target = current_version(spark, f"{store}/target")
+        if target.batch is None or batch_id > target.batch:
+            bucket = bucket_of("opp_id", len(target.paths))
+            (df.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket")
+             .parquet(batch_path(f"{store}/history", batch_id)))
+            rows = read_batches(spark, f"{store}/history", f"{RAW_SCHEMA}, bucket int")
+            own = rows.filter(F.col("batch_id") == str(batch_id))
+            touched = [r.bucket for r in own.select("bucket").distinct().collect()]
+            history = rows.filter(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
+            merged = keyed_merge(read_stored(spark, f"{store}/target", touched), history, own)
+            replace_buckets(merged, f"{store}/target", "opp_id", touched, batch_id)
         write_batch(df.select(*opp.VERSION).distinct(), f"{store}/purged", batch_id)
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{store}/_checkpoint/upsert")
