@@ -16,10 +16,11 @@ import urllib.error
 import urllib.request
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from sluice.functions.sql_text import refusal
 from sluice.session import ship_package
 
 REPLY_SCHEMA = StructType([
@@ -27,8 +28,6 @@ REPLY_SCHEMA = StructType([
     StructField("body", StringType()), StructField("error", StringType()),
     StructField("fetched_at", TimestampNTZType()),
 ])
-READ_ONLY = (r"(?is)^\s*(select|with|show|describe|desc)\b"
-             r"(?!.*\b(insert|update|delete|merge|into|create|drop|alter|truncate|grant|revoke|call|execute)\b)[^;]*;?\s*$")
 
 
 def urllib_transport(timeout: float = 60.0):
@@ -74,20 +73,45 @@ def url_requests(urls: DataFrame) -> DataFrame:
                        F.lit(None).cast("string").alias("headers"), F.lit(None).cast("string").alias("body"))
 
 
-def sql_statement_requests(statements: DataFrame, endpoint: str, timeout_seconds: int = 60,
+def sql_statement_requests(statements: DataFrame, endpoint: Column | str, timeout_seconds: int = 60,
                            extra_headers: dict | None = None) -> DataFrame:
     """POST requests carrying read-only statements to a SQL-over-HTTP endpoint.
 
-    ``statements`` has ``request_id`` and ``statement``. Only one statement that reads, without any word
-    that could change data (not even in a quoted text), is sent. Others get no address, so that their
-    reply is an error. Credentials belong in ``extra_headers`` supplied at
-    run time, never in the table.
+    ``statements`` has ``request_id`` and ``statement``, and ``warehouse`` and ``role`` if the service wants them; names
+    are sent in capitals. The ``endpoint`` may differ by row. Only a single statement that reads is sent; others get no
+    address, so that their reply is an error. Credentials belong in ``extra_headers`` supplied at run time,
+    never in the table.
     """
     headers = json.dumps({"Content-Type": "application/json", "Accept": "application/json", **(extra_headers or {})})
-    body = F.to_json(F.struct(F.col("statement"), F.lit(timeout_seconds).alias("timeout")))
+    names = [F.upper(name).alias(name) for name in ("warehouse", "role") if name in statements.columns]
+    body = F.to_json(F.struct(F.col("statement"), F.lit(timeout_seconds).alias("timeout"), *names))
+    endpoint = F.lit(endpoint) if isinstance(endpoint, str) else endpoint
     return statements.select(
-        "request_id", F.lit("POST").alias("method"), F.when(F.col("statement").rlike(READ_ONLY), F.lit(endpoint)).alias("url"), F.lit(headers).alias("headers"),
-        body.alias("body"))
+        "request_id", F.lit("POST").alias("method"), F.when(refusal(F.col("statement")).isNull(), endpoint).alias("url"),
+        F.lit(headers).alias("headers"), body.alias("body"))
+
+
+def canonical_json(text: str) -> Column:
+    """A JSON text with its members in the order of their names and without spaces; other text as it is."""
+    return F.coalesce(F.to_json(F.try_parse_json(text)), F.col(text))
+
+
+def last_exchanges(exchanges: DataFrame) -> DataFrame:
+    """The newest exchange for each address and request: ``url``, ``request`` in canonical form, and a struct ``reply``."""
+    return exchanges.groupBy("url", F.coalesce(canonical_json("request"), F.lit("")).alias("request")).agg(
+        F.max_by(F.struct("status", "location", "body", "error"), "exchange_id").alias("reply"))
+
+
+def replayed_requests(requests: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Answer requests from recorded exchanges instead of sending them: ``request_id``, ``url``, ``status``, ``body``, ``error``.
+
+    A request meets the newest exchange with its address whose posted text says the same, whatever the order
+    of its JSON members. What was never asked before is an error, as is a request without an address.
+    """
+    asked = requests.select("request_id", "url", F.coalesce(canonical_json("body"), F.lit("")).alias("request"))
+    error = F.when(F.col("url").isNull(), "not sent").when(F.col("reply").isNull(), "no recorded reply")
+    return asked.join(last_exchanges(exchanges), ["url", "request"], "left").select(
+        "request_id", "url", "reply.status", "reply.body", F.coalesce(error, "reply.error").alias("error"))
 
 
 def store_replies(replies: DataFrame, path: str) -> DataFrame:
