@@ -14,27 +14,32 @@ import zlib
 GZIP_MAGIC = b"\x1f\x8b"
 
 
-def _unzipped(content: bytes) -> bytes:
-    """What a gzip file holds; of a damaged one, what lies before the damage."""
+def _unzipped(content: bytes) -> tuple[bytes, bool]:
+    """What a gzip file holds, and whether it is whole; of a damaged one, what lies before the damage."""
     out = io.BytesIO()
     while content[:2] == GZIP_MAGIC:
         member = zlib.decompressobj(wbits=31)
+        at = 0
         try:
             for at in range(0, len(content), 256):
                 out.write(member.decompress(content[at:at + 256]))
                 if member.eof:
                     break
         except zlib.error:
-            break
+            pass
+        if not member.eof:
+            return out.getvalue(), False
         content = member.unused_data + content[at + 256:]
-    return out.getvalue()
+    return out.getvalue(), True
 
 
-def file_text(content: bytes) -> str:
+def file_text(content: bytes) -> tuple[str, bool]:
+    """The text of a file, and whether it is whole."""
+    whole = True
     if content[:2] == GZIP_MAGIC:
-        content = _unzipped(content)
+        content, whole = _unzipped(content)
     text = content.decode("utf-8", errors="replace")
-    return text[1:] if text.startswith("﻿") else text
+    return text[1:] if text.startswith("\ufeff") else text, whole
 
 
 def split_records(text: str) -> list[tuple[str, list[str]]]:
@@ -81,9 +86,14 @@ def split_records(text: str) -> list[tuple[str, list[str]]]:
     return out
 
 
-def data_records(content: bytes | None) -> list[tuple[int, str, list[str]]]:
-    """Data records of a file (header skipped) as ``(row_number, raw, fields)``, 1-based."""
+def data_records(content: bytes | None) -> list[tuple[int, str, list[str], bool]]:
+    """Data records of a file (header skipped) as ``(row_number, raw, fields, cut_off)``, 1-based.
+
+    ``cut_off`` marks the record in which a damaged file ends; its last value may have lost its end.
+    """
     if content is None:
         return []
-    records = split_records(file_text(content))
-    return [(k, raw, fields) for k, (raw, fields) in enumerate(records[1:], start=1)]
+    text, whole = file_text(content)
+    records = split_records(text)
+    cut_at = len(records) - 1 if not whole and not text.endswith("\n") else None
+    return [(k, raw, fields, k == cut_at) for k, (raw, fields) in enumerate(records[1:], start=1)]

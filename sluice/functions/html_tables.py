@@ -96,7 +96,8 @@ class _Parser(HTMLParser):
 def table_cells(html: str | None) -> list[tuple[int, int, int, bool, str | None, bool]]:
     """Every filled slot of a <tr>: ``(table_index, row_index, col_index, is_header, value, in_own_row)``.
 
-    ``in_own_row`` is false where a cell of an earlier row spans into the slot.
+    ``in_own_row`` is false where a cell of an earlier row spans into the slot. Where the spans of two cells
+    overlap, the slot belongs to the first one.
     """
     if not html:
         return []
@@ -107,7 +108,10 @@ def table_cells(html: str | None) -> list[tuple[int, int, int, bool, str | None,
         p._close_cell(t)
     out = []
     for t in p.done:
+        taken = set()
         for row, col, rowspan, colspan, is_header, text in t.cells:
             for r in range(row, min(row + rowspan, t.rows_seen)):
-                out += [(t.index, r, c, is_header, text, r == row) for c in range(col, col + colspan)]
+                free = [c for c in range(col, col + colspan) if (r, c) not in taken]
+                taken.update((r, c) for c in free)
+                out += [(t.index, r, c, is_header, text, r == row) for c in free]
     return out

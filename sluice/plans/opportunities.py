@@ -19,7 +19,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from sluice.functions.csv_records import data_records
@@ -40,6 +40,7 @@ _RECORDS = StructType([
     StructField("path", StringType()), StructField("modification_time", TimestampNTZType()),
     StructField("row_number", LongType()), StructField("field_count", IntegerType()),
     StructField("raw", StringType()), StructField("fields", ArrayType(StringType())),
+    StructField("cut_off", BooleanType()),
 ])
 
 
@@ -47,8 +48,8 @@ def _split_files(batches):
     for pdf in batches:
         rows = []
         for path, mtime, content in zip(pdf["path"], pdf["modification_time"], pdf["content"]):
-            for k, raw, fields in data_records(None if content is None else bytes(content)):
-                rows.append((path, mtime, k, len(fields), raw, fields))
+            for k, raw, fields, cut_off in data_records(None if content is None else bytes(content)):
+                rows.append((path, mtime, k, len(fields), raw, fields, cut_off))
         yield pd.DataFrame(rows, columns=[f.name for f in _RECORDS.fields])
 
 
@@ -72,7 +73,8 @@ def typed_records(records: DataFrame) -> DataFrame:
     f = [F.nullif(F.get(F.col("fields"), i), F.lit("")) for i in range(8)]
     opp_id, amount, prob, close = _integer(f[0]), _integer(f[6]), _integer(f[7]), f[2]
     close_date = F.when(close.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(close, "yyyy-MM-dd"))
-    reason = (F.when(F.col("field_count") != 8, F.lit("field_count"))
+    reason = (F.when(F.col("cut_off"), F.lit("cut_off"))
+              .when(F.col("field_count") != 8, F.lit("field_count"))
               .when(f[0].isNull(), F.lit("null_key"))
               .when(opp_id.isNull(), F.lit("bad_key"))
               .when(f[6].isNotNull() & amount.isNull(), F.lit("bad_amount"))

@@ -38,6 +38,23 @@ def cells_of(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "html").mapInPandas(_parse_pages, _CELLS)
 
 
+def register_html_cells(spark: SparkSession, name: str = "html_cells") -> None:
+    """Make the cells of a page's tables a table function of SQL.
+
+    ``SELECT page_id, cell.* FROM pages, LATERAL html_cells(html) cell`` joins every page with its cells. Rows have
+    ``table_index``, ``row_index``, ``col_index``, ``is_header`` and ``value``.
+    """
+    ship_package(spark)
+
+    class HtmlCells:
+        def eval(self, html: str):
+            for cell in table_cells(html):
+                yield cell[:5]
+
+    kind = "table_index int, row_index int, col_index int, is_header boolean, value string"
+    spark.udtf.register(name, F.udtf(HtmlCells, returnType=kind))
+
+
 def _page_cells(spark: SparkSession, base: str) -> DataFrame:
     return cells_of(read_table(spark, base, "web_pages", spread_rows=True))
 

@@ -88,20 +88,22 @@ def replace_buckets(rows: DataFrame, table: str, key: str, touched: list[int], b
     _commit(rows.sparkSession, table, version, paths, batch)
 
 
-def merge_rows(changes: DataFrame, table: str, keys: list[str], batch: int) -> None:
+def merge_rows(changes: DataFrame, table: str, keys: list[str], batch: int | None = None) -> None:
     """Store new and changed rows by key. The table's buckets go by the first key column.
 
-    A batch that was merged before is skipped, so a stream may repeat it after a crash.
+    A numbered batch that was merged before is skipped, so a stream may repeat it after a crash. Without changes
+    there is no new commit.
     """
     spark, version = changes.sparkSession, current_version(changes.sparkSession, table)
-    if version.batch is not None and batch <= version.batch:
+    if batch is not None and version.batch is not None and batch <= version.batch:
         return
     changes = changes.select(version.schema.names).persist()
     touched = [r[0] for r in changes.select(bucket_of(keys[0], len(version.paths))).distinct().collect()]
-    values = F.struct(*[name for name in version.schema.names if name not in keys])
-    rows = read_stored(spark, table, touched).withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
-    latest = rows.groupBy(*keys).agg(F.max_by(values, "_new").alias("_row")).select(*keys, "_row.*")
-    replace_buckets(latest, table, keys[0], touched, batch)
+    if touched:
+        values = F.struct(*[name for name in version.schema.names if name not in keys])
+        rows = read_stored(spark, table, touched).withColumn("_new", F.lit(0)).unionByName(changes.withColumn("_new", F.lit(1)))
+        latest = rows.groupBy(*keys).agg(F.max_by(values, "_new").alias("_row")).select(*keys, "_row.*")
+        replace_buckets(latest, table, keys[0], touched, batch)
     changes.unpersist()
 
 

@@ -134,3 +134,16 @@ def test_late_versions_take_their_place(spark, sf001):
     target = keyed_merge(target, raw, older).select(*opp.TARGET_COLUMNS)
     expected = opp.opportunity_upsert_keyed(spark, sf001)
     assert target.exceptAll(expected).isEmpty() and expected.exceptAll(target).isEmpty()
+
+
+def test_cut_off_records_are_rejected(spark):
+    """A record that lost its end may look whole, such as an amount of 107 for 1078."""
+    head = "opp_id,company_name,close_date,opp_stage,opp_name,opp_desc,opp_amount,prob\n"
+    body = "".join(f"{i},Firm {i},2026-01-{i % 28 + 1:02d},won,name,text {i * i},{1000 + i * 7},{i}\n" for i in range(200))
+    whole = gzip.compress((head + body).encode())
+    cuts = range(200, len(whole), 37)
+    files = spark.createDataFrame([(f"f{n}.csv.gz", whole[:n]) for n in cuts] + [("f.csv.gz", whole)], "path string, content binary")
+    records = opp.load_records(files.selectExpr("path", "timestamp_ntz'2026-01-01 00:00:00' modification_time", "content")).collect()
+    loaded = {(r.opp_id, r.opp_amount, int(r.prob)) for r in records if r.reason is None}
+    assert loaded == {(i, 1000 + i * 7, i) for i in range(200)}
+    assert {r.reason for r in records} == {None, "cut_off"}

@@ -5,7 +5,9 @@ import zipfile
 
 from sluice.functions.html_tables import table_cells
 from sluice.functions.xlsx import sheet_cells, stacked_table
+from sluice.plans import web
 from sluice.plans.web import cells_of, first_table_rows, version_key
+from sluice.sources.tables import read_table
 
 PAGE = """<html><body><p>intro</p><table>
 <tr><th>Type</th><th>Client</th><th>Version</th><th>Min version</th><th>End version</th><th>Released</th><th>Download</th></tr>
@@ -84,3 +86,19 @@ def test_rows_without_own_cells_are_no_data(spark):
     pages = spark.createDataFrame([(1, page)], "page_id long, html string")
     rows = first_table_rows(cells_of(pages)).orderBy("row_number").collect()
     assert [(r.type, r.client) for r in rows] == [("a", "b"), ("a", "c")]
+
+
+def test_overlapping_spans_give_each_slot_once():
+    html = "<table><tr><td>a<td rowspan=2>b<td>c<tr><td colspan=3>wide</table>"
+    slots = {(row, col): value for _, row, col, _, value, _ in table_cells(html)}
+    assert len(table_cells(html)) == len(slots) == 6
+    assert slots[1, 1] == "b" and slots[1, 0] == slots[1, 2] == "wide"
+
+
+def test_pages_join_their_cells_in_sql(spark, sf001):
+    web.register_html_cells(spark)
+    read_table(spark, sf001, "web_pages").createOrReplaceTempView("some_pages")
+    joined = spark.sql("SELECT page_id, cell.* FROM some_pages, LATERAL html_cells(html) cell")
+    expected = web.html_table_cells(spark, sf001)
+    assert joined.columns == expected.columns and joined.count() == expected.count()
+    assert joined.exceptAll(expected).isEmpty()
