@@ -69,13 +69,14 @@ def header_fields(texts: DataFrame) -> DataFrame:
 
 
 def item_fields(line: F.Column) -> dict[str, F.Column]:
-    qty = F.regexp_extract(line, r" ([0-9]+) \$", 1)
-    tokens = F.regexp_extract_all(line, F.lit(r"\$([^ ]+)"), 1)
+    """Fields of an item line: a name, then a whole number and a price, then the total."""
+    parts = F.split(line, r" (?=[0-9]+ [$])", 2)  # before and from the quantity on
+    prices = F.regexp_extract_all(line, F.lit(r"\$([^ ]+)"), 1)
     return {
-        "item_quantity": F.nullif(qty, F.lit("")).try_cast("long"),
-        "item_unit_cost": money(F.get(tokens, 0)),
-        "item_name": F.regexp_replace(line, r" ([0-9]+) \$.*", ""),
-        "item_total_cost": money(F.get(tokens, 1)),
+        "item_quantity": F.split_part(F.get(parts, 1), F.lit(" "), F.lit(1)).try_cast("long"),
+        "item_unit_cost": money(F.get(prices, 0)),
+        "item_name": parts[0],
+        "item_total_cost": money(F.get(prices, 1)),
     }
 
 

@@ -216,6 +216,29 @@ def opportunity_stage_moves(spark: SparkSession, base: str) -> DataFrame:
         F.count("*").alias("moves"), F.countDistinct("opp_id").alias("opportunities"), F.avg("days").alias("mean_days"))
 
 
+def opportunity_value_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """How many opportunities stood in each stage on every Monday, and what they were worth.
+
+    Weeks run from the first Monday after the first change to the last one before the last change, and every
+    version counts on the Mondays within its validity.
+    """
+    versions = materialise(opportunity_versions(spark, base).select("opp_stage", "opp_amount", "valid_from", "valid_to"))
+    last = versions.agg(F.max("valid_from")).first()[0]
+    week = F.expr("INTERVAL 7 DAYS")
+
+    def monday(ts: F.Column) -> F.Column:
+        return F.trunc(ts, "week").cast("timestamp_ntz")
+
+    begin = F.col("valid_from")
+    first = F.when(monday(begin) < begin, monday(begin) + week).otherwise(monday(begin))
+    # A version no longer counts on a Monday at whose start the next one begins.
+    final = F.least(monday(F.lit(last).cast("timestamp_ntz")), monday(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND")))
+    standing = versions.filter(first <= final).select(
+        F.explode(F.sequence(first, final, week)).alias("as_of"), "opp_stage", "opp_amount")
+    return standing.groupBy("as_of", "opp_stage").agg(
+        F.count(F.lit(1)).alias("opportunities"), F.sum("opp_amount").alias("total_amount"))
+
+
 def opp_load_report(spark: SparkSession, base: str) -> DataFrame:
     """What became of the records of every loaded file version, one row per version."""
     files = _files(spark, base)

@@ -72,6 +72,29 @@ def remote_reply_errors(spark: SparkSession, base: str) -> DataFrame:
                       text_at(v, "$.message").alias("message"))
 
 
+def customer_remote_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Customers that only the local table or only the remote account has, or that differ, with the columns in which they do.
+
+    Null equals null only. Balances are equal when less than half a cent apart.
+    """
+    local = read_table(spark, base, "customer").select("c_custkey", F.struct(
+        "c_name", F.col("c_nationkey").cast("string").alias("c_nationkey"), "c_acctbal", "c_mktsegment").alias("l"))
+    remote = remote_customers_latest(spark, base).select("c_custkey", F.struct(
+        "c_name", "c_nationkey", F.col("balance_cents").alias("c_acctbal"), "c_mktsegment").alias("r"))
+
+    def differs(name: str) -> F.Column:
+        a, b = F.col(f"l.{name}"), F.col(f"r.{name}")
+        if name == "c_acctbal":
+            return F.coalesce(F.abs(a - b.cast("double")) >= 0.005, a.isNull() != b.isNull())
+        return ~F.equal_null(a, b)
+
+    names = F.array_compact(F.array(*(F.when(differs(c), F.lit(c)) for c in ("c_name", "c_nationkey", "c_acctbal", "c_mktsegment"))))
+    status = (F.when(F.col("r").isNull(), "only_local").when(F.col("l").isNull(), "only_remote")
+              .when(F.size(names) > 0, "different"))
+    both = local.join(remote, "c_custkey", "full").withColumn("status", status).filter("status is not null")
+    return both.select("c_custkey", "status", F.when(F.col("status") == "different", names).alias("fields"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _REMOTE_CTE = """
@@ -115,3 +138,19 @@ SELECT reply_id, statement_handle, status,
        CASE WHEN json_valid(body) THEN json_extract_string(body, '$.message') END AS message
 FROM r WHERE NOT has_data
 """
+
+CUSTOMER_REMOTE_DIFF_SQL = f"""
+WITH latest AS ({REMOTE_CUSTOMERS_LATEST_SQL}),
+b AS (
+  SELECT coalesce(l.c_custkey, r.c_custkey) AS c_custkey, l.c_custkey IS NOT NULL AS is_local, r.c_custkey IS NOT NULL AS is_remote,
+    list_filter([
+      CASE WHEN l.c_name IS DISTINCT FROM r.c_name THEN 'c_name' END,
+      CASE WHEN l.c_nationkey::VARCHAR IS DISTINCT FROM r.c_nationkey THEN 'c_nationkey' END,
+      CASE WHEN (l.c_acctbal IS NULL) <> (r.balance_cents IS NULL) OR abs(l.c_acctbal - r.balance_cents::DOUBLE) >= 0.005 THEN 'c_acctbal' END,
+      CASE WHEN l.c_mktsegment IS DISTINCT FROM r.c_mktsegment THEN 'c_mktsegment' END], lambda x: x IS NOT NULL) AS fields
+  FROM customer l FULL JOIN latest r ON l.c_custkey = r.c_custkey
+)
+SELECT c_custkey, CASE WHEN NOT is_remote THEN 'only_local' WHEN NOT is_local THEN 'only_remote' ELSE 'different' END AS status,
+       CASE WHEN is_local AND is_remote THEN fields END AS fields
+FROM b WHERE NOT (is_local AND is_remote AND len(fields) = 0)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.csv_records import data_records, split_records
 from sluice.plans import opportunities as opp
+from sluice.sources.tables import read_table
 from sluice.streaming.opportunities import TARGET_SCHEMA, keyed_merge
 
 HEADER = "opp_id,company_name,close_date,opp_stage,opp_name,opp_desc,opp_amount,prob"
@@ -147,3 +148,42 @@ def test_cut_off_records_are_rejected(spark):
     loaded = {(r.opp_id, r.opp_amount, int(r.prob)) for r in records if r.reason is None}
     assert loaded == {(i, 1000 + i * 7, i) for i in range(200)}
     assert {r.reason for r in records} == {None, "cut_off"}
+
+
+def test_weekly_value_counts_every_standing_opportunity(spark, sf001):
+    versions = opp.opportunity_versions(spark, sf001).collect()
+    monday = lambda t: dt.datetime.combine(t.date() - dt.timedelta(days=t.weekday()), dt.time())
+    at, last = monday(min(v.valid_from for v in versions) - dt.timedelta(microseconds=1)) + dt.timedelta(days=7), max(v.valid_from for v in versions)
+    expected = {}
+    while at <= last:
+        for v in versions:
+            if v.valid_from <= at and (v.valid_to is None or v.valid_to > at):
+                n, total = expected.get((at, v.opp_stage), (0, None))
+                expected[at, v.opp_stage] = n + 1, total if v.opp_amount is None else (total or 0) + v.opp_amount
+        at += dt.timedelta(days=7)
+    found = opp.opportunity_value_weekly(spark, sf001).collect()
+    assert {(r.as_of, r.opp_stage): (r.opportunities, r.total_amount) for r in found} == expected
+
+
+def test_reports_over_drops(spark, sf001):
+    """Conflicts, re-sent files, the purge list and stage totals against plain versions of them."""
+    files = read_table(spark, sf001, "opp_files").collect()
+    raw = opp.opp_csv_load(spark, sf001).collect()
+    by_path = {}
+    for f in files:
+        by_path.setdefault(f.path, {})[f.modification_time] = bytes(f.content)
+    assert {r.path: (r.versions, r.same_content) for r in opp.opp_file_resends(spark, sf001).collect()} == {
+        p: (len(v), len(set(v.values())) == 1) for p, v in by_path.items() if len(v) > 1}
+    assert sorted(r.path for r in opp.opp_stage_purge(spark, sf001).collect()) == sorted(f.path for f in files if "sftpdir/opp" in f.path)
+    keys = {}
+    for r in raw:
+        keys.setdefault((r.path, r.modification_time, r.opp_id), []).append(tuple(r)[3:])
+    assert {(r.path, r.modification_time, r.opp_id): (r.records, r.identical) for r in opp.opp_merge_conflicts(spark, sf001).collect()} == {
+        k: (len(v), len(set(v)) == 1) for k, v in keys.items() if len(v) > 1}
+    totals = {}
+    for r in opp.opportunity_upsert_keyed(spark, sf001).collect():
+        key = r.opp_stage, r.close_date and r.close_date.replace(day=1)
+        n, total = totals.get(key, (0, None))
+        totals[key] = n + 1, total if r.opp_amount is None else (total or 0) + r.opp_amount
+    assert {(r.opp_stage, r.close_month): (r.opportunities, r.total_amount)
+            for r in opp.opportunity_amount_by_stage(spark, sf001).collect()} == totals

@@ -14,7 +14,7 @@ CASES = [(mod, name) for mod, names in [
            "latest_files", "stage_size_by_folder", "upcoming_runs", "recent_runs", "task_run_summary_daily"]),
     (standings, ["standings_flatten", "standings_fetch_failures", "standings_on_date", "standings_for_date", "standings_month_change",
                  "standings_slices", "division_leaders_daily"]),
-    (remote, ["remote_customers", "remote_customers_latest", "remote_reply_errors"]),
+    (remote, ["remote_customers", "remote_customers_latest", "remote_reply_errors", "customer_remote_diff"]),
 ] for name in names]
 
 
