@@ -2,7 +2,7 @@
 
 Letter n-grams, counted over labelled documents, give the likelihood of each word in each language. A
 document is a mixture: expectation maximisation finds the shares under which its words are likeliest.
-A set of languages is only as large as it pays: each further language costs a fixed penalty that the
+A set of languages grows as long as it pays: each further language costs a fixed penalty that the
 likelihood must earn.
 """
 
@@ -22,8 +22,8 @@ from sluice.sources.tables import read_table
 
 GRAM_BITS = 15
 STEPS = 8
-LARGEST_SET = 3
-TRAINING_ROWS = 20_000  # at most so many labelled documents are counted
+TRAINING_ROWS = 5_000  # about so many labelled documents of a language are counted at most
+HASHES = 1 << 40
 UNKNOWN = "und"
 
 
@@ -48,11 +48,14 @@ def _word_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def count_grams(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Learn from ``doc_id, text, lang``: the languages and, by language, the log likelihood of each gram.
 
-    Rows without a language don't count. Of more than ``training_rows`` ids those of the least hash do.
+    Rows without a language don't count. Of a language with more than ``training_rows`` documents about so many are
+    drawn by the hash of their id; of others all count, so rare languages are learnt as well.
     """
     ship_package(docs.sparkSession)
     known = docs.filter("lang is not null and doc_id is not null")
-    sample = (known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
+    sizes = known.groupBy("lang").count().collect()  # one row for each language
+    limits = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, min(HASHES, HASHES * training_rows // n))))
+    sample = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)) < limits[F.col("lang")]) if sizes else known
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -67,7 +70,7 @@ def count_grams(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[li
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(seen), pa.string()), "gram": seen, "n": total[seen]})
 
-    rows = (known.join(F.broadcast(sample), "doc_id", "left_semi").select("lang", "text")
+    rows = (sample.select("lang", "text")
             .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     languages, number = np.unique(np.array(rows["lang"].to_pylist(), object).astype(str), return_inverse=True)
     counts = np.full((len(languages), 1 << GRAM_BITS), 0.5)
@@ -99,13 +102,16 @@ def language_shares(data: np.ndarray, offsets: np.ndarray, likelihood: np.ndarra
 
     full, _ = improved(np.full((len(there), n_langs), 1 / n_langs, np.float32), STEPS)
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-    best, chosen = np.full(len(there), -np.inf), full
-    for size in range(1, min(LARGEST_SET, n_langs) + 1):
+    best, chosen, growing = np.full(len(there), -np.inf), full, np.ones(len(there), bool)
+    for size in range(1, n_langs + 1):
         weights = np.where(rank < size, full + 1e-6, 0).astype(np.float32)
         weights, fit = improved(weights / weights.sum(axis=1, keepdims=True), 1 if size == 1 else 3)
         fit = fit - size * np.log(counts + 1) * 1.5
-        chosen = np.where((fit > best)[:, None], weights, chosen)
-        best = np.maximum(fit, best)
+        growing &= fit > best
+        if not growing.any():
+            break
+        chosen = np.where(growing[:, None], weights, chosen)
+        best = np.where(growing, fit, best)
     shares[there] = chosen
     return shares
 
@@ -114,7 +120,8 @@ def identify_languages(docs: DataFrame, languages: list[str], likelihood: np.nda
     """``doc_id``, ``lang_pred``, its share as ``score``, and ``languages``, the chosen set by share.
 
     Every row comes back. A text that is null or has no letter is ``und`` with score 0, as is every text
-    if no language was learnt. Only ``doc_id`` and ``text`` are read.
+    if no language was learnt. Of languages with equal shares the first by name counts. Repeated rows get equal
+    results. Only ``doc_id`` and ``text`` are read.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(likelihood)

@@ -215,6 +215,21 @@ def test_languages_of_mixtures(spark, none):
         spark.createDataFrame([(1, "text")], "doc_id long, text string"), *nothing).collect()} == {"und"}
 
 
+def test_texts_in_many_languages_and_rare_ones(spark):
+    """Five invented languages with letters of their own; one has two documents among hundreds."""
+    rng = random.Random(14)
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst", "ee": "uvwxy"}
+    known = [(i, _words(rng, 150, letters[lang]), lang) for i, lang in enumerate(["aa", "bb", "cc", "dd"] * 60 + ["ee"] * 2)]
+    learnt = languages.count_grams(spark.createDataFrame(known, "doc_id long, text string, lang string"), training_rows=20)
+    assert learnt[0] == sorted(letters)
+    texts = [" ".join(_words(rng, 120, own) for own in letters.values()), _words(rng, 20, letters["ee"]), _words(rng, 200_000, letters["cc"])]
+    table = spark.createDataFrame(list(enumerate(texts + texts[:1])), "doc_id long, text string")
+    found = {r.doc_id: r for r in languages.identify_languages(table, *learnt).collect()}
+    assert sorted(found[0].languages) == sorted(letters) and found[0].score < 0.3
+    assert found[1].languages == ["ee"] and found[2].languages == ["cc"]
+    assert tuple(found[3])[1:] == tuple(found[0])[1:]
+
+
 def test_quality_learns_from_labels(spark, docs, none):
     rng = random.Random(6)
     texts = [(i, _words(rng, 60) if i % 2 else _words(rng, 60).replace(" ", "$$$ "), i % 2) for i in range(200)]
