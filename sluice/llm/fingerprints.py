@@ -13,11 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.sources.tables import read_table
-
 PARTS = 3
 CELLS = 4  # in each part of a fingerprint
 # Sizes that a table of about LOAD differences goes through, and the first bit of the hash that chooses cells.
@@ -28,7 +26,6 @@ ROUNDS = 12
 CHECK_BITS = 24
 # A line or sentence with the signs that end it; long ones are cut after 64 characters.
 PARAGRAPH = r"[^\n.!?]{1,64}+[\n.!?]*+|[\n.!?]++"
-FIRST = -(1 << 63)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -130,63 +127,19 @@ def as_text(table: Column) -> Column:
     return F.array_join(F.transform(table, lambda cell: F.lpad(F.hex(cell), 16, "0")), "")
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next_`` columns with the values of the document of the next ``doc_id``; after the last, the first.
+def compare_versions(docs: DataFrame, versions: tuple[str, ...]) -> DataFrame:
+    """Fingerprint each document's ``text`` and other texts in the same row, and compare them.
 
-    Ranges of ids, bounded by ids that occur, are ordered on their own. The row at a range's lower bound
-    is copied to the end of the range before, so no row needs to look beyond its own range.
-    """
-    spark = docs.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(FIRST)))
-    found = keyed.agg(F.min("_key").alias("least"), F.percentile_approx(
-        "_key", [i / ranges for i in range(1, ranges)], 20 * ranges).alias("cuts")).first()
-    bounds = sorted({found.least, *(found.cuts or [])} - {None}) or [0]
-    width = int(len(bounds) ** 0.5) + 1
-    groups = [bounds[i:i + width] for i in range(0, len(bounds), width)]
-    literal = lambda values: F.array(*(F.lit(v).cast("long") for v in values))
-    group = F.size(F.filter(literal([g[0] for g in groups]), lambda bound: bound <= F.col("_key")))
-    bucket = (F.col("_group") - 1) * width + F.size(F.filter(
-        F.element_at(F.array(*map(literal, groups)), F.col("_group")), lambda bound: bound <= F.col("_key"))) - 1
-    before = F.pmod(F.col("_bucket") - 1, F.lit(len(bounds)))
-    row = lambda place, copied: F.struct(place.cast("int").alias("_place"), F.lit(copied).alias("_copied"))
-    at_bound = F.array_contains(F.element_at(F.array(*map(literal, groups)), F.col("_group")), F.col("_key"))
-    dealt = (keyed.withColumn("_group", group).withColumn("_bucket", bucket)
-             .select("*", F.inline(F.when(at_bound, F.array(row(F.col("_bucket"), False), row(before, True)))
-                                   .otherwise(F.array(row(F.col("_bucket"), False))))))
-    order = Window.partitionBy("_place").orderBy("_copied", "_key", "_tie")
-    return (dealt.withColumn("_tie", F.xxhash64("text"))
-            .withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).filter("not _copied")
-            .drop("_key", "_group", "_bucket", "_place", "_copied", "_tie"))
-
-
-def edited_text(text: Column, following: Column) -> Column:
-    """The text with its last quarter replaced by as much of the start of the following text."""
-    quarter = F.floor(F.length(text) / 4).cast("int")
-    return F.concat(F.substring(text, F.lit(1), F.length(text) - quarter), F.substring(following, F.lit(1), quarter))
-
-
-def compare_versions(docs: DataFrame) -> DataFrame:
-    """Fingerprint each document (``doc_id, text``) and an edited version, and compare them.
-
-    ``near_edited`` and ``near_next`` are the likeness to the edited version and to the next document.
-    Null texts count as empty. Repeated ids are ordered by a hash of their text; null ids come first.
-    Other columns are not read.
+    ``versions`` names the columns of the other texts. Adds ``fingerprint``, and for each version ``<version>_fingerprint`` and
+    ``near_<version>``, the share of paragraphs that it has in common with ``text``. Null texts count as
+    empty, and two empty texts are alike. Every row comes back, repeated ones too; columns named like the added ones are
+    replaced.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(texts.withColumn("digests", paragraph_digests(F.col("text"))), ["text", "digests"])
-    edited = pairs.withColumn("edited", edited_text(F.col("text"), F.col("next_text"))).select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        "digests", "next_digests", paragraph_digests(F.col("edited")).alias("edited_digests"))
-    kinds = ("", "edited_", "next_")
-    tables = edited.withColumns({f"{k}table": sketch(F.col(f"{k}digests")) for k in kinds})
-    near = {f"near_{k}": likeness(F.col("digests"), F.col(f"{k}_digests"), F.col("table"), F.col(f"{k}_table"))
-            for k in ("edited", "next")}
-    return tables.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("table")).alias("fingerprint"),
-                         as_text(F.col("edited_table")).alias("edited_fingerprint"),
-                         *(value.alias(name) for name, value in near.items()))
-
-
-def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
-    """Fingerprints of all documents and their edited versions."""
-    return compare_versions(read_table(spark, base, "documents"))
+    digests = {name: f"_digests_{i}" for i, name in enumerate(("text", *versions))}
+    tables = {name: f"_table_{i}" for i, name in enumerate(digests)}
+    compared = (docs.withColumns({column: paragraph_digests(F.col(name)) for name, column in digests.items()})
+                .withColumns({table: sketch(F.col(digests[name])) for name, table in tables.items()}))
+    near = {f"near_{name}": likeness(*(F.col(of[n]) for of in (digests, tables) for n in ("text", name))) for name in versions}
+    prints = {"fingerprint": "text"} | {f"{name}_fingerprint": name for name in versions}
+    added = {column: as_text(F.col(tables[name])) for column, name in prints.items()} | near
+    return compared.select(*[c for c in docs.columns if c not in added], *(value.alias(c) for c, value in added.items()))

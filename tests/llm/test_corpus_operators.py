@@ -185,19 +185,22 @@ def test_digests_with_equal_low_bits_are_told_apart(spark):
     assert found.found is not None and set(found.found) == set(found.a) ^ set(found.b)
 
 
-def test_fingerprints_tell_versions_from_other_texts(docs, rows, none):
-    found = {r.doc_id: r for r in fingerprints.compare_versions(docs).collect()}
-    assert found[24].fingerprint == found[0].fingerprint != found[25].fingerprint
-    pieces = lambda text: set(re.findall(fingerprints.PARAGRAPH, text))
-    for i in range(4, 30):
-        text, after = rows[i][1] or "", rows[i + 1][1] or ""
-        quarter = len(text) // 4
-        edited = text[:len(text) - quarter] + after[:quarter]
-        assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        for near, other in ((found[i].near_edited, edited), (found[i].near_next, after)):
-            a, b = pieces(text), pieces(other)
+def test_fingerprints_tell_versions_from_other_texts(spark, rows):
+    texts = [r[1] for r in rows]
+    pairs = [(i, text, (text or "")[:-9] + "changed", texts[i - 1], "clash") for i, text in enumerate(texts)]
+    table = spark.createDataFrame(pairs + pairs[:1], "doc_id long, text string, edited string, other string, fingerprint string")
+    found = fingerprints.compare_versions(table, ("edited", "other")).collect()
+    assert len(found) == len(pairs) + 1 and found[0].asDict().keys() >= {"edited_fingerprint", "near_other"}
+    pieces = lambda text: set(re.findall(fingerprints.PARAGRAPH, text or ""))
+    for r in found:
+        for near, other in ((r.near_edited, r.edited), (r.near_other, r.other)):
+            a, b = pieces(r.text), pieces(other)
             assert near == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1)
-    assert fingerprints.compare_versions(none).count() == 0
+    by_text = {}
+    for r in found:
+        by_text.setdefault(r.text or "", set()).add(r.fingerprint)
+    assert all(len(own) == 1 for own in by_text.values())
+    assert fingerprints.compare_versions(table.limit(0), ("edited",)).count() == 0
 
 
 def test_languages_of_mixtures(spark, none):
