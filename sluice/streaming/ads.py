@@ -18,11 +18,12 @@ from sluice.functions.payloads import EVENT_COLUMNS, EVENT_SHIFT_HOURS, QUARANTI
 from sluice.functions.timefns import shift_hours
 from sluice.plans import ads as batch
 from sluice.session import new_run_dir
-from sluice.sources.tables import spread, stream_table
+from sluice.sources.tables import read_table, spread, stream_table
 from sluice.sources.stored import create_stored, merge_rows, overwrite_table, read_stored
-from sluice.streaming.common import CATCH_UP_TRIGGER, CONTINUOUS_TRIGGER, run, write_batch
+from sluice.streaming.common import CATCH_UP_TRIGGER, CONTINUOUS_TRIGGER, create_table, read_batches, run, write_batch
 
 BUCKETS = 8
+CONSUMED_SCHEMA = "file_path string"
 
 ROLLUP_VALUES = ["total_clicks", "exact_cost", "ads_served"]
 TOTALS_KEY = ["ad_id", "channel", "ad_date"]
@@ -37,14 +38,19 @@ def _trigger(writer, trigger: dict):
 
 def start_ad_events_ingest(spark: SparkSession, base: str, store: str, trigger: dict = CONTINUOUS_TRIGGER,
                            max_files_per_trigger: int | None = None):
-    """Append typed events to ``<store>/events`` and invalid messages to ``<store>/quarantine``."""
-    source = stream_table(spark, base, "ad_messages", max_files_per_trigger)
+    """Append typed events to ``<store>/events`` and invalid messages to ``<store>/quarantine``.
+
+    ``<store>/consumed`` lists the landed files that the stream has read.
+    """
+    source = stream_table(spark, base, "ad_messages", max_files_per_trigger).select("*", "_metadata.file_path")
+    create_table(spark, f"{store}/consumed", CONSUMED_SCHEMA)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(spread(df)).persist()
         valid = parsed.filter(F.col("reason").isNull()).withColumn("last_ts", shift_hours("ingest_ts", EVENT_SHIFT_HOURS))
         write_batch(valid.select(*EVENT_COLUMNS), f"{store}/events", batch_id)
         write_batch(parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS), f"{store}/quarantine", batch_id)
+        write_batch(parsed.select("file_path").distinct(), f"{store}/consumed", batch_id)
         parsed.unpersist()
 
     writer = source.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{store}/_checkpoint/ingest")
@@ -61,6 +67,18 @@ def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
         f"{store}/quarantine/batch_id=*").select(*QUARANTINE_COLUMNS)
 
 
+def pending_messages(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """Landed rows (``table_count``) and those that the ingest stream of ``store`` has yet to read (``stream_count``).
+
+    The stream need not be running.
+    """
+    landed = read_table(spark, base, "ad_messages").groupBy("_metadata.file_path").count()
+    consumed = read_batches(spark, f"{store}/consumed", CONSUMED_SCHEMA).select("file_path", F.lit(True).alias("done")).distinct()
+    return landed.join(consumed, "file_path", "left").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("table_count"),
+        F.coalesce(F.sum(F.when(F.col("done").isNull(), F.col("count"))), F.lit(0)).alias("stream_count"))
+
+
 def ad_events_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Run the ingest stream until it has consumed the landing table; return the event table."""
     store = new_run_dir(spark, "ad-events")

@@ -38,8 +38,12 @@ def test_ingest_and_rollup_survive_restart(spark, sf001, tmp_path):
         os.rename(f"{landing}/{p}", f"{tmp_path}/{p}")
     run(ads_stream.start_ad_events_ingest(spark, base, store, CATCH_UP_TRIGGER, max_files_per_trigger=1))
     run(ads_stream.start_campaign_rollup(spark, base, store, CATCH_UP_TRIGGER, max_files_per_trigger=1))
+    read = ads.messages(spark, base).count()
+    assert tuple(ads_stream.pending_messages(spark, base, store).first()) == (read, 0)
     for p in hidden:  # the rest arrives (late events included) and both streams restart
         os.rename(f"{tmp_path}/{p}", f"{landing}/{p}")
+    total = ads.messages(spark, base).count()
+    assert tuple(ads_stream.pending_messages(spark, base, store).first()) == (total, total - read)
     run(ads_stream.start_ad_events_ingest(spark, base, store, CATCH_UP_TRIGGER, max_files_per_trigger=1))
     run(ads_stream.start_campaign_rollup(spark, base, store, CATCH_UP_TRIGGER, max_files_per_trigger=1))
     assert _same(ads_stream.read_events(spark, store), ads.ad_events(spark, sf001))
