@@ -15,12 +15,13 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 KEPT_COMMITS = 3  # for readers that began before the newest one
-COMMIT = "number long, bucket int, path string, schema string, batch long"
+COMMIT = "number long, paths array<string>, schema string, batch long"
 _BUCKET = "_bucket"
 
 
@@ -52,27 +53,36 @@ def _write_buckets(rows: DataFrame, table: str, key: str, buckets: int) -> dict[
     return {row[0]: f"{folder}/{_BUCKET}={row[0]}" for row in found}
 
 
+def _write_commit(spark: SparkSession, table: str, version: Version, mode: str = "error") -> None:
+    """Write a commit as one row in one file, which appears as a whole."""
+    paths = F.array(*map(F.lit, version.paths)).cast("array<string>")
+    (spark.range(0, 1, 1, 1).select(paths.alias("paths"), F.lit(version.schema.json()).alias("schema"),
+                                    F.lit(version.batch).cast("long").alias("batch"))
+     .write.mode(mode).parquet(_commit_path(table, version.number)))
+
+
 def create_stored(spark: SparkSession, table: str, schema: str | StructType, buckets: int = 1) -> None:
     """Give a table an empty first commit, unless it has one."""
-    kind = spark.createDataFrame([], schema).schema.json()
-    first = spark.createDataFrame([(b, None, kind, None) for b in range(buckets)],
-                                  "bucket int, path string, schema string, batch long")
-    first.coalesce(1).write.mode("ignore").parquet(_commit_path(table, 0))
+    kind = spark.createDataFrame([], schema).schema
+    _write_commit(spark, table, Version(0, [None] * buckets, kind, None), "ignore")
 
 
 def current_version(spark: SparkSession, table: str) -> Version:
     """The newest commit of a table. Fails if there is none."""
     commits = spark.read.option("basePath", f"{table}/commits").schema(COMMIT).parquet(f"{table}/commits")
-    newest = commits.agg(F.max("number")).first()[0]
-    rows = commits.filter(F.col("number") == newest).orderBy("bucket").collect()  # one row for each bucket
-    return Version(newest, [r.path for r in rows], StructType.fromJson(json.loads(rows[0].schema)), rows[0].batch)
+    newest = commits.agg(F.max_by(F.struct(*commits.columns), "number").alias("v")).first().v
+    return Version(newest.number, list(newest.paths), StructType.fromJson(json.loads(newest.schema)), newest.batch)
+
+
+def _rows_at(spark: SparkSession, paths: list[str | None], schema: StructType) -> DataFrame:
+    filled = [path for path in paths if path]
+    return spark.read.schema(schema).parquet(*filled) if filled else spark.createDataFrame([], schema)
 
 
 def read_stored(spark: SparkSession, table: str, buckets: list[int] | None = None) -> DataFrame:
     """The rows of a table as of its newest commit, or those of some of its buckets."""
     version = current_version(spark, table)
-    paths = [path for b, path in enumerate(version.paths) if path and (buckets is None or b in buckets)]
-    return spark.read.schema(version.schema).parquet(*paths) if paths else spark.createDataFrame([], version.schema)
+    return _rows_at(spark, [path for b, path in enumerate(version.paths) if buckets is None or b in buckets], version.schema)
 
 
 def replace_buckets(rows: DataFrame, table: str, key: str, touched: list[int], batch: int | None = None) -> None:
@@ -113,24 +123,26 @@ def overwrite_table(rows: DataFrame, table: str, key: str | None = None, buckets
     The schema may change. With a ``key`` the table can later be changed by buckets.
     """
     spark = rows.sparkSession
-    create_stored(spark, table, rows.schema, buckets)
-    version = current_version(spark, table)
+    try:
+        before = current_version(spark, table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        before = Version(0, [None], rows.schema, None)
     if key is None:
         paths = [f"{table}/data/{uuid.uuid4().hex}"]
         rows.write.parquet(paths[0])
     else:
         written = _write_buckets(rows, table, key, buckets)
         paths = [written.get(b) for b in range(buckets)]
-    version.schema = rows.schema
-    _commit(spark, table, version, paths, None)
-    return read_stored(spark, table)
+    before.schema = rows.schema
+    _commit(spark, table, before, paths, None)
+    return _rows_at(spark, paths, rows.schema)
 
 
 def _commit(spark: SparkSession, table: str, before: Version, paths: list[str | None], batch: int | None) -> None:
-    number, kind = before.number + 1, before.schema.json()
-    rows = [(b, path, kind, batch) for b, path in enumerate(paths)]
-    (spark.createDataFrame(rows, "bucket int, path string, schema string, batch long").coalesce(1)
-     .write.parquet(_commit_path(table, number)))
+    number = before.number + 1
+    _write_commit(spark, table, Version(number, paths, before.schema, batch))
     own = _OWN_FOLDERS.setdefault(table, {})
     own[_commit_path(table, number)] = number
     for path in paths:
