@@ -30,45 +30,74 @@ from sluice.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 16
-HALF = (LENGTH - ANCHOR) // 2  # a string has so many bytes before its anchor, or behind it
-MOST_SORTED = 200  # pieces in one suffix array
+BEFORE = (LENGTH - ANCHOR) // 2  # strings with so many bytes before their anchor belong to its left side
+FROM = LENGTH - BEFORE + 1  # the others have at least so many bytes from their anchor on
+MOST_SORTED = 2000  # pieces in one suffix array, about 130 kB
 _PLACE_BITS = 28  # of a byte within a block
 
 
 def suffix_array(text: bytes) -> list[int]:
-    """Start positions of all suffixes in ascending order, by Lyndon grouping."""
+    """Start positions of all suffixes in ascending order, by Lyndon grouping.
+
+    Groups start as equal first bytes and are finished from the greatest down. Finishing one appends its word
+    to the words of the nearest smaller suffixes before its members, which so move to new groups right above
+    their old ones. Then the order is read off upwards: the suffixes whose word ends where the next one in
+    order starts are found along the same pointers, and each takes the next place of its group.
+    """
     n = len(text)
-    length = [1] * n  # of the longest Lyndon word at each position
-    for i in range(n - 2, -1, -1):
-        end = i + 1
-        while end < n and text[i:end] < text[end:end + length[end]]:
-            end += length[end]
-        length[i] = end - i
-    words = [text[i:i + length[i]] for i in range(n)]
-    sizes: dict[bytes, int] = {}
-    for word in words:
-        sizes[word] = sizes.get(word, 0) + 1
-    free, at = {}, 0  # next place of each group
-    for word in sorted(sizes):
-        free[word] = at
-        at += sizes[word]
-    # Positions by the suffix that follows their word, as chains of previous pointers.
-    last, previous = [-1] * (n + 1), [-1] * n
-    for i in range(n):
-        last[i + length[i]], previous[i] = i, last[i + length[i]]
-    order = [0] * n
-    rank = -1
-    following = n
-    while True:
-        i = last[following]
-        while i >= 0:
-            order[free[words[i]]] = i
-            free[words[i]] += 1
-            i = previous[i]
-        rank += 1
-        if rank == n:
-            return order
+    by_byte: dict[int, list[int]] = {}
+    for i, byte in enumerate(text):
+        by_byte.setdefault(byte, []).append(i)
+    members = [[]] + [by_byte[byte] for byte in sorted(by_byte)]  # group 0 only closes the ring of groups
+    group, smaller = [0] * n, [n] * n  # smaller: nearest position before of a lower group; n if not yet known
+    for g, own in enumerate(members):
+        for i in own:
+            group[i] = g
+    g = len(members) - 1
+    below, above = [g, *range(g)], [*range(1, g + 1), 0]
+    finished = []
+    while g:
+        own = members[g] = [i for i in members[g] if group[i] == g]
+        finished.append(g)
+        grown = []
+        for i in own:
+            j = i - 1
+            while j >= 0 and smaller[j] < n:
+                j = smaller[j]
+            smaller[i] = j
+            if j >= 0:
+                grown.append(j)
+        while grown:  # once for each repetition of the word
+            targets, again, last = {}, [], -1
+            for j in grown:
+                if j == last:
+                    again.append(j)
+                    continue
+                last, old = j, group[j]
+                if old not in targets:
+                    new = targets[old] = len(members)
+                    members.append([])
+                    below.append(old)
+                    above.append(above[old])
+                    below[above[old]] = above[old] = new
+                group[j] = targets[old]
+                members[group[j]].append(j)
+            grown = again
+        g = below[g]
+    free, at = [0] * len(members), 0  # next place of each group
+    for g in reversed(finished):
+        free[g] = at
+        at += len(members[g])
+    order, following = [0] * n, n
+    for rank in range(n):
+        j = following - 1
+        while j >= 0 and group[j]:
+            order[free[group[j]]] = j
+            free[group[j]] += 1
+            group[j] = 0  # placed
+            j = smaller[j]
         following = order[rank]
+    return order
 
 
 def earliest_owners(pieces: list[bytes], owners: list[int], length: int = LENGTH) -> list[list[int]]:
@@ -115,80 +144,94 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return rows[starts[first]], mix(hashes[anchor[first]]).view(np.int64), starts[first], starts[last] + LENGTH, anchor[first]
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, data, offsets in text_blocks(batch.column(2)):
-            rows, keys, *_ = anchored_pieces(data, offsets)
-            order = np.lexsort((keys, rows))
-            rows, keys = rows[order], keys[order]
-            new = np.append(True, (np.diff(rows) != 0) | (np.diff(keys) != 0))[:len(rows)]
-            own = pa.array(rows[new] + start)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(own), batch.column(1).take(own), pa.array(keys[new])],
-                                             ["doc_id", "version", "anchor"])
-
-
-def _half_keys(data: np.ndarray, begin: np.ndarray, end: np.ndarray, anchor: np.ndarray) -> pa.ListArray:
-    """Hashes of each piece's anchor with the bytes before it, and with those behind it, if there are enough."""
-    there = np.column_stack((anchor - begin >= HALF, end - anchor >= ANCHOR + HALF))
-    keys = np.column_stack((span_hashes(data, np.where(there[:, 0], anchor - HALF, anchor), anchor + ANCHOR),
-                            span_hashes(data, anchor, anchor + ANCHOR + np.where(there[:, 1], HALF, 0))))
+            rows, keys, begin, end, anchor = anchored_pieces(data, offsets)
+            own = pa.array(rows + start)
+            places = anchor - offsets[rows] << 12 | anchor - begin << 6 | end - anchor
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(own), batch.column(1).take(own), pa.array(keys),
+                                              pa.array(places)], ["doc_id", "version", "anchor", "place"])
+
+
+def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Position of the anchor, and the bytes of the piece before it and from it on."""
+    return places >> 12, places >> 6 & 63, places & 63
+
+
+def _side_keys(data: np.ndarray, anchor: np.ndarray, before: np.ndarray, behind: np.ndarray) -> pa.ListArray:
+    """Hashes of what all strings of each side share, even for the left side and odd for the right one."""
+    there = np.column_stack((before >= BEFORE, behind >= FROM))
+    keys = np.column_stack((span_hashes(data, anchor - np.where(there[:, 0], BEFORE, 0), anchor + ANCHOR),
+                            span_hashes(data, anchor, anchor + np.where(there[:, 1], FROM, 0))))
+    keys = keys >> np.uint64(1) << np.uint64(1) | np.array([0, 1], np.uint64)
     ends = np.append(0, np.cumsum(there.sum(axis=1)))
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[there].view(np.int64)))
 
 
-def _shared_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wanted = batch.column(3)
         for start, data, offsets in text_blocks(batch.column(2)):
-            rows, keys, begin, end, anchor = anchored_pieces(data, offsets)
-            kept = [np.zeros(0, np.int64)]
-            bounds = np.searchsorted(rows, np.arange(len(offsets)))
-            for row in range(len(offsets) - 1):
-                own = keys[bounds[row]:bounds[row + 1]]
-                kept.append(bounds[row] + np.flatnonzero(np.isin(own, wanted[start + row].values.to_numpy())))
-            kept = np.concatenate(kept)
-            if not len(kept):
-                continue
-            rows, begin, end, anchor = rows[kept], begin[kept], end[kept], anchor[kept]
-            own = pa.array(rows + start)
+            own = batch.column(3).slice(start, len(offsets) - 1)
+            places = own.flatten()
+            rows = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+            anchor, before, behind = _unpacked(places.to_numpy())
+            anchor = anchor + offsets[rows]
+            rows = pa.array(rows + start)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(own), batch.column(1).take(own), pa.array(begin - offsets[rows]),
-                 pa.array(end - begin), pa.array(span_hashes(data, begin, end).view(np.int64)),
-                 _half_keys(data, begin, end, anchor)], ["doc_id", "version", "start", "size", "piece_id", "halves"])
+                [batch.column(0).take(rows), batch.column(1).take(rows), places,
+                 pa.array(span_hashes(data, anchor - before, anchor + behind).view(np.int64)),
+                 _side_keys(data, anchor, before, behind)], ["doc_id", "version", "place", "piece_id", "sides"])
+
+
+def _side_spans(sides: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of the bytes that hold the strings of a side, and how far into the piece they begin."""
+    anchor, before, behind = _unpacked(places)
+    right = sides & 1 == 1
+    kept = np.where(right, np.minimum(before, BEFORE - 1), before)
+    return anchor - kept, anchor + np.where(right, behind, np.minimum(behind, LENGTH - BEFORE)), before - kept
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, text, cuts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-            data, cuts = text.as_py().encode(), cuts.values.flatten()
-            pieces = [data[a:a + n] for a, n in zip(cuts[2].to_pylist(), cuts[3].to_pylist())]
-            yield pa.RecordBatch.from_arrays([cuts[0], cuts[1], pa.array([doc_id] * len(pieces), pa.int64()),
-                                              pa.array(pieces, pa.binary())], ["half", "piece_id", "owner", "piece"])
+            data, (side, piece_id, place) = text.as_py().encode(), cuts.values.flatten()
+            begin, end, skipped = _side_spans(side.to_numpy(), place.to_numpy())
+            pieces = [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+            yield pa.RecordBatch.from_arrays([side, piece_id, pa.array([doc_id] * len(pieces), pa.int64()), pa.array(skipped),
+                                              pa.array(pieces, pa.binary())], ["side", "piece_id", "owner", "skipped", "piece"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, text, cuts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-            data, cuts = np.frombuffer(text.as_py().encode(), np.uint8), cuts.values.flatten()
-            counts = cuts[3].to_numpy() - LENGTH + 1
+            data, (side, piece_id, place) = np.frombuffer(text.as_py().encode(), np.uint8), cuts.values.flatten()
+            begin, end, skipped = _side_spans(side.to_numpy(), place.to_numpy())
+            counts = end - begin - LENGTH + 1
             at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            begin = np.repeat(cuts[2].to_numpy(), counts) + at
+            begin = np.repeat(begin, counts) + at
             yield pa.RecordBatch.from_arrays(
                 [pa.array(span_hashes(data, begin, begin + LENGTH).view(np.int64)),
-                 pa.array(np.repeat(cuts[1].to_numpy(), counts)), pa.array(at), pa.array([doc_id] * len(at), pa.int64())],
-                ["string", "piece_id", "at", "owner"])
+                 pa.array(np.repeat(piece_id.to_numpy(), counts)), pa.array(at + np.repeat(skipped, counts)),
+                 pa.array([doc_id] * len(at), pa.int64())], ["string", "piece_id", "at", "owner"])
 
 
 def _sorted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for pieces in batch.column(0).to_pylist():
-            owners = [p["owner"] for p in pieces]
-            for piece, found in zip(pieces, earliest_owners([p["piece"] for p in pieces], owners)):
-                if min(found) < piece["owner"]:
-                    earlier = np.concatenate(([0], np.array(found) < piece["owner"], [0]))
-                    edges = np.flatnonzero(np.diff(earlier)).tolist()
-                    out += [(piece["piece_id"], a, b - 1) for a, b in zip(edges[::2], edges[1::2])]
+            first: dict[bytes, int] = {}
+            for p in pieces:
+                first[p["piece"]] = min(p["owner"], first.get(p["piece"], p["owner"]))
+            if len(first) > 1:
+                found = dict(zip(first, map(np.array, earliest_owners(list(first), list(first.values())))))
+            else:
+                found = {piece: np.full(len(piece) - LENGTH + 1, owner) for piece, owner in first.items()}
+            for p in pieces:
+                earlier = found[p["piece"]] < p["owner"]
+                if earlier.any():
+                    edges = (np.flatnonzero(np.diff(earlier, prepend=False, append=False)) + p["skipped"]).tolist()
+                    out += [(p["piece_id"], a, b - 1) for a, b in zip(edges[::2], edges[1::2])]
         columns = zip(*out) if out else [[]] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["piece_id", "first", "last"])
 
@@ -216,21 +259,27 @@ def _span(first: Column, last: Column) -> Column:
 
 
 def shared_anchor_pieces(texts: DataFrame) -> DataFrame:
-    """The pieces of ``texts`` (``doc_id, version, text``) around anchors that several documents have."""
-    anchors = texts.mapInArrow(_anchors, "doc_id long, version long, anchor long")
-    shared = materialise(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                         .filter("a < b").select("anchor"))
-    wanted = materialise(anchors.join(shared, "anchor").groupBy("doc_id", "version")
-                         .agg(F.collect_set("anchor").alias("wanted")))
-    return materialise(texts.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "wanted").mapInArrow(
-        _shared_pieces, "doc_id long, version long, start long, size long, piece_id long, halves array<long>"))
-
-
-def shared_halves(pieces: DataFrame) -> DataFrame:
-    """``half, crowded`` of the halves that several ``pieces`` have; crowded ones are too many for one array."""
-    return (pieces.select("piece_id", F.explode("halves").alias("half")).groupBy("half")
+    """The pieces of ``texts`` (``doc_id, version, text``) around anchors that several documents have.
+
+    Rows are ``doc_id, version, place, piece_id, sides``; a place packs where the anchor is and how far the piece
+    reaches to both sides of it.
+    """
+    places = texts.mapInArrow(_places, "doc_id long, version long, anchor long, place long").repartition("anchor")
+    # Reads all columns, so that both sides of the join use one exchange and the texts are searched once.
+    shared = (places.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
+                                           F.max("version").alias("v"), F.max("place").alias("p"))
+              .filter("a < b and v is not null and p is not null").select("anchor"))
+    wanted = materialise(places.join(shared.hint("merge"), "anchor").groupBy("doc_id", "version")
+                         .agg(F.collect_set("place").alias("places")))
+    return materialise(texts.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "places").mapInArrow(
+        _identified, "doc_id long, version long, place long, piece_id long, sides array<long>"))
+
+
+def shared_sides(pieces: DataFrame) -> DataFrame:
+    """``side, crowded`` of the sides that several ``pieces`` have; crowded ones are too many for one array."""
+    return (pieces.select("piece_id", F.explode("sides").alias("side")).groupBy("side")
             .agg(F.min("piece_id").alias("a"), F.max("piece_id").alias("b"), F.count("*").alias("n"))
-            .filter("a < b").select("half", (F.col("n") > MOST_SORTED).alias("crowded")))
+            .filter("a < b").select("side", (F.col("n") > MOST_SORTED).alias("crowded")))
 
 
 def earlier_strings(strings: DataFrame) -> DataFrame:
@@ -246,30 +295,31 @@ def earlier_strings(strings: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Runs of starts of strings that an earlier document has: ``doc_id, version, span``.
 
-    Pieces, and strings in crowded halves, count as equal if their 64-bit hashes are. Bytes are cut from the texts only for pieces that
-    are partly like another one.
+    Pieces, and strings on crowded sides, count as equal if their 64-bit hashes are. Bytes are cut from the
+    texts only for pieces that are partly like another one.
     """
     pieces = materialise(places.groupBy("piece_id").agg(
-        F.min(F.struct("doc_id", "version", "start", "size", "halves")).alias("first")).select("piece_id", "first.*"))
-    shared = materialise(shared_halves(pieces))
-    halves = pieces.select("doc_id", "version", "piece_id", "start", "size", F.explode("halves").alias("half")).join(shared, "half")
+        F.min(F.struct("doc_id", "version", "place", "sides")).alias("first")).select("piece_id", "first.*"))
+    shared = materialise(shared_sides(pieces))
+    sides = pieces.select("doc_id", "version", "piece_id", "place", F.explode("sides").alias("side")).join(shared, "side")
 
     def with_cuts(chosen: DataFrame) -> DataFrame:
         cuts = materialise(chosen.groupBy("doc_id", "version").agg(
-            F.collect_list(F.struct("half", "piece_id", "start", "size")).alias("cuts")))
+            F.collect_list(F.struct("side", "piece_id", "place")).alias("cuts")))
         return texts.join(cuts, ["doc_id", "version"]).select("doc_id", "text", "cuts")
 
-    alike = with_cuts(halves.filter("not crowded")).mapInArrow(
-        _cut, "half long, piece_id long, owner long, piece binary")
-    strings = materialise(with_cuts(halves.filter("crowded").dropDuplicates(["piece_id"])).mapInArrow(
+    alike = with_cuts(sides.filter("not crowded")).mapInArrow(
+        _cut, "side long, piece_id long, owner long, skipped long, piece binary")
+    strings = materialise(with_cuts(sides.filter("crowded")).mapInArrow(
         _strings, "string long, piece_id long, at long, owner long"))
-    partly = materialise(alike.groupBy("half").agg(F.collect_list(F.struct("piece_id", "piece", "owner")).alias("pieces"))
+    partly = materialise(alike.groupBy("side").agg(F.collect_list(F.struct("piece_id", "piece", "owner", "skipped")).alias("pieces"))
                          .select("pieces").mapInArrow(_sorted_pieces, "piece_id long, first long, last long")
                          .unionByName(earlier_strings(strings)))
-    start, owners = F.col("start"), pieces.select("piece_id", F.col("doc_id").alias("owner"))
+    before, behind = F.shiftright("place", 6).bitwiseAND(63), F.col("place").bitwiseAND(63)
+    start, owners = F.shiftright("place", 12) - before, pieces.select("piece_id", F.col("doc_id").alias("owner"))
     return materialise(
         places.join(owners, "piece_id").filter("owner < doc_id")
-        .select("doc_id", "version", _span(start, start + F.col("size") - LENGTH))
+        .select("doc_id", "version", _span(start, start + before + behind - LENGTH))
         .unionByName(places.join(partly, "piece_id")
                      .select("doc_id", "version", _span(start + F.col("first"), start + F.col("last")))))
 

@@ -142,6 +142,14 @@ def test_suffixes_are_in_order():
         assert substring_dedup.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffixes_of_repetitive_texts_are_in_order():
+    older, fibonacci = b"a", b"ab"
+    while len(fibonacci) < 2000:
+        older, fibonacci = fibonacci, fibonacci + older
+    for text in (b"a" * 3000 + b"b", b"b" + b"a" * 3000, b"ab" * 1500, b"aab" * 900 + b"aa", fibonacci, fibonacci[::-1]):
+        assert substring_dedup.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
+
+
 def test_repeated_strings_go(docs, rows, none):
     found = {r.doc_id: r for r in substring_dedup.remove_repeated_strings(docs).collect()}
     seen = set()
@@ -155,7 +163,8 @@ def test_repeated_strings_go(docs, rows, none):
     assert substring_dedup.remove_repeated_strings(none).count() == 0
 
 
-def test_passage_with_many_surroundings_goes(spark):
+def test_passage_with_many_surroundings_goes(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MOST_SORTED", 200)
     rng = random.Random(12)
     passages, n = [_words(rng, 25) for _ in range(5)], 2 * substring_dedup.MOST_SORTED
     texts = [" ".join(f"{_words(rng, 15)} {passage}" for passage in passages) for _ in range(n)]
@@ -169,8 +178,8 @@ def test_passage_with_many_surroundings_goes(spark):
         assert bytes(found[doc_id].kept).decode() == "".join(c for j, c in enumerate(text) if j not in gone)
     places = substring_dedup.shared_anchor_pieces(table.select("doc_id", F.lit(0).cast("long").alias("version"), "text"))
     pieces = places.dropDuplicates(["piece_id"])
-    sizes = (pieces.select(F.explode("halves").alias("half")).join(substring_dedup.shared_halves(pieces), "half")
-             .groupBy("half", "crowded").count().collect())
+    sizes = (pieces.select(F.explode("sides").alias("side")).join(substring_dedup.shared_sides(pieces), "side")
+             .groupBy("side", "crowded").count().collect())
     assert any(r.crowded for r in sizes)
     assert all(r["count"] <= substring_dedup.MOST_SORTED for r in sizes if not r.crowded)
 
