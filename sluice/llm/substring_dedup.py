@@ -4,14 +4,17 @@ Copies of an earlier text lose all their strings, so only the first document of
 Every 50-byte string contains an anchor: the run of 16 bytes of the least hash in it. Equal strings have
 equal anchors, so strings need to be compared only where documents share an anchor. The surroundings of a
 shared anchor that hold all its strings are a piece of text. Equal pieces are reduced to their first
-document. Different pieces can share a string only if they also agree in the 17 bytes before or behind the
-anchor. Those that do are sorted together in one suffix array, in which equal strings stand side by side.
-Where a widespread passage begins or ends, more pieces agree than one array should hold. Their strings are
-grouped by hash instead, which keeps only the first document of each string before rows are exchanged.
-
-The suffix array is built by Lyndon grouping. Each suffix starts with a longest Lyndon word and goes on
-with a smaller suffix. Suffixes with the same word form a group, the words order the groups, and going up
-through the finished order places every suffix behind the ones that continue with a smaller rest.
+document.
+
+A string with 17 bytes or more before its anchor can only recur where those bytes do too. Any other has at least
+18 bytes behind the anchor, for which the same holds. Pieces that agree on such a side are cut to the strings of
+that side and sorted together in one suffix array, in which equal strings stand side by side. What they all share
+is one letter there, since it has the same place in equal strings. Where a widespread passage begins or ends, more
+pieces agree than one array should hold. Their strings are grouped by hash instead, which keeps only the first
+document of each string before rows are exchanged.
+
+The suffix array is built by Lyndon grouping, in time proportional to the text. Each suffix starts with a longest
+Lyndon word and goes on with a smaller suffix. Suffixes with the same word form a group.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.text_arrays import mix, span_hashes, text_blocks
@@ -32,7 +35,8 @@ LENGTH = 50
 ANCHOR = 16
 BEFORE = (LENGTH - ANCHOR) // 2  # strings with so many bytes before their anchor belong to its left side
 FROM = LENGTH - BEFORE + 1  # the others have at least so many bytes from their anchor on
-MOST_SORTED = 2000  # pieces in one suffix array, about 130 kB
+SHARED = b"\xff"  # stands for the bytes that all strings of a side share; no UTF-8 text has it
+MOST_SORTED = 2000  # pieces in one suffix array, about 70 kB
 _PLACE_BITS = 28  # of a byte within a block
 
 
@@ -126,15 +130,14 @@ def anchored_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none, none, none
-    at = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hashes(data, at, at + ANCHOR)
-    least = hashes >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | at.astype(np.uint64)
+    hashes = span_hashes(data, slice(len(data) - ANCHOR + 1), slice(ANCHOR, None))
+    least = hashes >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
     window, width = LENGTH - ANCHOR + 1, 1
     while width < window:
         step = min(width, window - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    rows = np.searchsorted(offsets, np.arange(len(least)), "right") - 1
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
     starts = np.flatnonzero(np.arange(len(least)) + LENGTH <= offsets[rows + 1])
     if not len(starts):
         return none, none, none, none, none
@@ -184,49 +187,56 @@ def _identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  _side_keys(data, anchor, before, behind)], ["doc_id", "version", "place", "piece_id", "sides"])
 
 
-def _side_spans(sides: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of the bytes that hold the strings of a side, and how far into the piece they begin."""
-    anchor, before, behind = _unpacked(places)
-    right = sides & 1 == 1
-    kept = np.where(right, np.minimum(before, BEFORE - 1), before)
-    return anchor - kept, anchor + np.where(right, behind, np.minimum(behind, LENGTH - BEFORE)), before - kept
+def _side_cuts(text: pa.Array, cuts: pa.ListArray) -> Iterator[tuple]:
+    """For runs of texts: bytes, row and anchor of each cut, its side and piece, and the bytes before and behind the anchor.
+
+    The last two are those that strings of the side can have; how many the piece has more before them comes last.
+    """
+    for start, data, offsets in text_blocks(text):
+        own = cuts.slice(start, len(offsets) - 1)
+        side, piece_id, place = own.flatten().flatten()
+        rows = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
+        anchor, before, behind = _unpacked(place.to_numpy())
+        right = side.to_numpy() & 1 == 1
+        kept = np.where(right, np.minimum(before, BEFORE - 1), before)
+        behind = np.where(right, behind, np.minimum(behind, LENGTH - BEFORE))
+        yield data, rows + start, anchor + offsets[rows], side, piece_id, kept, behind, before - kept
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text, cuts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-            data, (side, piece_id, place) = text.as_py().encode(), cuts.values.flatten()
-            begin, end, skipped = _side_spans(side.to_numpy(), place.to_numpy())
-            pieces = [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
-            yield pa.RecordBatch.from_arrays([side, piece_id, pa.array([doc_id] * len(pieces), pa.int64()), pa.array(skipped),
+        for data, rows, anchor, side, piece_id, before, behind, skipped in _side_cuts(batch.column(1), batch.column(2)):
+            right, data = side.to_numpy() & 1 == 1, data.tobytes()
+            edges = (anchor - before, anchor - np.where(right, 0, BEFORE), anchor + np.where(right, FROM, ANCHOR), anchor + behind)
+            pieces = [data[a:b] + SHARED + data[c:d] for a, b, c, d in zip(*(e.tolist() for e in edges))]
+            yield pa.RecordBatch.from_arrays([side, piece_id, batch.column(0).take(pa.array(rows)), pa.array(skipped),
                                               pa.array(pieces, pa.binary())], ["side", "piece_id", "owner", "skipped", "piece"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text, cuts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-            data, (side, piece_id, place) = np.frombuffer(text.as_py().encode(), np.uint8), cuts.values.flatten()
-            begin, end, skipped = _side_spans(side.to_numpy(), place.to_numpy())
-            counts = end - begin - LENGTH + 1
+        for data, rows, anchor, _, piece_id, before, behind, skipped in _side_cuts(batch.column(1), batch.column(2)):
+            counts = before + behind - LENGTH + 1
             at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            begin = np.repeat(begin, counts) + at
+            begin = np.repeat(anchor - before, counts) + at
             yield pa.RecordBatch.from_arrays(
                 [pa.array(span_hashes(data, begin, begin + LENGTH).view(np.int64)),
                  pa.array(np.repeat(piece_id.to_numpy(), counts)), pa.array(at + np.repeat(skipped, counts)),
-                 pa.array([doc_id] * len(at), pa.int64())], ["string", "piece_id", "at", "owner"])
+                 batch.column(0).take(pa.array(np.repeat(rows, counts)))], ["string", "piece_id", "at", "owner"])
 
 
 def _sorted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for pieces in batch.column(0).to_pylist():
+        for side, pieces in zip(*(c.to_pylist() for c in batch.columns)):
+            length = LENGTH + 1 - (FROM if side & 1 else BEFORE + ANCHOR)  # of a string, with the shared bytes as one
             first: dict[bytes, int] = {}
             for p in pieces:
                 first[p["piece"]] = min(p["owner"], first.get(p["piece"], p["owner"]))
             if len(first) > 1:
-                found = dict(zip(first, map(np.array, earliest_owners(list(first), list(first.values())))))
+                found = dict(zip(first, map(np.array, earliest_owners(list(first), list(first.values()), length))))
             else:
-                found = {piece: np.full(len(piece) - LENGTH + 1, owner) for piece, owner in first.items()}
+                found = {piece: np.full(len(piece) - length + 1, owner) for piece, owner in first.items()}
             for p in pieces:
                 earlier = found[p["piece"]] < p["owner"]
                 if earlier.any():
@@ -239,12 +249,14 @@ def _sorted_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
+        found, spans = batch.column(2), batch.column(2).values.flatten()
+        first, last = (column.to_numpy() for column in spans)
+        ends = found.offsets.to_numpy()
+        for doc_id, text, a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), ends, ends[1:]):
             data = np.frombuffer((text or "").encode(), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
-            if spans:
-                np.add.at(edges, [s["first"] for s in spans], 1)
-                np.add.at(edges, [s["last"] + LENGTH for s in spans], -1)
+            np.add.at(edges, first[a:b], 1)
+            np.add.at(edges, last[a:b] + LENGTH, -1)
             gone = np.cumsum(edges)[:-1] > 0
             runs = int((gone & ~np.append(False, gone[:-1])[:len(gone)]).sum())
             kept = data[~gone].tobytes()
@@ -264,13 +276,10 @@ def shared_anchor_pieces(texts: DataFrame) -> DataFrame:
     Rows are ``doc_id, version, place, piece_id, sides``; a place packs where the anchor is and how far the piece
     reaches to both sides of it.
     """
-    places = texts.mapInArrow(_places, "doc_id long, version long, anchor long, place long").repartition("anchor")
-    # Reads all columns, so that both sides of the join use one exchange and the texts are searched once.
-    shared = (places.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
-                                           F.max("version").alias("v"), F.max("place").alias("p"))
-              .filter("a < b and v is not null and p is not null").select("anchor"))
-    wanted = materialise(places.join(shared.hint("merge"), "anchor").groupBy("doc_id", "version")
-                         .agg(F.collect_set("place").alias("places")))
+    places = texts.mapInArrow(_places, "doc_id long, version long, anchor long, place long")
+    same = Window.partitionBy("anchor")
+    wanted = materialise(places.select("*", F.min("doc_id").over(same).alias("a"), F.max("doc_id").over(same).alias("b"))
+                         .filter("a < b").groupBy("doc_id", "version").agg(F.collect_set("place").alias("places")))
     return materialise(texts.join(wanted, ["doc_id", "version"]).select("doc_id", "version", "text", "places").mapInArrow(
         _identified, "doc_id long, version long, place long, piece_id long, sides array<long>"))
 
@@ -295,7 +304,7 @@ def earlier_strings(strings: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Runs of starts of strings that an earlier document has: ``doc_id, version, span``.
 
-    Pieces, and strings on crowded sides, count as equal if their 64-bit hashes are. Bytes are cut from the
+    Pieces, what they share on a side, and strings on crowded sides count as equal if their 64-bit hashes are. Bytes are cut from the
     texts only for pieces that are partly like another one.
     """
     pieces = materialise(places.groupBy("piece_id").agg(
@@ -313,7 +322,7 @@ def repeated_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
     strings = materialise(with_cuts(sides.filter("crowded")).mapInArrow(
         _strings, "string long, piece_id long, at long, owner long"))
     partly = materialise(alike.groupBy("side").agg(F.collect_list(F.struct("piece_id", "piece", "owner", "skipped")).alias("pieces"))
-                         .select("pieces").mapInArrow(_sorted_pieces, "piece_id long, first long, last long")
+                         .select("side", "pieces").mapInArrow(_sorted_pieces, "piece_id long, first long, last long")
                          .unionByName(earlier_strings(strings)))
     before, behind = F.shiftright("place", 6).bitwiseAND(63), F.col("place").bitwiseAND(63)
     start, owners = F.shiftright("place", 12) - before, pieces.select("piece_id", F.col("doc_id").alias("owner"))

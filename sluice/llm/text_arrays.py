@@ -65,7 +65,7 @@ def text_blocks(column: pa.Array, block_bytes: int = 1 << 21) -> Iterator[tuple[
         first = last
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
     """64-bit hashes of the bytes between each start and end."""
     up, down = _powers(len(data))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up, dtype=np.uint64)))
