@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sluice.functions.payloads import parse_messages
+from sluice.functions.timefns import epoch_micros
 from sluice.plans import ads, invoices, ops, web
 from sluice.sources.tables import read_table
 from sluice.streaming import invoices as invoice_stream
@@ -17,6 +18,20 @@ def test_distinct_ads_are_counted_within_a_few_percent(spark, sf001):
     assert max(r[-1] for r in found) <= exact * 1.1
 
 
+def test_latency_quantiles_have_nearly_the_rank_they_stand_for(spark, sf001):
+    parsed = parse_messages(ads.messages(spark, sf001)).filter("has_timestamp")
+    exact = {}
+    for r in parsed.select("partition", epoch_micros("create_time").alias("created"), "event_micros").collect():
+        exact.setdefault(r.partition, []).append((r.created - r.event_micros) / 1000)
+    found = ads.broker_latency_quantiles(spark, sf001).collect()
+    assert {r.partition: r.n for r in found} == {partition: len(values) for partition, values in exact.items()}
+    for r in found:
+        values = np.sort(exact[r.partition])
+        for estimate, share in ((r.p50, 0.5), (r.p95, 0.95), (r.p99, 0.99)):
+            first, last = np.searchsorted(values, estimate, "left"), np.searchsorted(values, estimate, "right")
+            assert first < last and first - 2 <= share * len(values) <= last + 2
+
+
 def test_task_quantiles_lie_between_the_extremes(spark, sf001):
     columns = ops.task_duration_quantiles(spark, sf001)
     numbers = [c for c, kind in columns.dtypes if kind in ("double", "bigint", "int", "float")]
