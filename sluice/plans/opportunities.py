@@ -10,13 +10,17 @@ exactly when its tracked values (stage, amount, probability, close date; null eq
 differ from the previous record of that key, because an unchanged record leaves the target
 equal to itself. So a ``lag`` over each key's per-batch records decides every change at once.
 The literal upsert reproduces a MERGE whose change test sits in its match condition; a batch
-may fail as a whole, so batches are applied one after another, each a distributed join whose
-result is written out before the next.
+may fail as a whole. Keys meet only in such failures, so all keys are replayed side by side, a few
+rounds settle which batches fail, and the committed batches then give each key's rows in one pass.
 """
 
 from __future__ import annotations
 
+from itertools import batched, count, groupby
+from operator import itemgetter
+
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
@@ -24,6 +28,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, St
 
 from sluice.functions.csv_records import data_records
 from sluice.functions.timefns import epoch_micros
+from sluice.operators.ordering import with_position
 from sluice.session import materialise, new_run_dir, ship_package
 from sluice.sources.tables import read_table
 
@@ -259,70 +264,152 @@ def opp_load_report(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- literal upsert
 
-def literal_merge_batch(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply one batch with literal MERGE semantics; returns the new target and the keys in conflict.
+_REPLAYED = ["opp_id", "batch"] + TRACKED  # the columns that a replay starts with
+_VALUES = slice(2, 2 + len(TRACKED))
+_CONFLICTS = "batch long, opp_id long"
+_TARGET = ("opp_id long, company_name string, close_date date, opp_stage string, opp_name string, opp_desc string, "
+           "opp_amount long, prob decimal(4,0), last_updated timestamp_ntz, last_updated_by string")
+_ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "date": pa.date32(), "decimal(4,0)": pa.decimal128(4, 0),
+                "timestamp_ntz": pa.timestamp("us")}
+
+
+def _arrow_batches(rows, columns: str):
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(", "))])
+    for part in batched(rows, 10_000):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
+
 
-    A source row matches a target row when the keys are equal and at least one tracked value is
-    unequal (a comparison with null is not unequal). Matched target rows take the source values;
-    unmatched source rows are inserted. If a target row matches two source rows the batch fails,
-    and the new target does not count.
+def _batches_by_key(parts):
+    """For each key, the records of one batch after the other; the rows come sorted by key and batch."""
+    rows = (row for part in parts for row in zip(*part.to_pydict().values()))
+    for _, of_key in groupby(rows, itemgetter(0)):
+        yield (list(records) for _, records in groupby(of_key, itemgetter(1)))
+
+
+def _matches(target: dict, records: list) -> dict:
+    """Which of a batch's records match the target rows that hold certain tracked values.
+
+    A record matches when at least one value is unequal; a comparison with null is not unequal.
     """
-    t, s = target.alias("t"), source.alias("s")
-    unequal = None
-    for c in TRACKED:
-        term = F.coalesce(F.col(f"t.{c}") != F.col(f"s.{c}"), F.lit(False))
-        unequal = term if unequal is None else (unequal | term)
-    matches = t.join(s, (F.col("t.opp_id") == F.col("s.opp_id")) & unequal, "inner")
-    conflicts = (matches.groupBy("t._tid").agg(F.count(F.lit(1)).alias("n"), F.first("t.opp_id").alias("opp_id"))
-                 .filter("n > 1").select("opp_id").distinct())
-    updated = matches.select(
-        "t._tid", "t.opp_id", "t.company_name", "s.close_date", "s.opp_stage", "t.opp_name", "s.opp_desc",
-        "s.opp_amount", "s.prob", F.col("s.modification_time").alias("last_updated"),
-        F.lit(UPDATE_TAG).alias("last_updated_by"))
-    inserted = s.join(matches.select(F.col("s._sid").alias("_sid")), "_sid", "left_anti").select(
-        F.col("_sid").alias("_tid"), *FIELDS, F.col("modification_time").alias("last_updated"),
-        F.lit(INSERT_TAG).alias("last_updated_by"))
-    kept = target.join(matches.select(F.col("t._tid").alias("_tid")), "_tid", "left_anti")
-    return kept.unionByName(updated).unionByName(inserted), conflicts
-
-
-def literal_upsert(spark: SparkSession, raw: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    return {held: [k for k, r in enumerate(records)
+                   if any(a is not None and b is not None and a != b for a, b in zip(held, r[_VALUES]))]
+            for held in target}
+
+
+def _merged(target: dict, records: list, matches: dict) -> dict:
+    """A key's target after a batch: matched rows take the record's values, unmatched records are inserted.
+
+    The target maps tracked values to the rows that hold them, in groups of the record that last updated the
+    rows (or None) and the records that inserted them. So a batch is compared with values, not with every row.
+    """
+    merged = {held: groups for held, groups in target.items() if not matches[held]}
+    updated = {}
+    for held, found in matches.items():
+        for k in found:
+            updated.setdefault(k, []).extend(row for _, rows in target[held] for row in rows)
+    for k, record in enumerate(records):
+        groups = merged.setdefault(record[_VALUES], [])
+        if k in updated:
+            groups.append((record, updated[k]))
+        elif groups and groups[-1][0] is None:
+            groups[-1][1].append(record)
+        else:
+            groups.append((None, [record]))
+    return merged
+
+
+def _find_conflicts(parts):
+    """Batches in which a target row of a key matches two records, with the key."""
+    def found():
+        for of_key in _batches_by_key(parts):
+            target = {}
+            for records in of_key:
+                opp_id, batch, *_, failed = records[0]
+                matches = _matches(target, records)
+                if any(len(m) > 1 for m in matches.values()):
+                    yield batch, opp_id
+                elif not failed:
+                    target = _merged(target, records, matches)
+    return _arrow_batches(found(), _CONFLICTS)
+
+
+def _final_rows(parts):
+    """The target rows of each key after all of its committed batches."""
+    def rows():
+        for of_key in _batches_by_key(parts):
+            target = {}
+            for records in of_key:
+                target = _merged(target, records, _matches(target, records))
+            for last, inserted in (group for groups in target.values() for group in groups):
+                for first in inserted:
+                    opp_id, _, stage, amount, prob, close_date, desc, _, _, updated = last or first
+                    yield (opp_id, first[7], close_date, stage, first[8], desc, amount, prob, updated,
+                           UPDATE_TAG if last else INSERT_TAG)
+    return _arrow_batches(rows(), _TARGET)
+
+
+def _replay(records: DataFrame, step, schema: str) -> DataFrame:
+    ship_package(records.sparkSession)
+    return records.repartition("opp_id").sortWithinPartitions("opp_id", "batch").mapInArrow(step, schema)
+
+
+def literal_conflicts(records: DataFrame, store) -> DataFrame:
+    """Every batch that the merge rejects, with each key (``opp_id``) that has a target row matching two records.
+
+    Whether a batch fails depends on its keys' target rows, so on which earlier batches failed. Each round
+    replays all keys, taking the failed batches of the round before as given. Every round settles at least
+    the first batch still open, so a round that changes nothing is right. The number of rounds is the length
+    of the longest chain of failures that decide one another, not the number of batches.
+    ``store(rows, name)`` writes rows out and reads them back.
+    """
+    # Only a key that a batch repeats can make it fail.
+    repeated = records.groupBy("opp_id", "batch").count().filter("count > 1").select("opp_id").distinct()
+    doubtful = store(records.select(*_REPLAYED).join(repeated, "opp_id", "left_semi"), "doubtful")
+    failed = records.sparkSession.createDataFrame([], "batch long")
+    for n in count(1):
+        marked = doubtful.join(failed.withColumn("failed", F.lit(True)), "batch", "left").select(*_REPLAYED, "failed")
+        conflicts = store(_replay(marked, _find_conflicts, _CONFLICTS), f"conflicts-{n:06d}")
+        found = conflicts.select("batch").distinct()
+        if failed.unionByName(found).groupBy("batch").count().filter("count = 1").isEmpty():
+            return conflicts
+        failed = found
+
+
+def literal_upsert(spark: SparkSession, raw: DataFrame, work_dir: str,
+                   versions: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply every batch in order of modification time, then path.
 
-    The raw rows are decoded once and stored by batch; each new target is written out before the next
-    batch. Returns the final target and one row per failed batch.
+    The raw rows are decoded once and stored. ``versions`` names all loaded file versions, as some may have no
+    valid record; by default those of the raw rows are numbered. Returns the final target and one row per
+    failed batch.
     """
-    order = Window.orderBy("modification_time", "path")  # one row per file version
-    versions = raw.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("records")).withColumn(
-        "batch", F.row_number().over(order).cast("long"))
-    versions.write.parquet(f"{work_dir}/versions")
-    versions = spark.read.parquet(f"{work_dir}/versions")
-    (raw.join(versions.select(*VERSION, "batch"), VERSION)
-     .withColumn("_sid", F.concat_ws("#", "batch", "row_number"))
-     .write.partitionBy("batch").parquet(f"{work_dir}/raw"))
-    stored = spark.read.parquet(f"{work_dir}/raw")
-    target = stored.select(F.col("_sid").alias("_tid"), *FIELDS, F.col("modification_time").alias("last_updated"),
-                           F.lit("").alias("last_updated_by")).limit(0)
-    failed = []
-    for batch in range(1, versions.count() + 1):
-        merged, conflicts = literal_merge_batch(target, stored.filter(F.col("batch") == batch))
-        keys, first = conflicts.agg(F.count(F.lit(1)), F.min("opp_id")).first()
-        if keys:
-            failed.append((batch, keys, first))
-            continue
-        step = f"{work_dir}/target-{batch:06d}"
-        merged.write.parquet(step)
-        target = spark.read.parquet(step)
-    report = spark.createDataFrame(failed, "batch long, conflicting_keys long, first_key long")
-    return target, versions.join(report, "batch").select(*VERSION, "batch", "records", "conflicting_keys", "first_key")
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{work_dir}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{work_dir}/{name}")
+
+    raw = store(raw, "raw")
+    counts = raw.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("records"))
+    if versions is not None:
+        counts = versions.select(*VERSION).join(counts, VERSION, "left")
+    numbered = store(with_position(counts, ["modification_time", "path"], "batch"), "versions")
+    conflicts = literal_conflicts(raw.join(numbered, VERSION), store)
+    committed = raw.join(numbered.join(conflicts, "batch", "left_anti"), VERSION).select(
+        *_REPLAYED, "opp_desc", "company_name", "opp_name", "modification_time")
+    report = conflicts.groupBy("batch").agg(F.count(F.lit(1)).alias("conflicting_keys"), F.min("opp_id").alias("first_key"))
+    return _replay(committed, _final_rows, _TARGET), numbered.join(report, "batch").select(
+        *VERSION, "batch", "records", "conflicting_keys", "first_key")
+
+
+def _literal_upsert(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    return literal_upsert(spark, opp_csv_load(spark, base), new_run_dir(spark, "opp-literal"),
+                          loaded_versions(_files(spark, base)))
 
 
 def opportunity_upsert_literal(spark: SparkSession, base: str) -> DataFrame:
     """The final target of the literal merge, duplicates included."""
-    target, _ = literal_upsert(spark, opp_csv_load(spark, base), new_run_dir(spark, "opp-literal"))
-    return target.select(*TARGET_COLUMNS)
+    return _literal_upsert(spark, base)[0].select(*TARGET_COLUMNS)
 
 
 def opp_failed_batches(spark: SparkSession, base: str) -> DataFrame:
     """File versions that the literal merge rejects, with the keys that match more than once."""
-    return literal_upsert(spark, opp_csv_load(spark, base), new_run_dir(spark, "opp-literal"))[1]
+    return _literal_upsert(spark, base)[1]

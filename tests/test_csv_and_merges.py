@@ -2,6 +2,8 @@
 
 import datetime as dt
 import gzip
+import os
+import random
 from decimal import Decimal
 
 import merge_models
@@ -87,6 +89,29 @@ def test_merges_on_landed_files(spark, sf001, tmp_path):
     assert _norm(literal.collect()) == _norm(merge_models.literal(rows)[0])
 
 
+def test_literal_merge_of_many_batches_takes_few_steps(spark, tmp_path):
+    rng = random.Random(7)
+    batches = [(dt.datetime(2026, 1, 1) + dt.timedelta(hours=h), [
+        (rng.randrange(30), rng.choice(["new", "won", None]), rng.choice([1, 2, None]), rng.choice([5, None]), f"{h}-{n}")
+        for n in range(rng.randrange(1, 7))]) for h in range(60)]
+    raw = _raw(spark, batches)
+    target, failed = opp.literal_upsert(spark, raw, str(tmp_path))
+    model, model_failed = merge_models.literal([r.asDict() for r in raw.collect()])
+    assert _norm(target.collect()) == _norm(model)
+    assert sorted((r.path, r.modification_time) for r in failed.collect()) == sorted(model_failed)
+    assert model_failed and len(os.listdir(tmp_path)) < 20
+
+
+def test_failed_batches_count_files_without_records(spark, tmp_path):
+    bodies = ["", "1,A,2026-01-01,new,n,d,5,10\n2,A,2026-01-01,new,n,d,5,10",
+              "\n".join(f"{key},A,2026-01-01,{stage},n,d,5,10" for key in (2, 1) for stage in ("won", "lost"))]
+    files = _files(spark, [(f"sftpdir/opp_{k}.csv", dt.datetime(2026, 1, 1 + k), f"{HEADER}\n{body}".encode())
+                           for k, body in enumerate(bodies)])
+    files.write.parquet(str(tmp_path / "opp_files.parquet"))
+    assert [tuple(r) for r in opp.opp_failed_batches(spark, str(tmp_path)).collect()] == [
+        ("sftpdir/opp_2.csv", dt.datetime(2026, 1, 3), 3, 4, 2, 1)]
+
+
 def test_keyed_replay_changes_nothing(spark):
     t = [dt.datetime(2026, 1, d) for d in range(1, 4)]
     once = _raw(spark, [(t[0], [(1, "new", 10, 5, "a")]), (t[1], [(1, "won", 10, 5, "b")])])
