@@ -102,6 +102,15 @@ def test_literal_merge_of_many_batches_takes_few_steps(spark, tmp_path):
     assert model_failed and len(os.listdir(tmp_path)) < 20
 
 
+def test_literal_merge_updates_every_copy_of_a_resent_row(spark, tmp_path):
+    days = [dt.datetime(2026, 1, d) for d in range(1, 28)]
+    raw = _raw(spark, [(day, [(1, "won" if day is days[-1] else "new", 10, 5, str(day.day))]) for day in days])
+    rows = opp.literal_upsert(spark, raw, str(tmp_path))[0].collect()
+    assert [(r.opp_stage, r.opp_desc, r.last_updated, r.last_updated_by) for r in rows] == [
+        ("won", "27", days[-1], opp.UPDATE_TAG)] * 26
+    assert len(os.listdir(tmp_path)) < 10  # no copy of the target for every batch
+
+
 def test_failed_batches_count_files_without_records(spark, tmp_path):
     bodies = ["", "1,A,2026-01-01,new,n,d,5,10\n2,A,2026-01-01,new,n,d,5,10",
               "\n".join(f"{key},A,2026-01-01,{stage},n,d,5,10" for key in (2, 1) for stage in ("won", "lost"))]
