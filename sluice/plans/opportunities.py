@@ -10,8 +10,8 @@ exactly when its tracked values (stage, amount, probability, close date; null eq
 differ from the previous record of that key, because an unchanged record leaves the target
 equal to itself. So a ``lag`` over each key's per-batch records decides every change at once.
 The literal upsert reproduces a MERGE whose change test sits in its match condition; a batch
-may fail as a whole. Keys meet only in such failures, so all keys are replayed side by side, a few
-rounds settle which batches fail, and the committed batches then give each key's rows in one pass.
+may fail as a whole. Keys meet only in such failures, so the keys that can cause one are replayed side
+by side until all agree which batches fail, and the committed batches then give each key's rows in one pass.
 """
 
 from __future__ import annotations
@@ -264,12 +264,13 @@ def opp_load_report(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- literal upsert
 
-_REPLAYED = ["opp_id", "batch"] + TRACKED  # the columns that a replay starts with
-_VALUES = slice(2, 2 + len(TRACKED))
-_CONFLICTS = "batch long, opp_id long"
+_REPLAYED = ["opp_id", "modification_time", "path"] + TRACKED  # the columns that a replay starts with
+_BATCH = itemgetter(1, 2)
+_VALUES = slice(3, 3 + len(TRACKED))
+_OUTCOMES = "modification_time timestamp_ntz, path string, skipped boolean, conflicting_keys long, first_key long"
 _TARGET = ("opp_id long, company_name string, close_date date, opp_stage string, opp_name string, opp_desc string, "
            "opp_amount long, prob decimal(4,0), last_updated timestamp_ntz, last_updated_by string")
-_ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "date": pa.date32(), "decimal(4,0)": pa.decimal128(4, 0),
+_ARROW_TYPES = {"long": pa.int64(), "boolean": pa.bool_(), "string": pa.string(), "date": pa.date32(), "decimal(4,0)": pa.decimal128(4, 0),
                 "timestamp_ntz": pa.timestamp("us")}
 
 
@@ -279,14 +280,11 @@ def _arrow_batches(rows, columns: str):
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
 
 
-def _batches_by_key(parts):
-    """For each key, the records of one batch after the other; the rows come sorted by key and batch."""
-    rows = (row for part in parts for row in zip(*part.to_pydict().values()))
-    for _, of_key in groupby(rows, itemgetter(0)):
-        yield (list(records) for _, records in groupby(of_key, itemgetter(1)))
+def _rows(parts):
+    return (row for part in parts for row in zip(*part.to_pydict().values()))
 
 
-def _matches(target: dict, records: list) -> dict:
+def _matches(target, records: list) -> dict:
     """Which of a batch's records match the target rows that hold certain tracked values.
 
     A record matches when at least one value is unequal; a comparison with null is not unequal.
@@ -318,91 +316,96 @@ def _merged(target: dict, records: list, matches: dict) -> dict:
     return merged
 
 
-def _find_conflicts(parts):
-    """Batches in which a target row of a key matches two records, with the key."""
-    def found():
-        for of_key in _batches_by_key(parts):
-            target = {}
-            for records in of_key:
-                opp_id, batch, *_, failed = records[0]
-                matches = _matches(target, records)
+def _try_batches(parts):
+    """Apply batch after batch to the keys of one partition; the rows come sorted by batch and key.
+
+    A batch is skipped if one of these keys has a target row that matches two records, or if it is marked as
+    failed. Only the tracked values in the target are kept, as they decide every match.
+    """
+    def outcomes():
+        target = {}
+        for (modified, path), of_batch in groupby(_rows(parts), _BATCH):
+            merged, conflicts, skipped = {}, [], False
+            for opp_id, records in groupby(of_batch, itemgetter(0)):
+                records = list(records)
+                matches = _matches(target.get(opp_id, ()), records)
                 if any(len(m) > 1 for m in matches.values()):
-                    yield batch, opp_id
-                elif not failed:
-                    target = _merged(target, records, matches)
-    return _arrow_batches(found(), _CONFLICTS)
+                    conflicts.append(opp_id)
+                merged[opp_id] = {held for held, m in matches.items() if not m} | {r[_VALUES] for r in records}
+                skipped = records[0][-1]
+            if not (skipped or conflicts):
+                target.update(merged)
+            yield modified, path, bool(skipped or conflicts), len(conflicts), min(conflicts, default=None)
+    return _arrow_batches(outcomes(), _OUTCOMES)
 
 
 def _final_rows(parts):
-    """The target rows of each key after all of its committed batches."""
+    """The target rows of each key after all of its committed batches; the rows come sorted by key and batch."""
     def rows():
-        for of_key in _batches_by_key(parts):
+        for _, of_key in groupby(_rows(parts), itemgetter(0)):
             target = {}
-            for records in of_key:
+            for _, of_batch in groupby(of_key, _BATCH):
+                records = list(of_batch)
                 target = _merged(target, records, _matches(target, records))
             for last, inserted in (group for groups in target.values() for group in groups):
                 for first in inserted:
-                    opp_id, _, stage, amount, prob, close_date, desc, _, _, updated = last or first
-                    yield (opp_id, first[7], close_date, stage, first[8], desc, amount, prob, updated,
+                    opp_id, updated, _, stage, amount, prob, close_date, desc, *_ = last or first
+                    yield (opp_id, first[8], close_date, stage, first[9], desc, amount, prob, updated,
                            UPDATE_TAG if last else INSERT_TAG)
     return _arrow_batches(rows(), _TARGET)
 
 
-def _replay(records: DataFrame, step, schema: str) -> DataFrame:
-    ship_package(records.sparkSession)
-    return records.repartition("opp_id").sortWithinPartitions("opp_id", "batch").mapInArrow(step, schema)
-
-
-def literal_conflicts(records: DataFrame, store) -> DataFrame:
-    """Every batch that the merge rejects, with each key (``opp_id``) that has a target row matching two records.
+def literal_conflicts(records: DataFrame, store, task_records: int) -> DataFrame:
+    """Every batch that the merge rejects, with the number of keys that have a target row matching two records.
 
-    Whether a batch fails depends on its keys' target rows, so on which earlier batches failed. Each round
-    replays all keys, taking the failed batches of the round before as given. Every round settles at least
-    the first batch still open, so a round that changes nothing is right. The number of rounds is the length
-    of the longest chain of failures that decide one another, not the number of batches.
+    Whether a batch fails depends on its keys' target rows, so on which earlier batches failed. Each partition
+    applies the batches in order to its own keys and takes over the failures that the round before found in all
+    partitions. When all partitions have skipped just the batches that fail, the result is right. Every round
+    settles at least the first batch still open, and a single partition settles all at once. So there are only
+    as many partitions as ``task_records``, the records that one of them takes, calls for.
     ``store(rows, name)`` writes rows out and reads them back.
     """
     # Only a key that a batch repeats can make it fail.
-    repeated = records.groupBy("opp_id", "batch").count().filter("count > 1").select("opp_id").distinct()
-    doubtful = store(records.select(*_REPLAYED).join(repeated, "opp_id", "left_semi"), "doubtful")
-    failed = records.sparkSession.createDataFrame([], "batch long")
+    of_key = Window.partitionBy("opp_id")
+    before = F.lag(F.struct(*VERSION)).over(of_key.orderBy("modification_time", "path"))
+    doubtful = store(records.select(*_REPLAYED, (before == F.struct(*VERSION)).alias("repeated"))
+                     .withColumn("repeated", F.max("repeated").over(of_key)).filter("repeated").select(*_REPLAYED), "doubtful")
+    partitions = 1 + doubtful.count() // task_records
+    marked = doubtful.withColumn("failed", F.lit(False))
     for n in count(1):
-        marked = doubtful.join(failed.withColumn("failed", F.lit(True)), "batch", "left").select(*_REPLAYED, "failed")
-        conflicts = store(_replay(marked, _find_conflicts, _CONFLICTS), f"conflicts-{n:06d}")
-        found = conflicts.select("batch").distinct()
-        if failed.unionByName(found).groupBy("batch").count().filter("count = 1").isEmpty():
-            return conflicts
-        failed = found
+        by_batch = marked.repartition(partitions, "opp_id").sortWithinPartitions("modification_time", "path", "opp_id")
+        tried = store(by_batch.mapInArrow(_try_batches, _OUTCOMES), f"tried-{n:06d}")
+        outcomes = tried.groupBy(*VERSION).agg(
+            F.sum("conflicting_keys").alias("conflicting_keys"), F.min("first_key").alias("first_key"),
+            F.min("skipped").alias("_all"), F.max("skipped").alias("_any"))
+        fails = F.col("conflicting_keys") > 0
+        failed = outcomes.filter(fails).drop("_all", "_any")
+        if outcomes.filter((F.col("_all") != fails) | (F.col("_any") != fails)).isEmpty():
+            return failed
+        marked = doubtful.join(failed.select(*VERSION, F.lit(True).alias("failed")), VERSION, "left").select(*_REPLAYED, "failed")
 
 
 def literal_upsert(spark: SparkSession, raw: DataFrame, work_dir: str,
-                   versions: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                   task_records: int = 200_000) -> tuple[DataFrame, DataFrame]:
     """Apply every batch in order of modification time, then path.
 
-    The raw rows are decoded once and stored. ``versions`` names all loaded file versions, as some may have no
-    valid record; by default those of the raw rows are numbered. Returns the final target and one row per
-    failed batch.
+    The raw rows are decoded once and stored. Returns the final target and one row per failed batch.
     """
     def store(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{work_dir}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{work_dir}/{name}")
 
-    raw = store(raw, "raw")
-    counts = raw.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("records"))
-    if versions is not None:
-        counts = versions.select(*VERSION).join(counts, VERSION, "left")
-    numbered = store(with_position(counts, ["modification_time", "path"], "batch"), "versions")
-    conflicts = literal_conflicts(raw.join(numbered, VERSION), store)
-    committed = raw.join(numbered.join(conflicts, "batch", "left_anti"), VERSION).select(
-        *_REPLAYED, "opp_desc", "company_name", "opp_name", "modification_time")
-    report = conflicts.groupBy("batch").agg(F.count(F.lit(1)).alias("conflicting_keys"), F.min("opp_id").alias("first_key"))
-    return _replay(committed, _final_rows, _TARGET), numbered.join(report, "batch").select(
-        *VERSION, "batch", "records", "conflicting_keys", "first_key")
+    ship_package(spark)
+    raw = store(raw.dropna(subset=VERSION), "raw")
+    failed = literal_conflicts(raw, store, task_records)
+    committed = raw.join(failed, VERSION, "left_anti").select(*_REPLAYED, "opp_desc", "company_name", "opp_name")
+    by_key = committed.repartition("opp_id").sortWithinPartitions("opp_id", "modification_time", "path")
+    records = raw.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("records"))
+    return by_key.mapInArrow(_final_rows, _TARGET), records.join(failed, VERSION)
 
 
 def _literal_upsert(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return literal_upsert(spark, opp_csv_load(spark, base), new_run_dir(spark, "opp-literal"),
-                          loaded_versions(_files(spark, base)))
+    return literal_upsert(spark, opp_csv_load(spark, base), new_run_dir(spark, "opp-literal"))
 
 
 def opportunity_upsert_literal(spark: SparkSession, base: str) -> DataFrame:
@@ -411,5 +414,10 @@ def opportunity_upsert_literal(spark: SparkSession, base: str) -> DataFrame:
 
 
 def opp_failed_batches(spark: SparkSession, base: str) -> DataFrame:
-    """File versions that the literal merge rejects, with the keys that match more than once."""
-    return _literal_upsert(spark, base)[1]
+    """File versions that the literal merge rejects, with the keys that match more than once.
+
+    All loaded file versions are numbered, as some may have no valid record.
+    """
+    versions = loaded_versions(_files(spark, base)).select(*VERSION)
+    return with_position(versions, ["modification_time", "path"], "batch").join(_literal_upsert(spark, base)[1], VERSION).select(
+        *VERSION, "batch", "records", "conflicting_keys", "first_key")

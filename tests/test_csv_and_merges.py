@@ -23,6 +23,12 @@ def test_rfc4180_records():
                                    ("2,plain", ["2", "plain"])]
 
 
+def test_quotes_inside_and_after_fields():
+    text = 'a"b,"c"d"e,"",""""\r\n\n"x\r\ny",\rz\r\r\n1,"open\n2'
+    assert split_records(text) == [('a"b,"c"d"e,"",""""', ['a"b', 'cd"e', "", '"']), ("", [""]),
+                                   ('"x\r\ny",\rz\r', ["x\r\ny", "\rz\r"]), ('1,"open\n2', ["1", "open\n2"])]
+
+
 def test_gzip_and_bom():
     raw = ("﻿" + HEADER + "\n1,A,2026-01-01,s,n,d,5,10\n").encode()
     assert data_records(gzip.compress(raw)) == data_records(raw)
@@ -111,6 +117,20 @@ def test_literal_merge_updates_every_copy_of_a_resent_row(spark, tmp_path):
     assert len(os.listdir(tmp_path)) < 10  # no copy of the target for every batch
 
 
+def test_chain_of_failures_is_settled_at_once(spark, tmp_path):
+    """Every batch repeats the key that the one before has inserted, so it fails just if that one is committed."""
+    days = [dt.datetime(2026, 1, d) for d in range(1, 25)]
+    raw = _raw(spark, [(day, [(k, "won", 1, 5, "a"), (k, "lost", 2, 5, "b"), (k + 1, "new", 3, 5, "c")])
+                       for k, day in enumerate(days)])
+    model, model_failed = merge_models.literal([r.asDict() for r in raw.collect()])
+    assert [m for _, m in model_failed] == days[1::2]
+    for name, task_records in (("together", 1000), ("spread", 10)):
+        target, failed = opp.literal_upsert(spark, raw, str(tmp_path / name), task_records)
+        assert _norm(target.collect()) == _norm(model)
+        assert sorted((r.path, r.modification_time) for r in failed.collect()) == sorted(model_failed)
+    assert len(os.listdir(tmp_path / "together")) < 5 < len(os.listdir(tmp_path / "spread"))
+
+
 def test_failed_batches_count_files_without_records(spark, tmp_path):
     bodies = ["", "1,A,2026-01-01,new,n,d,5,10\n2,A,2026-01-01,new,n,d,5,10",
               "\n".join(f"{key},A,2026-01-01,{stage},n,d,5,10" for key in (2, 1) for stage in ("won", "lost"))]

@@ -22,11 +22,15 @@ def test_rollup_plan_broadcasts_dimension_without_python(spark, sf001):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_each_message_and_reply_is_parsed_once(spark, sf001):
+def test_each_message_and_reply_is_parsed_once(spark, sf001, monkeypatch):
     from sluice.plans import remote, standings
+    written, overwrite = [], standings.overwrite_table
+    monkeypatch.setattr(standings, "overwrite_table", lambda rows, table: written.append(rows) or overwrite(rows, table))
     for job in (ads.campaign_spend_daily, ads.late_events_daily, standings.standings_flatten, remote.remote_customers):
-        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("parseJson") == 1, job.__name__
+        written.clear()
+        # A job that stores its rows first parses in the plan of what it writes.
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (job(spark, sf001), *written)]
+        assert sum(plan.count("parseJson") for plan in plans) == 1, job.__name__
 
 
 def test_positions_are_exact_on_wide_input(spark):
